@@ -7,6 +7,10 @@ test builds its own.
 
 from __future__ import annotations
 
+import hashlib
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -33,7 +37,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     that they survive the loss of any executor.  The jobs never invent a
     machine-local folder: without the setting they refuse to run.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
+        # Single-machine session: its own disk is the shared folder.
+        root = tempfile.mkdtemp(prefix="pulsewatch-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def job_folder(spark: SparkSession, *parts: str) -> str:
+    """A folder under the checkpoint root, named by ``parts`` (made safe for paths)."""
+    safe = [re.sub(r"[^A-Za-z0-9._-]+", "_", p).strip("_") or "_" for p in parts]
+    return "/".join([checkpoint_root(spark), "pulsewatch", *safe])
+
+
+def input_tag(base_dir: str) -> str:
+    """Short stable name for an input folder, so re-runs on it reuse their folders."""
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
