@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 from pulsewatch.functions.timecols import window_start
 from pulsewatch.operators.clock import DEFAULT_ROWS_PER_BUCKET, with_clock
 from pulsewatch.operators.settings import bounded_broadcast
+from pulsewatch.session import checkpoint_root
 
 APP = "application_name"
 PRESENCE_SCHEMA = T.StructType([
@@ -95,6 +96,7 @@ class LivenessRun:
         scenario: tuple[str, ...] = (),
         state: LivenessState | None = None,
         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+        materialize: bool = True,
     ):
         if state is not None and scenario:
             raise ValueError("carried state is supported for plain (single-scenario) runs only")
@@ -103,10 +105,23 @@ class LivenessRun:
         self.keys = [*self.scenario, APP]
         self.state = state
         self.rows_per_bucket = rows_per_bucket
+        self.materialize = materialize
         self.settings = bounded_broadcast(
             settings.select(*self.keys, "window_seconds", "grace_seconds", "sink_topic")
         )
 
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to the shared checkpoint folder and continue from there.
+
+        Everything downstream of the clock reads the staged presence and
+        window tables, so the heartbeat-level plan runs once instead of once
+        per use, and adaptive execution sizes later joins from real sizes.
+        """
+        if not self.materialize:
+            return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+
     # -- heartbeat level -------------------------------------------------
     @cached_property
     def valid(self) -> DataFrame:
@@ -145,7 +160,7 @@ class LivenessRun:
         fresh = self.accepted.select(*self.keys, "ws", "we", "instance_name")
         if self.state is not None:
             fresh = fresh.unionByName(self.state.open_presence)
-        return fresh.distinct()
+        return self._stage(fresh.distinct())
 
     @cached_property
     def windows(self) -> DataFrame:
@@ -185,7 +200,7 @@ class LivenessRun:
             )
             closed = closed.unionByName(last)
         order = Window.partitionBy(*self.keys).orderBy("ws")
-        return (
+        return self._stage(
             closed.withColumn("prev_ws", F.lag("ws").over(order))
             .withColumn("prev_count", F.lag("live_count").over(order))
             .withColumn("next_ws", F.lead("ws").over(order))

@@ -70,25 +70,56 @@ def heartbeat_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded_topic(spark, base_dir).select(*schemas.DECODED_HEARTBEATS.fieldNames())
 
 
-def ingest_heartbeats(
-    records: DataFrame, heartbeats_path: str, quarantine_path: str, strict: bool = False, mode: str = "overwrite"
-) -> None:
-    """Decode ``records``; write accepted rows to ``heartbeats_path`` and rejects to ``quarantine_path``.
-
-    The quarantine keeps the raw key and value bytes with the reason.  In
-    strict mode any reject fails the job before anything is written.
+def ingest_heartbeats(records: DataFrame, out_path: str, strict: bool = False) -> None:
+    """Decode ``records`` in one pass into a typed heartbeat table and a quarantine.
+
+    ``<out_path>/status=accepted`` holds the typed heartbeats and
+    ``<out_path>/status=rejected`` the raw key and value bytes of every bad
+    record with its reason (read them with :func:`read_ingested` and
+    :func:`read_quarantine`).  In strict mode any reject fails the job
+    before anything is written.
     """
     decoded = decode_records(records)
-    rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
-        "topic", "partition", "offset", "key", "value", "reject_reason"
-    )
     if strict:
-        sample = rejects.select("partition", "offset", "reject_reason").limit(10).collect()
+        sample = decoded.where(F.col("reject_reason").isNotNull()).select(
+            "partition", "offset", "reject_reason"
+        ).limit(10).collect()
         if sample:
             listed = ", ".join(f"{r['partition']}/{r['offset']}: {r['reject_reason']}" for r in sample)
             raise RejectedRecordsError(f"strict ingest refused rejected records (first ones: {listed})")
-    accepted_heartbeats(decoded).write.mode(mode).parquet(heartbeats_path)
-    rejects.write.mode(mode).parquet(quarantine_path)
+    rejected = F.col("reject_reason").isNotNull()
+    (
+        decoded.select(
+            "topic", "partition", "offset",
+            F.when(rejected, F.col("key")).alias("key"),
+            F.when(rejected, F.col("value")).alias("value"),
+            APP, "instance_name", "heartbeat_epoch", "seq", "reject_reason",
+            F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
+        )
+        .write.mode("overwrite")
+        .partitionBy("status")
+        .parquet(out_path)
+    )
+
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("reject_reason", T.StringType()),
+])
+
+
+def read_ingested(spark: SparkSession, out_path: str) -> DataFrame:
+    """Typed heartbeats written by :func:`ingest_heartbeats`."""
+    return spark.read.schema(schemas.HEARTBEATS).parquet(f"{out_path}/status=accepted")
+
+
+def read_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
+    """Rejected records (raw bytes and reason) written by :func:`ingest_heartbeats`."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_path}/status=rejected")
 
 
 def archive_rows(decoded: DataFrame) -> DataFrame:
