@@ -56,10 +56,10 @@ def first_point_at_or_after(
     later = Window.partitionBy(*keys).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
     buckets = pr.select(*keys, "_b").distinct().join(
         pt.groupBy(*keys, "_b").agg(F.min("_v").alias("_first")), [*keys, "_b"], "full"
-    ).withColumn("_after", F.min("_first").over(later)).select(*keys, "_b", "_after")
+    ).withColumn("_later_first", F.min("_first").over(later)).select(*keys, "_b", "_later_first")
     return (
         in_bucket.join(buckets, [*keys, "_b"], "left")
-        .withColumn("_hit", F.coalesce("_next", "_after"))
+        .withColumn("_hit", F.coalesce("_next", "_later_first"))
         .where(F.col("_hit").isNotNull())
         .select(*keys, *probe_cols, "_hit")
         .join(pt.select(*keys, F.col("_v").alias("_hit"), *payload), [*keys, "_hit"])
