@@ -162,31 +162,40 @@ def detection_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-_CORE_CTE = """
+def core_cte(settings: str = "liveness_settings", scenario: tuple[str, ...] = ()) -> str:
+    """DuckDB CTEs of the liveness rules: v, c, acc, win, closed, paired, reports.
+
+    ``settings`` is a relation with ``application_name, window_seconds,
+    grace_seconds, sink_topic`` plus the ``scenario`` columns, each of which
+    makes an independent run.
+    """
+    sc = "".join(f"s.{k}, " for k in scenario)
+    by = "".join(f"{k}, " for k in scenario)
+    return f"""
 WITH v AS (
-  SELECT h.application_name, h.instance_name, h.heartbeat_epoch, h.seq,
+  SELECT {sc}h.application_name, h.instance_name, h.heartbeat_epoch, h.seq,
          s.window_seconds AS w, s.grace_seconds AS g, s.sink_topic
-  FROM heartbeats h JOIN liveness_settings s USING (application_name)
+  FROM heartbeats h JOIN {settings} s USING (application_name)
   WHERE h.instance_name IS NOT NULL AND h.heartbeat_epoch >= 0
 ), c AS (
   SELECT *, heartbeat_epoch - heartbeat_epoch % w AS ws,
          heartbeat_epoch - heartbeat_epoch % w + w AS we,
-         max(heartbeat_epoch) OVER (PARTITION BY application_name ORDER BY seq
+         max(heartbeat_epoch) OVER (PARTITION BY {by}application_name ORDER BY seq
                                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS clock,
-         max(heartbeat_epoch) OVER (PARTITION BY application_name) AS final_clock
+         max(heartbeat_epoch) OVER (PARTITION BY {by}application_name) AS final_clock
   FROM v
 ), acc AS (
   SELECT * FROM c WHERE we + g > clock
 ), win AS (
-  SELECT application_name, ws, we, any_value(g) AS g, any_value(final_clock) AS fc,
+  SELECT {by}application_name, ws, we, any_value(g) AS g, any_value(final_clock) AS fc,
          any_value(sink_topic) AS sink_topic, list_sort(list(DISTINCT instance_name)) AS live
-  FROM acc GROUP BY application_name, ws, we
+  FROM acc GROUP BY {by}application_name, ws, we
 ), closed AS (
   SELECT * FROM win WHERE we + g <= fc
 ), paired AS (
-  SELECT *, lag(live) OVER (PARTITION BY application_name ORDER BY ws) AS prev FROM closed
+  SELECT *, lag(live) OVER (PARTITION BY {by}application_name ORDER BY ws) AS prev FROM closed
 ), reports AS (
-  SELECT application_name, ws * 1000 AS start_ms, we * 1000 AS end_ms,
+  SELECT {by}application_name, ws * 1000 AS start_ms, we * 1000 AS end_ms,
          list_sort(list_filter(coalesce(prev, []::VARCHAR[]), lambda x: NOT list_contains(live, x)))
            AS dead_instances,
          sink_topic
@@ -194,6 +203,9 @@ WITH v AS (
 )
 """
 
+
+_CORE_CTE = core_cte()
+
 # Reference SQL (DuckDB) of the liveness rules over heartbeats and liveness_settings.
 DEAD_INSTANCES_HISTORY_SQL = _CORE_CTE + "SELECT * FROM reports"
 
