@@ -163,3 +163,17 @@ FROM reports"""
 
 REPORT_ENCODE_SQL = _CORE_CTE + f"""
 SELECT application_name, start_ms, {_KEY_JSON} AS key, {_VALUE_JSON} AS value FROM reports"""
+
+FLEET_SIZE_STREAM_SQL = _topic_core_sql() + """
+SELECT application_name, ws * 1000 AS start_ms, len(live) AS live_count, len(prev) AS previous_count,
+       CASE WHEN prev IS NULL THEN len(live)
+            ELSE len(list_filter(live, lambda x: NOT list_contains(prev, x))) END AS arrivals,
+       CASE WHEN prev IS NULL THEN 0
+            ELSE len(list_filter(prev, lambda x: NOT list_contains(live, x))) END AS departures
+FROM paired"""
+
+LATE_HEARTBEATS_STREAM_SQL = _topic_core_sql() + """
+SELECT application_name, count(*) AS heartbeats,
+       count(*) FILTER (WHERE we + g <= clock) AS dropped_late,
+       count(*) FILTER (WHERE we + g > clock AND we <= clock) AS saved_by_grace
+FROM c GROUP BY application_name"""

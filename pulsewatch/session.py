@@ -58,3 +58,9 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 def input_tag(base_dir: str) -> str:
     """Short stable name for an input folder, so re-runs on it reuse their folders."""
     return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
