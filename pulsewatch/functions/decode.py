@@ -18,7 +18,7 @@ Reject reasons, first that applies:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reject reason codes, in the order they are tested.
@@ -38,36 +38,43 @@ def _field_type(payload: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(payload, path, "variant"))
 
 
-def decode_heartbeat(key: Column, value: Column) -> Column:
-    """Struct ``<application_name, instance_name, heartbeat_epoch, reject_reason>``.
+def decode_heartbeats(records: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+    """Add ``application_name, instance_name, heartbeat_epoch, reject_reason`` decoded from raw columns.
 
+    The payload is parsed once into a VARIANT column and every check reads
+    that column, so each record's JSON is parsed exactly once.
     ``instance_name`` and ``heartbeat_epoch`` are null for rejected records;
     ``application_name`` is the key text (null for a null key).
     """
-    key_text = key.cast("string")
-    payload = F.try_parse_json(value.cast("string"))
-    is_object = F.schema_of_variant(payload).startswith("OBJECT")
-    instance_type = _field_type(payload, "$.instanceName")
-    epoch_type = _field_type(payload, "$.heartbeatEpoch")
-    epoch_text = F.try_variant_get(payload, "$.heartbeatEpoch", "string")
+    parsed = records.withColumn("_payload", F.try_parse_json(F.col(value).cast("string")))
+    payload = F.col("_payload")
+    typed = parsed.withColumns({
+        "_is_object": F.schema_of_variant(payload).startswith("OBJECT"),
+        "_instance_type": _field_type(payload, "$.instanceName"),
+        "_instance": F.try_variant_get(payload, "$.instanceName", "string"),
+        "_epoch_type": _field_type(payload, "$.heartbeatEpoch"),
+        "_epoch_text": F.try_variant_get(payload, "$.heartbeatEpoch", "string"),
+        "_epoch_long": F.try_variant_get(payload, "$.heartbeatEpoch", "bigint"),
+    })
+    epoch_type, epoch_text = F.col("_epoch_type"), F.col("_epoch_text")
     epoch = (
         F.when(epoch_type.isNull() | (epoch_type == "VOID"), F.lit(0).cast("bigint"))
-        .when(epoch_type.rlike(_INTEGER_TYPES),
-              F.try_variant_get(payload, "$.heartbeatEpoch", "bigint"))
-        .when((epoch_type == "STRING") & epoch_text.rlike(r"^-?[0-9]+$"),
-              epoch_text.try_cast("bigint"))
+        .when(epoch_type.rlike(_INTEGER_TYPES), F.col("_epoch_long"))
+        .when((epoch_type == "STRING") & epoch_text.rlike(r"^-?[0-9]+$"), epoch_text.try_cast("bigint"))
     )
+    with_epoch = typed.withColumn("_epoch", epoch)
     reason = (
-        F.when(key.isNull(), F.lit(NULL_KEY))
-        .when(value.isNull(), F.lit(NULL_VALUE))
-        .when(payload.isNull() | ~is_object, F.lit(MALFORMED_JSON))
-        .when(instance_type.isNull() | (instance_type != "STRING"), F.lit(NULL_INSTANCE))
-        .when(epoch.isNull() | (epoch < 0), F.lit(BAD_EPOCH))
-    )
-    accepted = reason.isNull()
-    return F.struct(
-        key_text.alias("application_name"),
-        F.when(accepted, F.try_variant_get(payload, "$.instanceName", "string")).alias("instance_name"),
-        F.when(accepted, epoch).alias("heartbeat_epoch"),
-        reason.alias("reject_reason"),
+        F.when(F.col(key).isNull(), F.lit(NULL_KEY))
+        .when(F.col(value).isNull(), F.lit(NULL_VALUE))
+        .when(payload.isNull() | ~F.col("_is_object"), F.lit(MALFORMED_JSON))
+        .when(F.col("_instance_type").isNull() | (F.col("_instance_type") != "STRING"), F.lit(NULL_INSTANCE))
+        .when(F.col("_epoch").isNull() | (F.col("_epoch") < 0), F.lit(BAD_EPOCH))
     )
+    with_reason = with_epoch.withColumn("reject_reason", reason)
+    accepted = F.col("reject_reason").isNull()
+    return with_reason.withColumns({
+        "application_name": F.col(key).cast("string"),
+        "instance_name": F.when(accepted, F.col("_instance")),
+        "heartbeat_epoch": F.when(accepted, F.col("_epoch")),
+    }).drop("_payload", "_is_object", "_instance_type", "_instance", "_epoch_type", "_epoch_text",
+            "_epoch_long", "_epoch")

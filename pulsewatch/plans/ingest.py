@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsewatch import schemas
-from pulsewatch.functions.decode import decode_heartbeat
+from pulsewatch.functions.decode import decode_heartbeats
 from pulsewatch.functions.timecols import epoch_date, event_timestamp, millis_timestamp
 from pulsewatch.operators.liveness import APP, valid_heartbeats
 from pulsewatch.operators.settings import attach_settings, bounded_broadcast
@@ -42,17 +42,14 @@ def heartbeat_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Decode raw records (copies of one record kept once) into typed rows with ``reject_reason``."""
-    return (
-        records.dropDuplicates(RECORD_KEY)
-        .withColumn("_hb", decode_heartbeat(F.col("key"), F.col("value")))
-        .select(
-            "topic", "partition", "offset", "key", "value",
-            F.col("_hb.application_name").alias(APP),
-            F.col("_hb.instance_name").alias("instance_name"),
-            F.col("_hb.heartbeat_epoch").alias("heartbeat_epoch"),
-            F.col("offset").alias("seq"),
-            F.col("_hb.reject_reason").alias("reject_reason"),
-        )
+    # De-duplicate first: the shuffle spreads the JSON parsing over all
+    # tasks, and a copy of a record is never parsed twice.
+    unique = records.select("topic", "partition", "offset", "key", "value").dropDuplicates(RECORD_KEY)
+    return decode_heartbeats(unique).select(
+        "topic", "partition", "offset", "key", "value",
+        APP, "instance_name", "heartbeat_epoch",
+        F.col("offset").alias("seq"),
+        "reject_reason",
     )
 
 
