@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 
 from pulsewatch.functions.timecols import window_start
 from pulsewatch.operators.clock import DEFAULT_ROWS_PER_BUCKET, with_clock
-from pulsewatch.operators.settings import bounded_broadcast
+from pulsewatch.operators.settings import bounded_broadcast, fits_broadcast
 from pulsewatch.session import checkpoint_root
 
 APP = "application_name"
@@ -97,6 +97,8 @@ class LivenessRun:
         state: LivenessState | None = None,
         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
         materialize: bool = True,
+        stage_rows: bool = False,
+        small_settings: bool | None = None,
     ):
         if state is not None and scenario:
             raise ValueError("carried state is supported for plain (single-scenario) runs only")
@@ -106,9 +108,11 @@ class LivenessRun:
         self.state = state
         self.rows_per_bucket = rows_per_bucket
         self.materialize = materialize
-        self.settings = bounded_broadcast(
-            settings.select(*self.keys, "window_seconds", "grace_seconds", "sink_topic")
-        )
+        self.stage_rows = stage_rows
+        settings = settings.select(*self.keys, "window_seconds", "grace_seconds", "sink_topic")
+        # Callers that already checked the size pass small_settings and skip the count.
+        self.small_settings = fits_broadcast(settings) if small_settings is None else small_settings
+        self.settings = F.broadcast(settings) if self.small_settings else settings
 
     def _stage(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to the shared checkpoint folder and continue from there.
@@ -125,7 +129,12 @@ class LivenessRun:
     # -- heartbeat level -------------------------------------------------
     @cached_property
     def valid(self) -> DataFrame:
-        return valid_heartbeats(self.heartbeats, self.settings)
+        return self.heartbeats.where(
+            F.col("instance_name").isNotNull() & (F.col("heartbeat_epoch") >= 0)
+        ).join(self._hint(self.settings.select(APP).distinct()), APP, "left_semi")
+
+    def _hint(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.small_settings else df
 
     @cached_property
     def _clocked(self) -> tuple[DataFrame, DataFrame]:
@@ -142,12 +151,13 @@ class LivenessRun:
         """Valid heartbeats with ``clock``, settings, window ``ws``/``we`` and ``accepted``."""
         clocked = self._clocked[0]
         w, g = F.col("window_seconds"), F.col("grace_seconds")
-        return (
+        rows = (
             clocked.join(self.settings.drop("sink_topic"), APP)
             .withColumn("ws", window_start(F.col("heartbeat_epoch"), w))
             .withColumn("we", F.col("ws") + w)
             .withColumn("accepted", F.col("we") + g > F.col("clock"))
         )
+        return self._stage(rows) if self.stage_rows else rows
 
     @cached_property
     def accepted(self) -> DataFrame:

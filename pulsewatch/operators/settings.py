@@ -19,15 +19,17 @@ class SettingsError(ValueError):
     """Raised when settings would make the job start in an undefined state."""
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    Meant for small source tables (settings, scenario lists): the count reads
-    at most ``max_rows + 1`` rows.
+    Meant for small source tables (settings, scenario lists).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def settings_problems(settings: DataFrame, key_cols: tuple[str, ...] = ()) -> DataFrame:

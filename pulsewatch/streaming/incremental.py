@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from pulsewatch import schemas
 from pulsewatch.operators.liveness import APP, CLOCK_SCHEMA, PRESENCE_SCHEMA, LivenessRun, LivenessState
-from pulsewatch.operators.settings import validate_settings
+from pulsewatch.operators.settings import fits_broadcast, validate_settings
 from pulsewatch.plans.ingest import accepted_heartbeats, decode_records
 from pulsewatch.plans.reports import audit_counts
 from pulsewatch.plans.rules import late_counts
@@ -42,7 +42,9 @@ class IncrementalReports:
     def __init__(self, spark: SparkSession, root: str, settings: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Validated and size-checked once; every run then broadcasts it without counting again.
         self.settings = validate_settings(settings)
+        self.small_settings = fits_broadcast(self.settings)
         self.last_metrics: dict = {}
 
     # -- bookkeeping -----------------------------------------------------
@@ -89,7 +91,9 @@ class IncrementalReports:
             "quarantine", run,
         )
         heartbeats = self.spark.read.schema(schemas.HEARTBEATS).parquet(self._path("heartbeats", run))
-        liveness = LivenessRun(heartbeats, self.settings, state=state)
+        liveness = LivenessRun(
+            heartbeats, self.settings, state=state, stage_rows=True, small_settings=self.small_settings
+        )
 
         observed = Observation(f"reports_run_{run}")
         reports = liveness.reports.observe(
