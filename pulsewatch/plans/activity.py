@@ -106,9 +106,8 @@ def irregular_heartbeat_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(APP, "instance_name", F.col("heartbeat_epoch").alias("gap_start"), "gap_seconds")
     )
     by_size = Window.partitionBy(APP, "instance_name").orderBy("gap_seconds", "gap_start")
-    ranked = gaps.withColumn("_rank", F.row_number().over(by_size)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(APP, "instance_name"))
-    )
+    counts = gaps.groupBy(APP, "instance_name").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = gaps.withColumn("_rank", F.row_number().over(by_size)).join(counts, [APP, "instance_name"])
     medians = ranked.where(F.col("_rank") == F.ceil(F.col("_n") / 2)).select(
         APP, "instance_name", F.col("gap_seconds").alias("median_gap"), "_n"
     )

@@ -58,10 +58,15 @@ class IncrementalReports:
         return sorted({r["run"] for r in rows})
 
     def state_before(self, run: int) -> LivenessState:
-        earlier = [r for r in self.committed_runs() if r < run]
-        if not earlier:
-            return LivenessState.empty(self.spark)
-        last = earlier[-1]
+        # Runs are sequential, so the previous run is normally the one to read; the
+        # listing of all commits is only a fallback when run ids have gaps.
+        if path_exists(self.spark, f"{self._path('commits', run - 1)}/_SUCCESS"):
+            last = run - 1
+        else:
+            earlier = [r for r in self.committed_runs() if r < run]
+            if not earlier:
+                return LivenessState.empty(self.spark)
+            last = earlier[-1]
         folder = self._path("state", last)
         return LivenessState(
             clocks=self.spark.read.schema(CLOCK_SCHEMA).parquet(f"{folder}/clocks"),

@@ -157,3 +157,10 @@ def test_filter_and_columns_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(application_name), EqualTo(application_name,checkout-api)]" in plan
     scan = rules.late_data_filter(spark, base)
     assert "ReadSchema: struct<application_name:string,instance_name:string,heartbeat_epoch:bigint,seq:bigint>" in _plan(scan)
+
+
+def test_catalog_resolves_every_query():
+    from pulsewatch.catalog import names, query
+
+    assert len(names()) == len(set(names()))
+    assert all(callable(query(n)) for n in names())
