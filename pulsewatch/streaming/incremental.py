@@ -79,9 +79,15 @@ class IncrementalReports:
 
     # -- one slice -------------------------------------------------------
     def run(self, records: DataFrame, run: int) -> None:
-        """Process one slice of raw heartbeat records as run number ``run``."""
+        """Process one slice of raw heartbeat records as run number ``run``.
+
+        An empty slice (such as a stream's no-data batch that only moves the
+        watermark) is skipped and leaves no run behind.
+        """
         decoded = decode_records(records).persist()
         try:
+            if decoded.isEmpty():
+                return
             self._run(decoded, run)
         finally:
             decoded.unpersist()

@@ -30,12 +30,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsewatch import schemas
 from pulsewatch.plans.ingest import RECORD_KEY, decode_records
-from pulsewatch.session import input_tag, job_folder
+from pulsewatch.session import input_tag, job_folder, path_exists
 from pulsewatch.sources import read_heartbeat_records, read_settings
 from pulsewatch.streaming.incremental import COMMIT_SCHEMA, IncrementalReports
 
 DEDUPE_DELAY = "1 hour"
-REPLAY_SLICES = 4
+REPLAY_SLICES = 3
+
+# Finished replays of the report stream, per Spark application and input folder: the
+# stream writes reports, fleet rows, late counts and audit rows in one pass, and
+# each of those queries reads its own table of the same finished job.
+_finished_replays: dict[tuple[str, str, int], str] = {}
 
 
 def _deduplicated(records_stream: DataFrame, delay: str) -> DataFrame:
@@ -73,6 +78,8 @@ class DecodedTable:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_records(batch).persist()
         try:
+            if decoded.isEmpty():
+                return
             decoded.where(F.col("reject_reason").isNull()).select(
                 *schemas.DECODED_HEARTBEATS.fieldNames()
             ).write.mode("overwrite").parquet(f"{self.root}/heartbeats/run={batch_id}")
@@ -154,14 +161,18 @@ def replay(spark: SparkSession, records: DataFrame, root: str, start, slices: in
 
 
 def report_stream_replay(spark: SparkSession, base_dir: str, slices: int = REPLAY_SLICES) -> IncrementalReports:
-    """Run the streaming report job over the heartbeat dump; return its tables."""
-    root = job_folder(spark, "report_stream", input_tag(base_dir), uuid.uuid4().hex)
+    """Run the streaming report job over the heartbeat dump (once per session and input); return its tables."""
     settings = read_settings(spark, base_dir)
+    key = (spark.sparkContext.applicationId, base_dir, slices)
+    root = _finished_replays.get(key)
+    if root is None or not path_exists(spark, f"{root}/tables/commits"):
+        root = job_folder(spark, "report_stream", input_tag(base_dir), uuid.uuid4().hex)
 
-    def start(stream: DataFrame, folder: str) -> StreamingQuery:
-        return start_report_stream(stream, settings, folder, trigger={"availableNow": True})
+        def start(stream: DataFrame, folder: str) -> StreamingQuery:
+            return start_report_stream(stream, settings, folder, trigger={"availableNow": True})
 
-    replay(spark, read_heartbeat_records(spark, base_dir), root, start, slices)
+        replay(spark, read_heartbeat_records(spark, base_dir), root, start, slices)
+        _finished_replays[key] = root
     return IncrementalReports(spark, f"{root}/tables", settings)
 
 
