@@ -41,16 +41,22 @@ def heartbeat_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Decode raw records (copies of one record kept once) into typed rows with ``reject_reason``."""
-    # De-duplicate first: the shuffle spreads the JSON parsing over all
-    # tasks, and a copy of a record is never parsed twice.
-    unique = records.select("topic", "partition", "offset", "key", "value").dropDuplicates(RECORD_KEY)
-    return decode_heartbeats(unique).select(
-        "topic", "partition", "offset", "key", "value",
+    """Decode raw records (copies of one record kept once) into typed rows with ``reject_reason``.
+
+    ``key`` and ``value`` keep the raw bytes of rejected records only.
+    """
+    # Decode where the records are read, then shuffle only the narrow typed
+    # columns (raw bytes travel for rejects alone) to drop copies of a record.
+    decoded = decode_heartbeats(records.select("topic", "partition", "offset", "key", "value"))
+    rejected = F.col("reject_reason").isNotNull()
+    return decoded.select(
+        "topic", "partition", "offset",
+        F.when(rejected, F.col("key")).alias("key"),
+        F.when(rejected, F.col("value")).alias("value"),
         APP, "instance_name", "heartbeat_epoch",
         F.col("offset").alias("seq"),
         "reject_reason",
-    )
+    ).dropDuplicates(RECORD_KEY)
 
 
 def accepted_heartbeats(decoded: DataFrame) -> DataFrame:
@@ -87,9 +93,7 @@ def ingest_heartbeats(records: DataFrame, out_path: str, strict: bool = False) -
     rejected = F.col("reject_reason").isNotNull()
     (
         decoded.select(
-            "topic", "partition", "offset",
-            F.when(rejected, F.col("key")).alias("key"),
-            F.when(rejected, F.col("value")).alias("value"),
+            "topic", "partition", "offset", "key", "value",
             APP, "instance_name", "heartbeat_epoch", "seq", "reject_reason",
             F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
         )
@@ -129,19 +133,18 @@ ARCHIVE_SCHEMA = T.StructType([
 ])
 
 
-def write_archive(decoded: DataFrame, path: str, files_per_partition: int = 4) -> None:
+def write_archive(decoded: DataFrame, path: str) -> None:
     """Write accepted heartbeats partitioned by application and event date.
 
     Only the (application, date) partitions present in the input are
     replaced (dynamic partition overwrite), so re-running a load leaves no
-    duplicates.  Rows of one partition are spread over up to
-    ``files_per_partition`` tasks so a busy application-day is not written
-    by a single task.
+    duplicates.  Rows are range-partitioned on (application, date, seq)
+    first: a busy application-day is split over as many tasks and files as
+    its size needs, while small ones share a task.
     """
-    rows = archive_rows(decoded)
-    spread = F.pmod(F.xxhash64("seq"), F.lit(files_per_partition))
     (
-        rows.repartition(F.col(APP), F.col("event_date"), spread)
+        archive_rows(decoded)
+        .repartitionByRange(F.col(APP), F.col("event_date"), F.col("seq"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(APP, "event_date")
