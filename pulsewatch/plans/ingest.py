@@ -45,18 +45,27 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     ``key`` and ``value`` keep the raw bytes of rejected records only.
     """
-    # Decode where the records are read, then shuffle only the narrow typed
-    # columns (raw bytes travel for rejects alone) to drop copies of a record.
-    decoded = decode_heartbeats(records.select("topic", "partition", "offset", "key", "value"))
+    raw = records.select("topic", "partition", "offset", "key", "value")
+    if raw.rdd.getNumPartitions() < raw.sparkSession.sparkContext.defaultParallelism:
+        # Fewer input splits than cores: drop copies first, so the shuffle
+        # also spreads the JSON parsing over every core.
+        decoded = decode_heartbeats(raw.dropDuplicates(RECORD_KEY))
+        dedupe = False
+    else:
+        # Many splits (the usual case on a cluster): parse where the records
+        # are read and shuffle only the narrow typed columns to drop copies.
+        decoded = decode_heartbeats(raw)
+        dedupe = True
     rejected = F.col("reject_reason").isNotNull()
-    return decoded.select(
+    typed = decoded.select(
         "topic", "partition", "offset",
         F.when(rejected, F.col("key")).alias("key"),
         F.when(rejected, F.col("value")).alias("value"),
         APP, "instance_name", "heartbeat_epoch",
         F.col("offset").alias("seq"),
         "reject_reason",
-    ).dropDuplicates(RECORD_KEY)
+    )
+    return typed.dropDuplicates(RECORD_KEY) if dedupe else typed
 
 
 def accepted_heartbeats(decoded: DataFrame) -> DataFrame:
