@@ -164,3 +164,18 @@ def test_catalog_resolves_every_query():
 
     assert len(names()) == len(set(names()))
     assert all(callable(query(n)) for n in names())
+
+
+def test_co_failure_groups_are_the_same_from_either_side(spark):
+    from pulsewatch.plans.fleet import co_failure_groups
+
+    # Application "wide": one report lists many instances (cheaper by instance);
+    # application "flappy": few instances die in many small reports (cheaper by report).
+    rows = [("wide", f"w{i}", ws) for ws in (0, 10) for i in range(12)] + [("wide", "loner", 20)]
+    rows += [("flappy", name, ws) for ws in range(0, 400, 10) for name in ("p", "q")]
+    rows += [("flappy", "r", 0), ("flappy", "r", 10), ("flappy", "s", 0)]
+    deaths = spark.createDataFrame(rows, "application_name string, instance_name string, ws long")
+    got = {(r.application_name, r.instance_name): (r.group_id, r.group_size) for r in co_failure_groups(deaths).collect()}
+    want = {("wide", f"w{i}"): ("w0", 12) for i in range(12)}
+    want.update({("flappy", n): ("p", 3) for n in ("p", "q", "r")})
+    assert got == want
