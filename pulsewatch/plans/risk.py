@@ -3,7 +3,8 @@
 Every (application, reported window, live instance) becomes one example.
 Its features describe how the instance behaved inside the window - how
 many heartbeats it sent, how early it appeared and how long before the
-window end it went quiet - plus its death history and the fleet size.  The
+window end it went quiet, each also against the instance's own usual
+rate - plus its death history and the fleet size.  The
 label says whether the next reported window listed it as dead.
 
 Examples are split by time: windows starting before the ``train_share``
@@ -26,7 +27,10 @@ from pyspark.sql import functions as F
 from pulsewatch.operators.liveness import APP, LivenessRun
 from pulsewatch.plans.rules import archive_run
 
-FEATURES = ["quiet_share", "first_share", "log_beats", "log_fleet", "prior_deaths", "died_last_time"]
+FEATURES = [
+    "quiet_share", "first_share", "log_beats", "log_fleet", "prior_deaths", "died_last_time",
+    "beats_vs_usual", "quiet_vs_interval",
+]
 TRAIN_SHARE = 0.7
 
 
@@ -51,6 +55,8 @@ def risk_examples(run: LivenessRun) -> DataFrame:
         .join(died_in, [APP, "ws", "instance_name"], "left")
     )
     w = F.col("window_seconds").cast("double")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    interval = (F.col("last_beat") - F.col("first_beat")) / F.greatest(F.col("beats") - 1, F.lit(1))
     return examples.select(
         APP, "ws", "instance_name",
         ((F.col("we") - F.col("last_beat")) / w).alias("quiet_share"),
@@ -59,6 +65,9 @@ def risk_examples(run: LivenessRun) -> DataFrame:
         F.log1p("live_count").alias("log_fleet"),
         F.sum(F.coalesce("_died_here", F.lit(0))).over(history).cast("double").alias("prior_deaths"),
         F.coalesce("_died_here", F.lit(0)).cast("double").alias("died_last_time"),
+        # How this window compares with the instance's own habits.
+        (F.col("beats") / F.coalesce(F.avg("beats").over(earlier), F.col("beats"))).alias("beats_vs_usual"),
+        F.log1p((F.col("we") - F.col("last_beat")) / F.greatest(interval, F.lit(1.0))).alias("quiet_vs_interval"),
         F.coalesce("label", F.lit(0)).cast("double").alias("label"),
     )
 
