@@ -75,3 +75,43 @@ def test_decode_stream_equals_batch_decode(spark, small, tmp_path):
     replay(spark, read_heartbeat_records(spark, small), root, start, slices=2)
     got = as_bag(DecodedTable(spark, f"{root}/tables").decoded().collect())
     assert got == as_bag(heartbeat_decode(spark, small).collect())
+
+
+def scenario_records(spark, rows):
+    """Raw topic records for (application, instance, epoch) rows, offsets in arrival order."""
+    from datetime import datetime, timezone
+
+    from pulsewatch import schemas
+
+    base = datetime(2022, 8, 14, tzinfo=timezone.utc)
+    records = [
+        (app.encode(), f'{{"instanceName":"{inst}","heartbeatEpoch":{epoch}}}'.encode(),
+         "liveness.heartbeat.v1", 0, offset, base, 1)
+        for offset, (app, inst, epoch) in enumerate(rows)
+    ]
+    return spark.createDataFrame(records, schemas.HEARTBEAT_RECORDS)
+
+
+def test_stream_reproduces_the_two_application_scenario(spark, tmp_path):
+    from test_rules import W1, W2, W3, beats
+    from helpers import settings_df
+
+    # application1 advances to the third hour, application2 stops after the second.
+    rows = beats("application1", W1) + beats("application2", W1) + beats("application1", W2)
+    rows += beats("application2", W2) + beats("application1", W3[:1])
+    settings = settings_df(spark, [(a, 3600, 0, f"{a}.deadInstances") for a in ("application1", "application2")])
+    root = str(tmp_path)
+
+    def start(stream, folder):
+        return start_report_stream(stream, settings, folder, trigger={"availableNow": True})
+
+    replay(spark, scenario_records(spark, rows), root, start, slices=3)
+    got = {
+        (r.application_name, r.start_ms, r.end_ms, r.sink_topic): list(r.dead_instances)
+        for r in IncrementalReports(spark, f"{root}/tables", settings).reports().collect()
+    }
+    assert got == {
+        ("application1", 1660453200000, 1660456800000, "application1.deadInstances"): [],
+        ("application1", 1660456800000, 1660460400000, "application1.deadInstances"): ["instance2"],
+        ("application2", 1660453200000, 1660456800000, "application2.deadInstances"): [],
+    }
