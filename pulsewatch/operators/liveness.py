@@ -97,7 +97,7 @@ class LivenessRun:
         state: LivenessState | None = None,
         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
         materialize: bool = True,
-        stage_rows: bool = False,
+        stage_shared: bool = False,
         small_settings: bool | None = None,
     ):
         if state is not None and scenario:
@@ -108,12 +108,14 @@ class LivenessRun:
         self.state = state
         self.rows_per_bucket = rows_per_bucket
         self.materialize = materialize
-        self.stage_rows = stage_rows
+        self.stage_shared = stage_shared
         settings = settings.select(*self.keys, "window_seconds", "grace_seconds", "sink_topic")
         # Callers that already checked the size pass small_settings and skip the count.
         self.small_settings = fits_broadcast(settings) if small_settings is None else small_settings
         self.settings = F.broadcast(settings) if self.small_settings else settings
 
+    # stage_shared also stages the clocked rows and the dead rows, for callers
+    # that read them several times (incremental runs write many outputs).
     def _stage(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to the shared checkpoint folder and continue from there.
 
@@ -157,7 +159,7 @@ class LivenessRun:
             .withColumn("we", F.col("ws") + w)
             .withColumn("accepted", F.col("we") + g > F.col("clock"))
         )
-        return self._stage(rows) if self.stage_rows else rows
+        return self._stage(rows) if self.stage_shared else rows
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -227,11 +229,12 @@ class LivenessRun:
             )
             .select(*self.keys, F.col("next_ws").alias("ws"), F.col("next_we").alias("we"), "instance_name")
         )
-        return moved.join(
+        dead = moved.join(
             self.closed_presence.select(*self.keys, "ws", "instance_name"),
             [*self.keys, "ws", "instance_name"],
             "left_anti",
         )
+        return self._stage(dead) if self.stage_shared else dead
 
     @cached_property
     def arrivals(self) -> DataFrame:

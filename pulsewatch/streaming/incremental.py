@@ -103,7 +103,7 @@ class IncrementalReports:
         )
         heartbeats = self.spark.read.schema(schemas.HEARTBEATS).parquet(self._path("heartbeats", run))
         liveness = LivenessRun(
-            heartbeats, self.settings, state=state, stage_rows=True, small_settings=self.small_settings
+            heartbeats, self.settings, state=state, stage_shared=True, small_settings=self.small_settings
         )
 
         observed = Observation(f"reports_run_{run}")
