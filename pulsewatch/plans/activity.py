@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch.functions.timecols import MAX_EPOCH_SECONDS, epoch_date
 from pulsewatch.operators.liveness import APP, valid_heartbeats
+from pulsewatch.operators.sequence import last_marked_at_or_before, with_previous
 from pulsewatch.operators.settings import attach_settings
 from pulsewatch.plans.rules import _CORE_CTE, archive_run
 from pulsewatch.sources import read_heartbeats, read_settings
@@ -78,17 +79,22 @@ def _distinct_epochs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def instance_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Uptime sessions: runs of an instance's heartbeats with no gap longer than its application's window."""
-    order = Window.partitionBy(APP, "instance_name").orderBy("heartbeat_epoch")
-    epochs = _distinct_epochs(spark, base_dir)
-    gap = F.col("heartbeat_epoch") - F.lag("heartbeat_epoch").over(order)
-    starts = epochs.withColumn("_new", F.when(gap.isNull() | (gap > F.col("window_seconds")), 1).otherwise(0))
-    numbered = starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(APP, "instance_name", "_session").agg(
-        F.min("heartbeat_epoch").alias("session_start"),
+    """Uptime sessions: runs of an instance's heartbeats with no gap longer than its application's window.
+
+    Previous epochs and session starts come from day buckets
+    (:mod:`pulsewatch.operators.sequence`), so one chatty instance's whole
+    history is never sorted in a single task.
+    """
+    keys = [APP, "instance_name"]
+    epochs = with_previous(_distinct_epochs(spark, base_dir), keys, "heartbeat_epoch", "_prev")
+    starts = epochs.withColumn(
+        "_new", F.col("_prev").isNull() | (F.col("heartbeat_epoch") - F.col("_prev") > F.col("window_seconds"))
+    )
+    sessions = last_marked_at_or_before(starts, keys, "heartbeat_epoch", "_new", "session_start")
+    return sessions.groupBy(APP, "instance_name", "session_start").agg(
         F.max("heartbeat_epoch").alias("session_end"),
         F.sum("n").alias("heartbeats"),
-    ).drop("_session")
+    )
 
 
 # A gap is irregular when it exceeds this many times the instance's median gap.
@@ -98,18 +104,26 @@ MIN_EPOCHS_FOR_GAPS = 3
 
 def irregular_heartbeat_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaps between an instance's heartbeats far longer than its own lower-median gap."""
-    order = Window.partitionBy(APP, "instance_name").orderBy("heartbeat_epoch")
     gaps = (
-        _distinct_epochs(spark, base_dir)
-        .withColumn("gap_seconds", F.lead("heartbeat_epoch").over(order) - F.col("heartbeat_epoch"))
-        .where(F.col("gap_seconds").isNotNull())
-        .select(APP, "instance_name", F.col("heartbeat_epoch").alias("gap_start"), "gap_seconds")
+        with_previous(_distinct_epochs(spark, base_dir), [APP, "instance_name"], "heartbeat_epoch", "_prev")
+        .where(F.col("_prev").isNotNull())
+        .select(
+            APP, "instance_name", F.col("_prev").alias("gap_start"),
+            (F.col("heartbeat_epoch") - F.col("_prev")).alias("gap_seconds"),
+        )
     )
-    by_size = Window.partitionBy(APP, "instance_name").orderBy("gap_seconds", "gap_start")
-    counts = gaps.groupBy(APP, "instance_name").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = gaps.withColumn("_rank", F.row_number().over(by_size)).join(counts, [APP, "instance_name"])
-    medians = ranked.where(F.col("_rank") == F.ceil(F.col("_n") / 2)).select(
-        APP, "instance_name", F.col("gap_seconds").alias("median_gap"), "_n"
+    # Lower median from the histogram of gap lengths: the window runs over an
+    # instance's distinct gap lengths, which stay few for a regular sender.
+    keys = [APP, "instance_name"]
+    hist = gaps.groupBy(*keys, "gap_seconds").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*keys).orderBy("gap_seconds").rowsBetween(Window.unboundedPreceding, 0)
+    totals = hist.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    medians = (
+        hist.withColumn("_cum", F.sum("_c").over(upto))
+        .join(totals, keys)
+        .where(F.col("_cum") >= F.ceil(F.col("_n") / 2))
+        .groupBy(*keys)
+        .agg(F.min("gap_seconds").alias("median_gap"), F.first("_n").alias("_n"))
     )
     return (
         gaps.join(medians, [APP, "instance_name"])

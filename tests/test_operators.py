@@ -179,3 +179,19 @@ def test_co_failure_groups_are_the_same_from_either_side(spark):
     want = {("wide", f"w{i}"): ("w0", 12) for i in range(12)}
     want.update({("flappy", n): ("p", 3) for n in ("p", "q", "r")})
     assert got == want
+
+
+def test_bucketed_sequence_helpers_equal_plain_windows(spark):
+    from pulsewatch.operators.sequence import last_marked_at_or_before, with_previous
+
+    rng = random.Random(9)
+    rows = sorted({(rng.choice("ab"), rng.randint(0, 5000)) for _ in range(300)})
+    df = spark.createDataFrame([(k, t, rng.random() < 0.2) for k, t in rows], "k string, t long, m boolean")
+    got = last_marked_at_or_before(with_previous(df, ["k"], "t", "prev", bucket_width=97), ["k"], "t", "m", "lm", 97)
+    order = Window.partitionBy("k").orderBy("t")
+    want = df.withColumn("prev", F.lag("t").over(order)).withColumn(
+        "lm", F.max(F.when(F.col("m"), F.col("t"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    assert sorted(map(tuple, got.select("k", "t", "prev", "lm").collect())) == sorted(
+        map(tuple, want.select("k", "t", "prev", "lm").collect())
+    )
