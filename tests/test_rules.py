@@ -1,4 +1,4 @@
-"""The liveness rules on the hand-made scenarios of the original job's tests and on edge cases."""
+"""The liveness rules on hand-made two-application scenarios and on edge cases."""
 
 import pytest
 
