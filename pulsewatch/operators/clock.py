@@ -65,15 +65,17 @@ def with_clock(
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     earlier = Window.partitionBy("application_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    windowed = bucketed.withColumn("_run", F.max("heartbeat_epoch").over(in_bucket))
+    # Bucket maxima from the windowed rows: they are already partitioned by
+    # (application, bucket), and both branches share one scan and exchange.
     prefix = (
-        bucketed.groupBy("application_name", "_bucket")
-        .agg(F.max("heartbeat_epoch").alias("_bmax"))
+        windowed.groupBy("application_name", "_bucket")
+        .agg(F.max("_run").alias("_bmax"))
         .withColumn("_before", F.max("_bmax").over(earlier))
         .drop("_bmax")
     )
     clocked = (
-        bucketed.withColumn("_run", F.max("heartbeat_epoch").over(in_bucket))
-        .join(prefix, ["application_name", "_bucket"])
+        windowed.join(prefix, ["application_name", "_bucket"])
         .withColumn("clock", F.greatest("_run", "_before", "_seed"))
         .drop("_lo", "_width", "_seed", "_bucket", "_run", "_before")
     )
