@@ -99,6 +99,7 @@ class LivenessRun:
         materialize: bool = True,
         stage_shared: bool = False,
         small_settings: bool | None = None,
+        stage_dir: str | None = None,
     ):
         if state is not None and scenario:
             raise ValueError("carried state is supported for plain (single-scenario) runs only")
@@ -109,6 +110,7 @@ class LivenessRun:
         self.rows_per_bucket = rows_per_bucket
         self.materialize = materialize
         self.stage_shared = stage_shared
+        self.stage_dir = stage_dir
         settings = settings.select(*self.keys, "window_seconds", "grace_seconds", "sink_topic")
         # Callers that already checked the size pass small_settings and skip the count.
         self.small_settings = fits_broadcast(settings) if small_settings is None else small_settings
@@ -116,15 +118,22 @@ class LivenessRun:
 
     # stage_shared also stages the clocked rows and the dead rows, for callers
     # that read them several times (incremental runs write many outputs).
-    def _stage(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` to the shared checkpoint folder and continue from there.
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` to shared storage and continue from there.
 
         Everything downstream of the clock reads the staged presence and
         window tables, so the heartbeat-level plan runs once instead of once
         per use, and adaptive execution sizes later joins from real sizes.
+        With ``stage_dir`` the tables are written there (a caller-owned
+        folder, replaced on re-runs); otherwise they are checkpointed under
+        ``spark.checkpoint.dir``.
         """
         if not self.materialize:
             return df
+        if self.stage_dir:
+            path = f"{self.stage_dir}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            return df.sparkSession.read.schema(df.schema).parquet(path)
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
 
@@ -159,7 +168,7 @@ class LivenessRun:
             .withColumn("we", F.col("ws") + w)
             .withColumn("accepted", F.col("we") + g > F.col("clock"))
         )
-        return self._stage(rows) if self.stage_shared else rows
+        return self._stage(rows, "rows") if self.stage_shared else rows
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -172,7 +181,7 @@ class LivenessRun:
         fresh = self.accepted.select(*self.keys, "ws", "we", "instance_name")
         if self.state is not None:
             fresh = fresh.unionByName(self.state.open_presence)
-        return self._stage(fresh.distinct())
+        return self._stage(fresh.distinct(), "presence")
 
     @cached_property
     def windows(self) -> DataFrame:
@@ -216,7 +225,8 @@ class LivenessRun:
             closed.withColumn("prev_ws", F.lag("ws").over(order))
             .withColumn("prev_count", F.lag("live_count").over(order))
             .withColumn("next_ws", F.lead("ws").over(order))
-            .withColumn("next_we", F.lead("we").over(order))
+            .withColumn("next_we", F.lead("we").over(order)),
+            "sequence",
         )
 
     @cached_property
@@ -234,7 +244,7 @@ class LivenessRun:
             [*self.keys, "ws", "instance_name"],
             "left_anti",
         )
-        return self._stage(dead) if self.stage_shared else dead
+        return self._stage(dead, "dead") if self.stage_shared else dead
 
     @cached_property
     def arrivals(self) -> DataFrame:

@@ -9,6 +9,7 @@ Layout under the job folder (every table partitioned by ``run``)::
     late_rows/run=N                  the heartbeats run N dropped as late
     heartbeats/run=N, quarantine/run=N   decoded input of run N
     audit/run=N                      per-application report counts of run N
+    work/run=N                       run N's staged tables, removed when it commits
     offsets/run=N                    last offset read per topic partition
     commits/run=N                    written last: run N is complete
 
@@ -31,7 +32,7 @@ from pulsewatch.operators.settings import fits_broadcast, validate_settings
 from pulsewatch.plans.ingest import accepted_heartbeats, decode_records
 from pulsewatch.plans.reports import audit_counts
 from pulsewatch.plans.rules import late_counts
-from pulsewatch.session import path_exists
+from pulsewatch.session import path_exists, remove_own_folder
 
 COMMIT_SCHEMA = T.StructType([T.StructField("run", T.LongType()), T.StructField("committed_at", T.TimestampType())])
 
@@ -102,8 +103,10 @@ class IncrementalReports:
             "quarantine", run,
         )
         heartbeats = self.spark.read.schema(schemas.HEARTBEATS).parquet(self._path("heartbeats", run))
+        scratch = self._path("work", run)
         liveness = LivenessRun(
-            heartbeats, self.settings, state=state, stage_shared=True, small_settings=self.small_settings
+            heartbeats, self.settings, state=state, stage_shared=True,
+            small_settings=self.small_settings, stage_dir=scratch,
         )
 
         observed = Observation(f"reports_run_{run}")
@@ -131,6 +134,8 @@ class IncrementalReports:
         self.spark.createDataFrame([(run,)], "run long").withColumn(
             "committed_at", F.current_timestamp()
         ).write.mode("overwrite").parquet(self._path("commits", run))
+        # The staged tables of this run are no longer needed once it is committed.
+        remove_own_folder(self.spark, scratch)
 
     # -- results ---------------------------------------------------------
     def _committed(self, table: str) -> DataFrame:
