@@ -195,3 +195,27 @@ def test_bucketed_sequence_helpers_equal_plain_windows(spark):
     assert sorted(map(tuple, got.select("k", "t", "prev", "lm").collect())) == sorted(
         map(tuple, want.select("k", "t", "prev", "lm").collect())
     )
+
+
+def test_command_line_writes_a_query_result(spark, data_root, tmp_path):
+    from pulsewatch.__main__ import main
+
+    out = str(tmp_path / "silent")
+    main(["silent_applications", os.path.join(data_root, "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).columns == ["application_name", "final_clock", "silent_seconds"]
+
+
+def test_report_job_appends_audit_rows_per_run(spark, data_root, tmp_path):
+    from pulsewatch.sources import read_heartbeat_records
+
+    base = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "job")
+    records, settings = read_heartbeat_records(spark, base), read_settings(spark, base)
+    first = reports.run_report_job(spark, records, settings, out).count()
+    reports.run_report_job(spark, records, settings, out)
+    audit = spark.read.parquet(f"{out}/audit")
+    apps = audit.select("application_name").distinct().count()
+    assert audit.count() == 2 * apps
+    assert audit.select("run_time").distinct().count() == 2
+    assert audit.groupBy("run_time").sum("reports").collect()[0][1] == first
+    assert spark.read.parquet(f"{out}/ingest/status=rejected").count() > 0
