@@ -85,3 +85,29 @@ def test_ingest_writes_typed_table_and_quarantine(spark, tmp_path):
 def test_strict_ingest_fails_on_any_reject(spark, tmp_path):
     with pytest.raises(RejectedRecordsError):
         ingest_heartbeats(records(spark, [(b"app", b"{bad")]), str(tmp_path / "strict"), strict=True)
+
+
+def test_random_json_renderings_decode_to_the_same_heartbeat(spark):
+    import json
+    import random
+
+    rng = random.Random(17)
+    alphabet = "abcXYZ-_.0123 éü名\"\\/\t"
+    cases, expected = [], {}
+    for offset in range(300):
+        name = "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 12)))
+        epoch = rng.randint(0, 2**40)
+        fields = [("instanceName", name), ("heartbeatEpoch", epoch if rng.random() < 0.8 else str(epoch))]
+        if rng.random() < 0.3:
+            fields.append(("extra", {"nested": [1, "x"]}))
+        rng.shuffle(fields)
+        text = json.dumps(
+            dict(fields),
+            ensure_ascii=rng.random() < 0.5,
+            indent=rng.choice([None, 0, 2]),
+            separators=rng.choice([(",", ":"), (", ", ": "), (" ,", " : ")]),
+        )
+        cases.append((b"app", text.encode()))
+        expected[offset] = (name, epoch)
+    got = {r["offset"]: (r["instance_name"], r["heartbeat_epoch"]) for r in decode_records(records(spark, cases)).collect()}
+    assert got == expected
