@@ -219,3 +219,22 @@ def test_report_job_appends_audit_rows_per_run(spark, data_root, tmp_path):
     assert audit.select("run_time").distinct().count() == 2
     assert audit.groupBy("run_time").sum("reports").collect()[0][1] == first
     assert spark.read.parquet(f"{out}/ingest/status=rejected").count() > 0
+
+
+def test_encoded_reports_read_back_unchanged(spark, data_root):
+    from pulsewatch.plans.report_topics import current_reports, parsed_report_records
+
+    base = os.path.join(data_root, "sf0.001")
+    original = rules.dead_instances_history(spark, base)
+    published = reports.encode_reports(original).select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.col("sink_topic").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.array().cast("array<struct<key:string,value:binary>>").alias("headers"),
+    )
+    back = current_reports(parsed_report_records(published))
+    want = original.select("application_name", "start_ms", "end_ms", "dead_instances", F.col("sink_topic").alias("topic"))
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
