@@ -11,6 +11,7 @@ table, so a run is one table lookup per byte, for many pieces of text at once.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from struct import pack, unpack
 
 import numpy as np
 
@@ -35,7 +36,9 @@ class BpeAutomaton:
         self.tokens = list(ranks)
         self.number = {token: k for k, token in enumerate(self.tokens)}
         self.lengths = np.array([len(token) for token in self.tokens], np.int64)
-        self.beginnings = {token[:k] for token in self.tokens for k in range(1, len(token))}
+        beginnings = {token[:k] for token in self.tokens for k in range(1, len(token))}
+        self.beginnings = [b"", *sorted(beginnings)]
+        self.beginning = {text: k for k, text in enumerate(self.beginnings)}
         self._fits: dict[tuple[int, int], bool] = {}
         self._split: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._clear()
@@ -47,19 +50,26 @@ class BpeAutomaton:
         self.column = np.full(256, -1, np.int64)
         self.bytes: list[int] = []
         self.last = np.full(1024, NOTHING, np.int64)
-        self.states: list[tuple] = []
-        self._index: dict[tuple, int] = {}
-        self._state(((b"", NOTHING, 0),), b"")
+        self.states: list[bytes] = []
+        self._index: dict[bytes, int] = {}
+        self._state([0, NOTHING, 0], b"")
 
-    def _state(self, live: tuple, partial: bytes) -> int:
-        """The number of a state: ``live`` has (what follows an earlier place, last token there, its count less ours)."""
-        state = self._index.setdefault((live, partial), len(self.states))
+    def _state(self, live: list[int], partial: bytes) -> int:
+        """The number of a state.
+
+        ``live`` has three numbers for each earlier place that matters, and
+        for the present one at its end: the beginning of a token that follows
+        the place, the last token there, and its token count less ours.
+        They are packed, as there are many states.
+        """
+        key = pack(f"{len(live)}i", *live) + partial + bytes([len(partial)])
+        state = self._index.setdefault(key, len(self.states))
         if state == len(self.states):
             if state == len(self.table):
                 self.table = np.concatenate([self.table, np.full_like(self.table, -1)])
                 self.last = np.concatenate([self.last, np.full_like(self.last, NOTHING)])
-            self.states.append((live, partial))
-            self.last[state] = live[-1][1]
+            self.states.append(key)
+            self.last[state] = live[-2]
         return state
 
     def _columns(self, data: np.ndarray) -> np.ndarray:
@@ -117,24 +127,26 @@ class BpeAutomaton:
                     return False
 
     def _compile(self, state: int, column: int) -> None:
-        live, partial = self.states[state]
-        atom = partial + bytes([self.bytes[column]])
+        key = self.states[state]
+        size = len(key) - 1 - key[-1]
+        live, atom = unpack(f"{size // 4}i", key[:size]), key[size:-1] + bytes([self.bytes[column]])
         if self.characters and len(atom) < _character_length(atom[0]):
             target = self._state(live, atom)
             self.table[state, column] = target * 256 + 128
             return
         gained = last = None
-        longer = []
-        for follows, before, count in live:
-            token = follows + atom
-            if gained is None and (number := self.number.get(token)) is not None and self.fits(before, number):
-                gained, last = count + 1, number
-            if token in self.beginnings:
-                longer.append((token, before, count))
+        longer: list[int] = []
+        for k in range(0, len(live), 3):
+            token = self.beginnings[live[k]] + atom
+            if gained is None and (number := self.number.get(token)) is not None and self.fits(live[k + 1], number):
+                gained, last = live[k + 2] + 1, number
+            if (begun := self.beginning.get(token)) is not None:
+                longer += (begun, live[k + 1], live[k + 2])
         if gained is None:  # a character outside the vocabulary
             gained, last, longer = len(atom), NOTHING, []
-        live = (*((token, before, count - gained) for token, before, count in longer), (b"", last, 0))
-        target = self._state(live, b"")
+        for k in range(2, len(longer), 3):
+            longer[k] -= gained
+        target = self._state([*longer, 0, last, 0], b"")
         self.table[state, column] = target * 256 + gained + 128
 
     def run(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,14 +63,12 @@ def decoded(ids: str, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def text(column: pa.Array) -> pa.Array:
-        values = column.flatten().to_numpy(zero_copy_only=False)
-        vocabulary = _automaton(content)
-        lengths = np.append(0, np.cumsum(vocabulary.lengths[vocabulary.of_id[values]]))
-        data = b"".join(map(vocabulary.by_id.__getitem__, values.tolist()))
+        # Taking one token for each id puts their bytes in a row; each text is a run of them.
+        taken = _tokens_by_id(content).take(column.flatten())
         ends = np.append(0, np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
-        bounds = lengths[ends].tolist()
-        missing = column.is_null().to_pylist()
-        return pa.array([None if gone else data[a:b] for a, b, gone in zip(bounds[:-1], bounds[1:], missing, strict=True)], pa.binary())
+        bounds = np.frombuffer(taken.buffers()[1], np.int64)[: len(taken) + 1][ends]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(bounds), taken.buffers()[2]])
+        return pc.if_else(column.is_null(), pa.scalar(None, pa.large_binary()), texts).cast(pa.binary())
 
     return text(F.col(ids))
 
@@ -79,14 +78,22 @@ def _read(file: str) -> bytes:
         return f.read()
 
 
+def _ranks(content: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
+
+@lru_cache(maxsize=2)
+def _tokens_by_id(content: bytes) -> pa.Array:
+    """The bytes of each token; none for ids that the vocabulary skips."""
+    by_id = {rank: token for token, rank in _ranks(content).items()}
+    return pa.array([by_id.get(k, b"") for k in range(max(by_id) + 1)], pa.large_binary())
+
+
 class _Vocabulary(BpeAutomaton):
     def __init__(self, content: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+        ranks = _ranks(content)
         super().__init__(ranks)
         self.ids = np.array(list(ranks.values()), np.int32)
-        self.by_id = {rank: token for token, rank in ranks.items()}
-        self.of_id = np.zeros(self.ids.max() + 1, np.int64)
-        self.of_id[self.ids] = np.arange(len(self.ids))
 
 
 @lru_cache(maxsize=2)
@@ -98,21 +105,25 @@ def _automaton(content: bytes) -> _Vocabulary:
 _pieces = regex.compile(SPLIT)
 
 
-def _piece_ends(text: str) -> np.ndarray:
-    """Byte positions where the pieces of a text end."""
+def _piece_ends(data: np.ndarray) -> np.ndarray:
+    """Byte positions where the pieces of a UTF-8 text end."""
+    text = data.tobytes().decode("utf-8", "surrogateescape")
     pieces = _pieces.findall(text)
-    if not text.isascii():
-        pieces = [piece.encode("utf-8", "surrogateescape") for piece in pieces]
-    return np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+    ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+    if len(text) == len(data):
+        return ends
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    if len(characters) != len(text) + 1:  # not valid UTF-8
+        return np.cumsum([len(piece.encode("utf-8", "surrogateescape")) for piece in pieces])
+    return characters[ends]
 
 
 def encode_texts(vocabulary: _Vocabulary, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of tokens of each text, and all their ids in order."""
     lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
     for _, data, offsets in text_chunks(column):
-        content = data.tobytes()
         ends = [
-            a + _piece_ends(content[a:b].decode("utf-8", "surrogateescape"))
+            a + _piece_ends(data[a:b])
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
         ]
         ends = np.concatenate(ends).astype(np.int64)
