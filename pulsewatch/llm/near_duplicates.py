@@ -37,8 +37,9 @@ from pulsewatch.session import checkpoint_root
 
 PERCENT = 75
 COUNTER_BITS = 18
-PARTS = 32
-HUB_FAMILIES = 8
+HUB_FAMILIES = 4
+#: Up to so many doc_ids are sent to the documents to find their texts; for more, the texts are shuffled.
+SENT_IDS = 1_000_000
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,16 +57,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shingle sets only.
     """
     checkpoint_root(docs.sparkSession)
+    # Every step ends in a checkpoint; the shuffle files behind it need not pile up until the last one.
+    docs.sparkSession.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     summaries = docs.mapInArrow(
-        _summaries, "doc_id long, size int, set_id long, parts binary, slice int, part binary"
+        _summaries, "doc_id long, size int, set_id long, slice int, part binary"
     ).checkpoint()
     counters = sum_slices(summaries.where("slice is not null").select("slice", "part"), 1 << COUNTER_BITS, np.int64)
-    rows = summaries.where("slice is null").select("doc_id", "size", "set_id", "parts")
+    rows = summaries.where("slice is null").select("doc_id", "size", "set_id")
     classes = (
         rows.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("least"), F.first("size").alias("size"), F.first("parts").alias("parts"))
+        .agg(F.min("doc_id").alias("least"))
         .checkpoint()
     )
     shared = _shared_prefixes(docs, counters).checkpoint()
@@ -106,27 +109,25 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document its set's size, hash and part sizes; at the end the task's shingle counters."""
+    """Per document its set's size and hash; at the end the task's shingle counters."""
     counters = np.zeros(1 << COUNTER_BITS, np.int64)
     for batch in batches:
-        sizes, ids, parts = [], [], []
+        sizes, ids = [], []
         for shingles in shingle_sets(batch.column("text")):
             np.add.at(counters, (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
             sizes.append(len(shingles))
             ids.append(_set_id(shingles))
-            parts.append(np.bincount((shingles & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS))
         n = len(sizes)
-        parts = pa.array([p.astype(np.int32).tobytes() for p in parts], pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(ids, pa.int64()), parts,
+            [batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(ids, pa.int64()),
              pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-            names=["doc_id", "size", "set_id", "parts", "slice", "part"],
+            names=["doc_id", "size", "set_id", "slice", "part"],
         )
     total = array_slices(counters)
     n = total.num_rows
     yield pa.RecordBatch.from_arrays(
-        [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), *total.columns],
-        names=["doc_id", "size", "set_id", "parts", "slice", "part"],
+        [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64()), *total.columns],
+        names=["doc_id", "size", "set_id", "slice", "part"],
     )
 
 
@@ -204,27 +205,50 @@ def _unordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs of classes whose shingle sets really are that similar."""
     for end in ("a", "b"):
-        pairs = pairs.join(classes.select([F.col(c).alias(f"{end}_{c}") for c in classes.columns]), F.col(end) == F.col(f"{end}_set_id"))
-    pairs = pairs.select("a", "b", *[f"{end}_{c}" for end in "ab" for c in ("least", "size", "parts")])
-    pairs = pairs.mapInArrow(_suffix_filter, "a long, b long, a_least long, b_least long").checkpoint()
-    wanted = pairs.select(F.explode(F.array("a_least", "b_least")).alias("doc_id")).distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi").checkpoint()
+        pairs = pairs.join(classes.select(F.col("set_id").alias(end), F.col("least").alias(f"{end}_doc")), end)
+    pairs = pairs.checkpoint()
+    parts = _texts_of(pairs, docs).mapInArrow(_part_sizes, "doc_id long, set_id long, parts binary").distinct().checkpoint()
     for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(f"{end}_least"), F.col("text").alias(f"{end}_text")), f"{end}_least")
+        pairs = pairs.join(parts.select(F.col("set_id").alias(end), F.col("doc_id").alias(f"{end}_doc"), F.col("parts").alias(f"{end}_parts")), [end, f"{end}_doc"])
+    pairs = pairs.mapInArrow(_suffix_filter, "a long, b long, a_doc long, b_doc long").checkpoint()
+    texts = _texts_of(pairs, docs)
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(f"{end}_doc"), F.col("text").alias(f"{end}_text")), f"{end}_doc")
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(_compare, "a long, b long").distinct()
 
 
+def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents that stand for the classes of ``pairs``."""
+    wanted = pairs.select(F.explode(F.array("a_doc", "b_doc")).alias("doc_id")).distinct().checkpoint()
+    return docs.join(F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted, "doc_id", "left_semi")
+
+
+def _part_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split each set by hash into about twice as many parts as it has shingles, and give their sizes."""
+    for batch in batches:
+        ids, parts = [], []
+        for shingles in shingle_sets(batch.column("text")):
+            count = 1 << (2 * len(shingles)).bit_length()
+            sizes = np.bincount((shingles & np.uint64(count - 1)).astype(np.int64), minlength=count)
+            ids.append(_set_id(shingles))
+            parts.append(np.minimum(sizes, 255).astype(np.uint8).tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(parts, pa.binary())], names=["doc_id", "set_id", "parts"]
+        )
+
+
 def _suffix_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop pairs whose sets differ too much already in the sizes of their hashed parts."""
+    """Drop pairs whose sets differ too much already in the sizes of their parts."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        a, b = (np.frombuffer(b"".join(batch.column(f"{end}_parts").to_pylist()), np.int32).reshape(-1, PARTS) for end in "ab")
-        differing = np.abs(a - b).sum(axis=1)
-        total = a.sum(axis=1) + b.sum(axis=1)
-        # |A| + |B| - 2 overlap is the number of differing shingles.
-        keep = (100 + PERCENT) * (total - differing) >= 2 * PERCENT * total
-        yield batch.filter(pa.array(keep)).select(["a", "b", "a_least", "b_least"])
+        keep = []
+        for a, b in zip(batch.column("a_parts").to_pylist(), batch.column("b_parts").to_pylist(), strict=True):
+            a, b = np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)
+            count = min(len(a), len(b))
+            a, b = a.reshape(-1, count).sum(axis=0), b.reshape(-1, count).sum(axis=0)
+            total = int(a.sum() + b.sum())
+            # |A| + |B| - 2 overlap is the number of differing shingles; a part over 255 makes it no larger.
+            keep.append((100 + PERCENT) * (total - int(np.abs(a - b).sum())) >= 2 * PERCENT * total or max(a.max(), b.max()) >= 255)
+        yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b", "a_doc", "b_doc"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
