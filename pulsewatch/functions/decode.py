@@ -13,7 +13,8 @@ Reject reasons, first that applies:
 * ``malformed_json`` - the value is not a JSON object.
 * ``null_instance`` - ``instanceName`` missing, null or not a string.
 * ``bad_epoch`` - ``heartbeatEpoch`` negative, or neither an integer nor a
-  string holding one.  A missing or null epoch reads as 0.
+  string holding one.  A missing or null epoch reads as 0.  An integer is
+  written in digits only, so 5.0 and 1e3 are none.
 """
 
 from __future__ import annotations
@@ -29,8 +30,22 @@ NULL_INSTANCE = "null_instance"
 BAD_EPOCH = "bad_epoch"
 REJECT_REASONS = (NULL_KEY, NULL_VALUE, MALFORMED_JSON, NULL_INSTANCE, BAD_EPOCH)
 
-# JSON numbers that Spark's VARIANT keeps as whole numbers.
-_INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"
+
+
+def parse_object(value: Column) -> Column:
+    """The JSON object in ``value`` as the only element of a VARIANT array; null for anything else.
+
+    Parsing inside brackets rejects text behind the object, which the parser
+    would otherwise leave unread.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
+    alone = F.variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(alone & F.schema_of_variant(F.variant_get(parsed, "$[0]", "variant")).startswith("OBJECT"), parsed)
+
+
+def last_field_counts(frame: DataFrame) -> None:
+    """Let repeated fields of a JSON object parse, the last one counting, in plans built from now on."""
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _field_type(payload: Column, path: str) -> Column:
@@ -46,27 +61,27 @@ def decode_heartbeats(records: DataFrame, key: str = "key", value: str = "value"
     ``instance_name`` and ``heartbeat_epoch`` are null for rejected records;
     ``application_name`` is the key text (null for a null key).
     """
-    parsed = records.withColumn("_payload", F.try_parse_json(F.col(value).cast("string")))
+    last_field_counts(records)
+    parsed = records.withColumn("_payload", parse_object(F.col(value)))
     payload = F.col("_payload")
     typed = parsed.withColumns({
-        "_is_object": F.schema_of_variant(payload).startswith("OBJECT"),
-        "_instance_type": _field_type(payload, "$.instanceName"),
-        "_instance": F.try_variant_get(payload, "$.instanceName", "string"),
-        "_epoch_type": _field_type(payload, "$.heartbeatEpoch"),
-        "_epoch_text": F.try_variant_get(payload, "$.heartbeatEpoch", "string"),
-        "_epoch_long": F.try_variant_get(payload, "$.heartbeatEpoch", "bigint"),
+        "_instance_type": _field_type(payload, "$[0].instanceName"),
+        "_instance": F.try_variant_get(payload, "$[0].instanceName", "string"),
+        "_epoch_type": _field_type(payload, "$[0].heartbeatEpoch"),
+        "_epoch_text": F.try_variant_get(payload, "$[0].heartbeatEpoch", "string"),
+        "_epoch_long": F.try_variant_get(payload, "$[0].heartbeatEpoch", "bigint"),
     })
     epoch_type, epoch_text = F.col("_epoch_type"), F.col("_epoch_text")
     epoch = (
         F.when(epoch_type.isNull() | (epoch_type == "VOID"), F.lit(0).cast("bigint"))
-        .when(epoch_type.rlike(_INTEGER_TYPES), F.col("_epoch_long"))
-        .when((epoch_type == "STRING") & epoch_text.rlike(r"^-?[0-9]+$"), epoch_text.try_cast("bigint"))
+        .when(epoch_type == "BIGINT", F.col("_epoch_long"))
+        .when((epoch_type == "STRING") & epoch_text.rlike(r"^-?[0-9]+\z"), epoch_text.try_cast("bigint"))
     )
     with_epoch = typed.withColumn("_epoch", epoch)
     reason = (
         F.when(F.col(key).isNull(), F.lit(NULL_KEY))
         .when(F.col(value).isNull(), F.lit(NULL_VALUE))
-        .when(payload.isNull() | ~F.col("_is_object"), F.lit(MALFORMED_JSON))
+        .when(payload.isNull(), F.lit(MALFORMED_JSON))
         .when(F.col("_instance_type").isNull() | (F.col("_instance_type") != "STRING"), F.lit(NULL_INSTANCE))
         .when(F.col("_epoch").isNull() | (F.col("_epoch") < 0), F.lit(BAD_EPOCH))
     )
@@ -76,5 +91,5 @@ def decode_heartbeats(records: DataFrame, key: str = "key", value: str = "value"
         "application_name": F.col(key).cast("string"),
         "instance_name": F.when(accepted, F.col("_instance")),
         "heartbeat_epoch": F.when(accepted, F.col("_epoch")),
-    }).drop("_payload", "_is_object", "_instance_type", "_instance", "_epoch_type", "_epoch_text",
+    }).drop("_payload", "_instance_type", "_instance", "_epoch_type", "_epoch_text",
             "_epoch_long", "_epoch")

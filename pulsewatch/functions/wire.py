@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"
+from pulsewatch.functions.decode import parse_object
 
 
 def report_key_json(application_name: Column, start_ms: Column, end_ms: Column) -> Column:
@@ -29,20 +29,20 @@ def report_value_json(dead_instances: Column) -> Column:
 
 def parse_report_key(key: Column) -> Column:
     """Struct ``<application_name, start_ms, end_ms>`` or null when the key is not a valid report key."""
-    payload = F.try_parse_json(key.cast("string"))
-    app_type = F.schema_of_variant(F.variant_get(payload, "$.applicationName", "variant"))
-    start_type = F.schema_of_variant(F.variant_get(payload, "$.startMs", "variant"))
-    end_type = F.schema_of_variant(F.variant_get(payload, "$.endMs", "variant"))
-    start = F.try_variant_get(payload, "$.startMs", "bigint")
-    end = F.try_variant_get(payload, "$.endMs", "bigint")
+    payload = parse_object(key)
+    app_type = F.schema_of_variant(F.variant_get(payload, "$[0].applicationName", "variant"))
+    start_type = F.schema_of_variant(F.variant_get(payload, "$[0].startMs", "variant"))
+    end_type = F.schema_of_variant(F.variant_get(payload, "$[0].endMs", "variant"))
+    start = F.try_variant_get(payload, "$[0].startMs", "bigint")
+    end = F.try_variant_get(payload, "$[0].endMs", "bigint")
     valid = (
-        F.schema_of_variant(payload).startswith("OBJECT")
+        payload.isNotNull()
         & (app_type == "STRING")
-        & start_type.rlike(_INTEGER_TYPES) & start.isNotNull()
-        & end_type.rlike(_INTEGER_TYPES) & end.isNotNull()
+        & (start_type == "BIGINT") & start.isNotNull()
+        & (end_type == "BIGINT") & end.isNotNull()
     )
     return F.when(valid, F.struct(
-        F.try_variant_get(payload, "$.applicationName", "string").alias("application_name"),
+        F.try_variant_get(payload, "$[0].applicationName", "string").alias("application_name"),
         start.alias("start_ms"),
         end.alias("end_ms"),
     ))
@@ -50,11 +50,11 @@ def parse_report_key(key: Column) -> Column:
 
 def parse_report_value(value: Column) -> Column:
     """Distinct, sorted ``instanceNames`` or null when the value is not a valid report value."""
-    payload = F.try_parse_json(value.cast("string"))
-    names_type = F.schema_of_variant(F.variant_get(payload, "$.instanceNames", "variant"))
-    names = F.try_variant_get(payload, "$.instanceNames", "array<string>")
+    payload = parse_object(value)
+    names_type = F.schema_of_variant(F.variant_get(payload, "$[0].instanceNames", "variant"))
+    names = F.try_variant_get(payload, "$[0].instanceNames", "array<string>")
     valid = (
-        F.schema_of_variant(payload).startswith("OBJECT")
+        payload.isNotNull()
         & names_type.isin("ARRAY<STRING>", "ARRAY<VOID>")
         & names.isNotNull()
         & ~F.exists(names, lambda x: x.isNull())

@@ -85,7 +85,7 @@ class IncrementalReports:
         An empty slice (such as a stream's no-data batch that only moves the
         watermark) is skipped and leaves no run behind.
         """
-        decoded = decode_records(records).persist()
+        decoded = decode_records(unseen_records(records, self._path("offsets"), run)).persist()
         try:
             if decoded.isEmpty():
                 return
@@ -164,6 +164,22 @@ class IncrementalReports:
         return self._committed("heartbeats").drop("run")
 
 
+def unseen_records(records: DataFrame, offsets: str, run: int) -> DataFrame:
+    """Records behind the last offset that the runs before ``run`` took from their topic partition.
+
+    Offsets only rise within a partition, so this drops exactly what was
+    delivered again, however late, and keeps every record that is new.
+    """
+    spark = records.sparkSession
+    if not path_exists(spark, offsets):
+        return records
+    taken = (
+        spark.read.parquet(offsets).where(F.col("run") < run).groupBy("topic", "partition").agg(F.max("last_offset").alias("_taken"))
+    )
+    fresh = F.col("_taken").isNull() | (F.col("offset") > F.col("_taken"))
+    return records.join(taken, ["topic", "partition"], "left").where(fresh).select(records.columns)
+
+
 def _latest(df: DataFrame, key: list[str]) -> DataFrame:
     """Keep, per key, the row of the greatest run (the upsert of later runs over earlier ones)."""
     newest = df.groupBy(*key).agg(F.max("run").alias("run"))

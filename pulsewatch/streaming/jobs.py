@@ -9,9 +9,10 @@
 * :func:`run_incremental` - the same job as repeated batch runs over
   consecutive offset ranges.
 
-Records the topic delivers twice (same topic, partition and offset) are
-dropped by ``dropDuplicatesWithinWatermark`` on the broker timestamp, which
-keeps the de-duplication state bounded.
+Records the topic delivers twice (same topic, partition and offset) count
+once: copies within a micro-batch are dropped there, and records up to the
+last offset taken from their partition by earlier batches are skipped.  No
+record is dropped for being old.
 
 Every heartbeat of one application must reach the job in ``seq`` order
 across micro-batches; Kafka guarantees it when an application's key always
@@ -29,30 +30,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsewatch import schemas
-from pulsewatch.plans.ingest import RECORD_KEY, decode_records
-from pulsewatch.session import input_tag, job_folder, path_exists
+from pulsewatch.plans.ingest import decode_records
+from pulsewatch.session import input_tag, job_folder
 from pulsewatch.sources import read_heartbeat_records, read_settings
-from pulsewatch.streaming.incremental import COMMIT_SCHEMA, IncrementalReports
+from pulsewatch.streaming.incremental import COMMIT_SCHEMA, IncrementalReports, unseen_records
 
-DEDUPE_DELAY = "1 hour"
 REPLAY_SLICES = 3
 
-# Finished replays of the report stream, per Spark application and input folder: the
-# stream writes reports, fleet rows, late counts and audit rows in one pass, and
-# each of those queries reads its own table of the same finished job.
-_finished_replays: dict[tuple[str, str, int], str] = {}
-
-
-def _deduplicated(records_stream: DataFrame, delay: str) -> DataFrame:
-    return records_stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-
 
 def start_report_stream(
     records_stream: DataFrame,
     settings: DataFrame,
     root: str,
     trigger: dict | None = None,
-    dedupe_delay: str = DEDUPE_DELAY,
 ) -> StreamingQuery:
     """Start the report job on a stream of raw heartbeat records; outputs and checkpoint live under ``root``."""
     engine = IncrementalReports(records_stream.sparkSession, f"{root}/tables", settings)
@@ -61,8 +51,7 @@ def start_report_stream(
         engine.run(batch, batch_id)
 
     writer = (
-        _deduplicated(records_stream, dedupe_delay)
-        .writeStream.foreachBatch(process)
+        records_stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{root}/checkpoint")
         .queryName(f"liveness_reports_{uuid.uuid4().hex[:8]}")
     )
@@ -76,7 +65,7 @@ class DecodedTable:
         self.spark, self.root = spark, root.rstrip("/")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch).persist()
+        decoded = decode_records(unseen_records(batch, f"{self.root}/offsets", batch_id)).persist()
         try:
             if decoded.isEmpty():
                 return
@@ -86,6 +75,9 @@ class DecodedTable:
             decoded.where(F.col("reject_reason").isNotNull()).select(
                 "topic", "partition", "offset", "key", "value", "reject_reason"
             ).write.mode("overwrite").parquet(f"{self.root}/quarantine/run={batch_id}")
+            decoded.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset")).write.mode(
+                "overwrite"
+            ).parquet(f"{self.root}/offsets/run={batch_id}")
             self.spark.createDataFrame([(batch_id,)], "run long").withColumn(
                 "committed_at", F.current_timestamp()
             ).write.mode("overwrite").parquet(f"{self.root}/commits/run={batch_id}")
@@ -109,13 +101,12 @@ class DecodedTable:
 
 
 def start_decode_stream(
-    records_stream: DataFrame, root: str, trigger: dict | None = None, dedupe_delay: str = DEDUPE_DELAY
+    records_stream: DataFrame, root: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start the continuous decode: typed heartbeats and quarantine under ``root``."""
     table = DecodedTable(records_stream.sparkSession, f"{root}/tables")
     writer = (
-        _deduplicated(records_stream, dedupe_delay)
-        .writeStream.foreachBatch(table.write_batch)
+        records_stream.writeStream.foreachBatch(table.write_batch)
         .option("checkpointLocation", f"{root}/checkpoint")
         .queryName(f"heartbeat_decode_{uuid.uuid4().hex[:8]}")
     )
@@ -161,18 +152,14 @@ def replay(spark: SparkSession, records: DataFrame, root: str, start, slices: in
 
 
 def report_stream_replay(spark: SparkSession, base_dir: str, slices: int = REPLAY_SLICES) -> IncrementalReports:
-    """Run the streaming report job over the heartbeat dump (once per session and input); return its tables."""
+    """Run the streaming report job over the heartbeat dump ; return its tables."""
     settings = read_settings(spark, base_dir)
-    key = (spark.sparkContext.applicationId, base_dir, slices)
-    root = _finished_replays.get(key)
-    if root is None or not path_exists(spark, f"{root}/tables/commits"):
-        root = job_folder(spark, "report_stream", input_tag(base_dir), uuid.uuid4().hex)
+    root = job_folder(spark, "report_stream", input_tag(base_dir), uuid.uuid4().hex)
 
-        def start(stream: DataFrame, folder: str) -> StreamingQuery:
-            return start_report_stream(stream, settings, folder, trigger={"availableNow": True})
+    def start(stream: DataFrame, folder: str) -> StreamingQuery:
+        return start_report_stream(stream, settings, folder, trigger={"availableNow": True})
 
-        replay(spark, read_heartbeat_records(spark, base_dir), root, start, slices)
-        _finished_replays[key] = root
+    replay(spark, read_heartbeat_records(spark, base_dir), root, start, slices)
     return IncrementalReports(spark, f"{root}/tables", settings)
 
 
