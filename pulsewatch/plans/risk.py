@@ -20,12 +20,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.operators.liveness import APP, LivenessRun
 from pulsewatch.plans.rules import archive_run
+from pulsewatch.session import checkpoint_root
 
 FEATURES = [
     "quiet_share", "first_share", "log_beats", "log_fleet", "prior_deaths", "died_last_time",
@@ -74,6 +74,8 @@ def risk_examples(run: LivenessRun) -> DataFrame:
 
 def fit_and_score(examples: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Train on early windows, score later ones: ``(application_name, start_ms, instance_name, risk, reported_dead_next)``."""
+    checkpoint_root(examples.sparkSession)
+    examples = examples.checkpoint()
     cut = examples.agg(F.percentile_approx("ws", train_share, 10_000).alias("cut")).first()["cut"]
     train = examples.where(F.col("ws") < cut)
     held_out = examples.where(F.col("ws") >= cut)
@@ -82,11 +84,16 @@ def fit_and_score(examples: DataFrame, train_share: float = TRAIN_SHARE) -> Data
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]).fit(train)
-    return model.transform(held_out).select(
+    # The fitted model as one column expression: the result needs nothing but built-in functions.
+    scaler, fitted = model.stages[1:]
+    score = F.lit(float(fitted.intercept))
+    for name, weight, spread in zip(FEATURES, fitted.coefficients.toArray(), scaler.std.toArray(), strict=True):
+        score += F.col(name) * float(weight / spread if spread else 0.0)
+    return held_out.select(
         APP,
         (F.col("ws") * 1000).alias("start_ms"),
         "instance_name",
-        vector_to_array("probability")[1].alias("risk"),
+        (1 / (1 + F.exp(-score))).alias("risk"),
         (F.col("label") == 1).alias("reported_dead_next"),
     )
 
