@@ -65,6 +65,8 @@ def with_clock(
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     earlier = Window.partitionBy("application_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # The join may leave an application's rows in one partition, which would serve the window, too.
+    bucketed = bucketed.repartition("application_name", "_bucket")
     windowed = bucketed.withColumn("_run", F.max("heartbeat_epoch").over(in_bucket))
     # Bucket maxima from the windowed rows: they are already partitioned by
     # (application, bucket), and both branches share one scan and exchange.
