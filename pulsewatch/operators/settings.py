@@ -55,16 +55,17 @@ def settings_problems(settings: DataFrame, key_cols: tuple[str, ...] = ()) -> Da
 
 
 def validate_settings(settings: DataFrame) -> DataFrame:
-    """Return ``settings`` unchanged, or raise ``SettingsError`` naming every problem.
+    """Return ``settings`` unchanged, or raise ``SettingsError`` with the number of problems and the first 50.
 
     Refused: duplicate application names, window <= 0 or null, grace < 0,
     null names or sinks.  A null grace means "omitted" and reads as 0.
     """
     settings = settings.withColumn("grace_seconds", F.coalesce("grace_seconds", F.lit(0).cast("bigint")))
-    found = settings_problems(settings).limit(50).collect()
+    problems = settings_problems(settings)
+    found = problems.limit(50).collect()
     if found:
         listed = ", ".join(f"{r['application_name']!r}: {r['problem']}" for r in found)
-        raise SettingsError(f"refusing to start with invalid settings: {listed}")
+        raise SettingsError(f"refusing to start with {problems.count()} invalid settings: {listed}")
     return settings
 
 

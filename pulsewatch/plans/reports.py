@@ -9,6 +9,8 @@ audit counts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,7 +107,8 @@ def run_report_job(
 
 
 def _job_output(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = job_folder(spark, "dead_instance_reports", input_tag(base_dir))
+    # A folder for each run: a later one leaves the results of earlier ones readable.
+    out = job_folder(spark, "dead_instance_reports", input_tag(base_dir), uuid.uuid4().hex)
     return run_report_job(spark, read_heartbeat_records(spark, base_dir), read_settings(spark, base_dir), out)
 
 
