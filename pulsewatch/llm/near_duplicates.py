@@ -92,7 +92,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         y,
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.component") < F.col("y.component"))
-        & _may_link("x.size", "x.place", "y.size", "y.place"),
+        & _may_start("x.size", "x.place", "y.size", "y.place"),
     )
     rest = _unordered(rest, "x.set_id", "y.set_id").join(hubs, ["a", "b"], "left_anti")
     links = links.union(_linked(rest, classes, docs))
@@ -191,11 +191,22 @@ def _prefix_rows(out: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
 
 def _may_link(size_a: str, place_a: str, size_b: str, place_b: str) -> Column:
     """Length and positional filter for two sets with a common shingle at these places."""
+    common = F.expr(f"least({size_a} - {place_a}, {size_b} - {place_b}) + least({place_a}, {place_b})")
+    return _large_enough(common, size_a, size_b)
+
+
+def _may_start(size_a: str, place_a: str, size_b: str, place_b: str) -> Column:
+    """The same filter if the shingle is the first that the sets have in common.
+
+    Every pair has such a shingle, so a join on all common shingles may use it without losing a link.
+    """
+    return _large_enough(F.expr(f"least({size_a} - {place_a}, {size_b} - {place_b})"), size_a, size_b)
+
+
+def _large_enough(common: Column, size_a: str, size_b: str) -> Column:
+    """Whether sets of these sizes can link when they share at most ``common`` shingles."""
     needed = F.expr(f"{PERCENT} * ({size_a} + {size_b}) / {100 + PERCENT}.0D") - 1e-6
-    return (
-        F.expr(f"100 * least({size_a}, {size_b}) >= {PERCENT} * greatest({size_a}, {size_b})")
-        & (F.expr(f"least({size_a} - {place_a}, {size_b} - {place_b}) + least({place_a}, {place_b})") >= needed)
-    )
+    return F.expr(f"100 * least({size_a}, {size_b}) >= {PERCENT} * greatest({size_a}, {size_b})") & (common >= needed)
 
 
 def _unordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
