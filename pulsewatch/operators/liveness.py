@@ -152,10 +152,10 @@ class LivenessRun:
         seed = self.state.clocks if self.state is not None else None
         return with_clock(self.valid, seed=seed, rows_per_bucket=self.rows_per_bucket)
 
-    @property
+    @cached_property
     def final_clocks(self) -> DataFrame:
         """``(application_name, final_clock)``: largest valid epoch (or carried clock)."""
-        return self._clocked[1]
+        return self._stage(self._clocked[1], "final_clocks")
 
     @cached_property
     def rows(self) -> DataFrame:

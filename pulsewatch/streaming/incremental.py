@@ -4,6 +4,7 @@ Layout under the job folder (every table partitioned by ``run``)::
 
     state/run=N/{clocks,open,last}   carried state after run N
     reports/run=N                    reports closed by run N
+    routed/run=N/topic=T             the same, encoded, by destination
     fleet/run=N                      fleet size rows of those reports
     late/run=N                       late-data counts of run N's heartbeats
     late_rows/run=N                  the heartbeats run N dropped as late
@@ -22,6 +23,8 @@ written twice.  Runs must be fed in arrival order: every application's
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +33,7 @@ from pulsewatch import schemas
 from pulsewatch.operators.liveness import APP, CLOCK_SCHEMA, PRESENCE_SCHEMA, LivenessRun, LivenessState
 from pulsewatch.operators.settings import fits_broadcast, validate_settings
 from pulsewatch.plans.ingest import accepted_heartbeats, decode_records
-from pulsewatch.plans.reports import audit_counts
+from pulsewatch.plans.reports import ROUTED_SCHEMA, audit_counts, encode_reports, route_reports
 from pulsewatch.plans.rules import late_counts
 from pulsewatch.session import path_exists, remove_own_folder
 
@@ -38,10 +41,16 @@ COMMIT_SCHEMA = T.StructType([T.StructField("run", T.LongType()), T.StructField(
 
 
 class IncrementalReports:
-    """The report job over consecutive slices of the heartbeat topic."""
+    """The report job over consecutive slices of the heartbeat topic.
+
+    ``deliver`` gets the encoded reports (``key``, ``value``, ``topic``) of each run.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, settings: DataFrame):
+    def __init__(
+        self, spark: SparkSession, root: str, settings: DataFrame, deliver: Callable[[DataFrame], None] | None = None
+    ):
         self.spark = spark
+        self.deliver = deliver
         self.root = root.rstrip("/")
         # Validated and size-checked once; every run then broadcasts it without counting again.
         self.settings = validate_settings(settings)
@@ -118,6 +127,9 @@ class IncrementalReports:
         self._write(reports, "reports", run)
         self.last_metrics = observed.get
         written = self.spark.read.parquet(self._path("reports", run))
+        route_reports(written, self._path("routed", run))
+        if self.deliver is not None:
+            self.deliver(encode_reports(written).select("key", "value", F.col("sink_topic").alias("topic")))
         self._write(audit_counts(written), "audit", run)
         self._write(fleet_rows(liveness), "fleet", run)
         self._write(late_counts(liveness.rows), "late", run)
@@ -149,6 +161,16 @@ class IncrementalReports:
             APP, "start_ms", "end_ms", "dead_instances", "sink_topic"
         )
 
+    def routed(self) -> DataFrame:
+        """Encoded reports as each destination (``topic``) holds them, with the run that closed them."""
+        schema = T.StructType([*ROUTED_SCHEMA.fields, T.StructField("run", T.LongType())])
+        routed = self.spark.read.schema(schema).parquet(self._path("routed"))
+        return routed.where(F.col("run").isin(self.committed_runs()))
+
+    def run_counts(self) -> DataFrame:
+        """Report counts of each committed run (a stream's micro-batch) and application."""
+        return self._committed("audit")
+
     def fleet(self) -> DataFrame:
         return _latest(self._committed("fleet"), [APP, "start_ms"]).drop("run")
 

@@ -24,6 +24,7 @@ between slices, which is how the jobs are exercised without a broker.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,15 @@ def start_report_stream(
     settings: DataFrame,
     root: str,
     trigger: dict | None = None,
+    deliver: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Start the report job on a stream of raw heartbeat records; outputs and checkpoint live under ``root``."""
-    engine = IncrementalReports(records_stream.sparkSession, f"{root}/tables", settings)
+    """Start the report job on a stream of raw heartbeat records; outputs and checkpoint live under ``root``.
+
+    ``deliver`` is called with the encoded reports (``key``, ``value``,
+    ``topic``) of each micro-batch, for example to write them to Kafka.  A
+    batch that fails afterwards is delivered again when it is repeated.
+    """
+    engine = IncrementalReports(records_stream.sparkSession, f"{root}/tables", settings, deliver=deliver)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         engine.run(batch, batch_id)

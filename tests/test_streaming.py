@@ -101,17 +101,27 @@ def test_stream_reproduces_the_two_application_scenario(spark, tmp_path):
     rows += beats("application2", W2) + beats("application1", W3[:1])
     settings = settings_df(spark, [(a, 3600, 0, f"{a}.deadInstances") for a in ("application1", "application2")])
     root = str(tmp_path)
+    delivered = []
 
     def start(stream, folder):
-        return start_report_stream(stream, settings, folder, trigger={"availableNow": True})
+        return start_report_stream(
+            stream, settings, folder, trigger={"availableNow": True}, deliver=lambda batch: delivered.extend(batch.collect())
+        )
 
     replay(spark, scenario_records(spark, rows), root, start, slices=3)
+    engine = IncrementalReports(spark, f"{root}/tables", settings)
     got = {
         (r.application_name, r.start_ms, r.end_ms, r.sink_topic): list(r.dead_instances)
-        for r in IncrementalReports(spark, f"{root}/tables", settings).reports().collect()
+        for r in engine.reports().collect()
     }
     assert got == {
         ("application1", 1660453200000, 1660456800000, "application1.deadInstances"): [],
         ("application1", 1660456800000, 1660460400000, "application1.deadInstances"): ["instance2"],
         ("application2", 1660453200000, 1660456800000, "application2.deadInstances"): [],
     }
+    # Each destination gets exactly its own application's reports, once, across restarts.
+    routed = engine.routed().collect()
+    assert sorted((r.topic, r.start_ms) for r in routed) == sorted((topic, start) for _, start, _, topic in got)
+    assert all(r.topic == f"{r.application_name}.deadInstances" for r in routed)
+    assert sorted((r.topic, r.key, r.value) for r in routed) == sorted((r.topic, r.key, r.value) for r in delivered)
+    assert sum(r.reports for r in engine.run_counts().collect()) == 3
