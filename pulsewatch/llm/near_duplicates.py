@@ -6,9 +6,9 @@ order, rare ones first, two linked documents have a shingle in common among
 the first quarter of each.  So only those prefixes are joined.
 
 1. One pass finds each document's shingle set, its size and hash, and counts
-   shingles in a fixed-size table of hashed counters over all documents.
+   the shingles that come again and again within a stretch of documents.
    Documents with equal sets form one class and go on as one.
-2. A second pass emits each class's prefix, ordered by the counters (any
+2. A second pass emits each class's prefix, ordered by these counts (any
    common order gives right results; rare first keeps buckets small).
    Shingles that only one class has are dropped.
 3. Pairs must pass the length filter, the positional filter (what follows the
@@ -26,17 +26,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsewatch.llm.sums import array_slices, sum_slices
 from pulsewatch.llm.words import mix, shingle_sets
 from pulsewatch.operators.components import linked_components
 from pulsewatch.session import checkpoint_root
 
 PERCENT = 75
-COUNTER_BITS = 18
+#: Counts of frequent shingles are kept by the first bits of their hashes.
+SLOT_BITS = 22
+SLICE_BITS = 13
+#: Shingles are counted over stretches of about so many; those of fewer documents than FREQUENT count as rare.
+STRETCH = 4_000_000
+FREQUENT = 3
 HUB_FAMILIES = 4
 #: Up to so many doc_ids are sent to the documents to find their texts; for more, the texts are shuffled.
 SENT_IDS = 1_000_000
@@ -61,17 +66,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs.sparkSession.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     summaries = docs.mapInArrow(
-        _summaries, "doc_id long, size int, set_id long, slice int, part binary"
+        _summaries, "doc_id long, size int, set_id long, slot int, count long"
     ).checkpoint()
-    counters = sum_slices(summaries.where("slice is not null").select("slice", "part"), 1 << COUNTER_BITS, np.int64)
-    rows = summaries.where("slice is null").select("doc_id", "size", "set_id")
+    levels = _levels(summaries.where("slot is not null"))
+    rows = summaries.where("slot is null").select("doc_id", "size", "set_id")
     classes = (
         rows.where("set_id is not null")
         .groupBy("set_id")
         .agg(F.min("doc_id").alias("least"))
         .checkpoint()
     )
-    shared = _shared_prefixes(docs, counters).checkpoint()
+    shared = _shared_prefixes(docs, levels).checkpoint()
 
     hubs = shared.where((F.col("set_id") != F.col("hub.set_id")) & _may_link("size", "place", "hub.size", "hub.place"))
     hubs = _unordered(hubs, "set_id", "hub.set_id").checkpoint()
@@ -109,36 +114,68 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document its set's size and hash; at the end the task's shingle counters."""
-    counters = np.zeros(1 << COUNTER_BITS, np.int64)
+    """Per document its set's size and hash; per stretch of documents the counts of frequent shingles."""
+    stretch: dict[int, np.ndarray] = {}
+    held = 0
     for batch in batches:
         sizes, ids = [], []
         for shingles in shingle_sets(batch.column("text")):
-            np.add.at(counters, (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
+            own = _set_id(shingles)
             sizes.append(len(shingles))
-            ids.append(_set_id(shingles))
+            ids.append(own)
+            if own is not None and own not in stretch:
+                stretch[own] = shingles
+                held += len(shingles)
+            if held > STRETCH:
+                yield _frequent(stretch)
+                stretch, held = {}, 0
         n = len(sizes)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(ids, pa.int64()),
-             pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-            names=["doc_id", "size", "set_id", "slice", "part"],
+             pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64())],
+            names=["doc_id", "size", "set_id", "slot", "count"],
         )
-    total = array_slices(counters)
-    n = total.num_rows
-    yield pa.RecordBatch.from_arrays(
-        [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64()), *total.columns],
-        names=["doc_id", "size", "set_id", "slice", "part"],
+    if stretch:
+        yield _frequent(stretch)
+
+
+def _frequent(stretch: dict[int, np.ndarray]) -> pa.RecordBatch:
+    shingles = np.sort(np.concatenate(list(stretch.values())))
+    starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+    counts = np.diff(np.append(starts, len(shingles)))
+    often = counts >= FREQUENT
+    slots, counts = (shingles[starts[often]] >> np.uint64(64 - SLOT_BITS)).astype(np.int32), counts[often]
+    n = len(slots)
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64()), pa.array(slots), pa.array(counts, pa.int64())],
+        names=["doc_id", "size", "set_id", "slot", "count"],
     )
 
 
+def _levels(counts: DataFrame) -> np.ndarray:
+    """For each slot how frequent its shingles are, in half powers of two; a byte a slot reaches the driver."""
+
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        part = np.zeros(1 << SLICE_BITS, np.uint8)
+        part[group["slot"] % len(part)] = 2 * np.log2(group["count"])
+        return pd.DataFrame({"slice": [group["slot"].iat[0] >> SLICE_BITS], "part": [part.tobytes()]})
+
+    counts = counts.groupBy("slot").agg(F.sum("count").alias("count"))
+    slices = counts.groupBy(F.shiftright("slot", SLICE_BITS)).applyInPandas(pack, "slice int, part binary")
+    levels = np.zeros((1 << (SLOT_BITS - SLICE_BITS), 1 << SLICE_BITS), np.uint8)
+    for row in slices.collect():
+        levels[row["slice"]] = np.frombuffer(row["part"], np.uint8)
+    return levels.reshape(-1)
+
+
 def _set_id(shingles: np.ndarray) -> int | None:
     """A 64-bit hash of a shingle set; none for the empty set."""
     return int(mix(mix(shingles + np.uint64(len(shingles))).sum(keepdims=True)).view(np.int64)[0]) if len(shingles) else None
 
 
-def _shared_prefixes(docs: DataFrame, counters: np.ndarray) -> DataFrame:
+def _shared_prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     """``(shingle, set_id, size, place, hub)`` of all prefix shingles that two classes or more have."""
-    levels = docs.sparkSession.sparkContext.broadcast((2 * np.log2(np.maximum(counters, 1))).astype(np.uint8))
+    levels = docs.sparkSession.sparkContext.broadcast(levels)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +187,7 @@ def _shared_prefixes(docs: DataFrame, counters: np.ndarray) -> DataFrame:
                 if own is None or own in seen:
                     continue
                 seen.add(own)
-                level = levels.value[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+                level = levels.value[(shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
                 first = shingles[np.argsort(level, kind="stable")[: n - -(-PERCENT * n // 100) + 1]]
                 out.append((first, own, n))
                 held += len(first)
@@ -161,7 +198,8 @@ def _shared_prefixes(docs: DataFrame, counters: np.ndarray) -> DataFrame:
                 yield _prefix_rows(out)
 
     rows = docs.select("text").mapInArrow(prefixes, "shingle long, set_id long, size int, place int")
-    hub = F.min(F.struct(F.xxhash64("set_id", F.pmod("shingle", F.lit(HUB_FAMILIES))).alias("order"), "set_id", "size", "place"))
+    # Where a common shingle comes early, a text has little of its own: it is nearest to the others.
+    hub = F.min(F.struct("place", F.xxhash64("set_id", F.pmod("shingle", F.lit(HUB_FAMILIES))).alias("order"), "set_id", "size"))
     return (
         rows.withColumns(
             {
