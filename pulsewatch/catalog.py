@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsewatch.plans import activity, fleet, ingest, report_topics, reports, risk, rules, tuning
+from pulsewatch.plans import activity, corrections, fleet, ingest, report_topics, reports, risk, rules, tuning
 from pulsewatch.streaming import jobs
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (rules, ingest, reports, report_topics, fleet, activity, tuning, risk, jobs)
+_MODULES = (rules, ingest, reports, report_topics, fleet, activity, tuning, risk, corrections, jobs)
 _NAMES = [
     # the rules step by step
     "heartbeat_scan", "event_time", "application_filter", "application_settings", "tumbling_window",
@@ -37,6 +37,8 @@ _NAMES = [
     # settings and what-ifs
     "settings_validation", "settings_profile_diff", "dead_instances_for_profile", "grace_whatif",
     "window_size_whatif", "death_risk_model",
+    # corrections
+    "false_death_reports", "clock_jump_repair", "window_size_change_replay",
 ]
 
 

@@ -45,17 +45,8 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     ``key`` and ``value`` keep the raw bytes of rejected records only.
     """
-    raw = records.select("topic", "partition", "offset", "key", "value")
-    if raw.rdd.getNumPartitions() < raw.sparkSession.sparkContext.defaultParallelism:
-        # Fewer input splits than cores: drop copies first, so the shuffle
-        # also spreads the JSON parsing over every core.
-        decoded = decode_heartbeats(raw.dropDuplicates(RECORD_KEY))
-        dedupe = False
-    else:
-        # Many splits (the usual case on a cluster): parse where the records
-        # are read and shuffle only the narrow typed columns to drop copies.
-        decoded = decode_heartbeats(raw)
-        dedupe = True
+    # Parsed where the records are read, so that only narrow typed columns are shuffled to drop copies.
+    decoded = decode_heartbeats(records.select("topic", "partition", "offset", "key", "value"))
     rejected = F.col("reject_reason").isNotNull()
     typed = decoded.select(
         "topic", "partition", "offset",
@@ -65,7 +56,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         F.col("offset").alias("seq"),
         "reject_reason",
     )
-    return typed.dropDuplicates(RECORD_KEY) if dedupe else typed
+    return typed.dropDuplicates(RECORD_KEY)
 
 
 def accepted_heartbeats(decoded: DataFrame) -> DataFrame:

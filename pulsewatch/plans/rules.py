@@ -162,7 +162,9 @@ def detection_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def core_cte(settings: str = "liveness_settings", scenario: tuple[str, ...] = ()) -> str:
+def core_cte(
+    settings: str = "liveness_settings", scenario: tuple[str, ...] = (), heartbeats: str = "heartbeats"
+) -> str:
     """DuckDB CTEs of the liveness rules: v, c, acc, win, closed, paired, reports.
 
     ``settings`` is a relation with ``application_name, window_seconds,
@@ -175,7 +177,7 @@ def core_cte(settings: str = "liveness_settings", scenario: tuple[str, ...] = ()
 WITH v AS (
   SELECT {sc}h.application_name, h.instance_name, h.heartbeat_epoch, h.seq,
          s.window_seconds AS w, s.grace_seconds AS g, s.sink_topic
-  FROM heartbeats h JOIN {settings} s USING (application_name)
+  FROM {heartbeats} h JOIN {settings} s USING (application_name)
   WHERE h.instance_name IS NOT NULL AND h.heartbeat_epoch >= 0
 ), c AS (
   SELECT *, heartbeat_epoch - heartbeat_epoch % w AS ws,
