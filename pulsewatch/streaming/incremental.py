@@ -151,9 +151,7 @@ class IncrementalReports:
 
     # -- results ---------------------------------------------------------
     def _committed(self, table: str) -> DataFrame:
-        runs = self.committed_runs()
-        df = self.spark.read.parquet(self._path(table))
-        return df.where(F.col("run").isin(runs))
+        return of_committed_runs(self.spark.read.parquet(self._path(table)), self._path("commits"))
 
     def reports(self) -> DataFrame:
         """The report table: one row per reported window over all committed runs (latest run wins)."""
@@ -165,7 +163,7 @@ class IncrementalReports:
         """Encoded reports as each destination (``topic``) holds them, with the run that closed them."""
         schema = T.StructType([*ROUTED_SCHEMA.fields, T.StructField("run", T.LongType())])
         routed = self.spark.read.schema(schema).parquet(self._path("routed"))
-        return routed.where(F.col("run").isin(self.committed_runs()))
+        return of_committed_runs(routed, self._path("commits"))
 
     def run_counts(self) -> DataFrame:
         """Report counts of each committed run (a stream's micro-batch) and application."""
@@ -186,6 +184,12 @@ class IncrementalReports:
         return self._committed("heartbeats").drop("run")
 
 
+def of_committed_runs(rows: DataFrame, commits: str) -> DataFrame:
+    """Rows of runs that have an entry in the table at ``commits``."""
+    done = rows.sparkSession.read.schema(COMMIT_SCHEMA).parquet(commits).select("run")
+    return rows.join(done, "run", "left_semi").select(rows.columns)
+
+
 def unseen_records(records: DataFrame, offsets: str, run: int) -> DataFrame:
     """Records behind the last offset that the runs before ``run`` took from their topic partition.
 

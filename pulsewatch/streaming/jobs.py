@@ -34,7 +34,7 @@ from pulsewatch import schemas
 from pulsewatch.plans.ingest import decode_records
 from pulsewatch.session import input_tag, job_folder
 from pulsewatch.sources import read_heartbeat_records, read_settings
-from pulsewatch.streaming.incremental import COMMIT_SCHEMA, IncrementalReports, unseen_records
+from pulsewatch.streaming.incremental import IncrementalReports, of_committed_runs, unseen_records
 
 REPLAY_SLICES = 3
 
@@ -93,9 +93,10 @@ class DecodedTable:
 
     def decoded(self) -> DataFrame:
         """Accepted and rejected rows (``heartbeat_decode`` columns) of all committed batches."""
-        runs = [r["run"] for r in self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits").collect()]
-        accepted = self.spark.read.parquet(f"{self.root}/heartbeats").where(F.col("run").isin(runs))
-        rejected = self.spark.read.parquet(f"{self.root}/quarantine").where(F.col("run").isin(runs))
+        accepted, rejected = (
+            of_committed_runs(self.spark.read.parquet(f"{self.root}/{table}"), f"{self.root}/commits")
+            for table in ("heartbeats", "quarantine")
+        )
         rejected_rows = rejected.select(
             "partition", "offset",
             F.col("key").cast("string").alias("application_name"),
