@@ -1,21 +1,30 @@
 """Log-probabilities of texts under a hashed maximum-entropy language model.
 
 The probability of a word given the words before it is factored: first its
-group, then its class within the group, then the word within its class.
-Groups and classes come from two softmax layers over hashed features: the word
-before, the two words before as a pair, and the words two and three places
-back (skips).  Frequent words are classes of their own; others share a class
-with words of the same ending.  Words within a class follow their counts.
-
-Training is distributed: every task sums observed and expected feature counts
-over its documents, and one scaled gradient step per slice of the corpus
-moves the weights, so that each training document counts in one step.  Word
-counts are exact.  The most frequent words travel with the model, in a table
-of bounded size; all others are looked up by a join.
+class, by eight two-way decisions down a tree of all classes, then the word
+within its class.  Each decision is a maximum-entropy model over four
+contexts: the word before, the two words before as a pair, and the words two
+and three places back (skips).  Frequent words are classes of their own;
+others share a class with words of the same ending.  Words within a class
+follow their counts.
+
+There are as many weights as the corpus has contexts to tell apart: their
+number is estimated in training and sets the size of the table.  The table is
+cut into parts of fixed size, and no task holds more than one.  Documents are
+worked on in blocks.  A block asks each part, once for each distinct context
+and class, for the weights it needs; the answers meet its tokens again in one
+task.
+
+In training, each slice of the corpus makes one step: its blocks send back
+how observed and expected decisions differ, and each part moves its weights.
+So each training document counts in one step.  Word counts are exact.  The
+most frequent words travel with the model, in a table of bounded size; all
+others are looked up by a join.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,21 +33,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewatch.llm.sums import sum_over_tasks
 from pulsewatch.llm.words import hash_spans, mix, text_chunks, word_spans
-from pulsewatch.session import checkpoint_root
+from pulsewatch.session import checkpoint_root, job_folder, remove_own_folder
 
-GROUPS = 16
-CLASSES = GROUPS * GROUPS
+DEPTH = 8
+CLASSES = 1 << DEPTH
 OWN_CLASS = 160
-SLOTS = 512
 KINDS = 4
 STEPS = 3
+#: A corpus is worked on in slices, more for a large one, so that what is staged at a time stays small beside it.
+SLICE_TOKENS = 3 << 20
+MOST_SLICES = 12
+BLOCK_TOKENS = 1 << 20
+#: Weights for each distinct context, and in each part of their table.
+CONTEXT_WEIGHTS = 8
+PART_WEIGHTS = 1 << 22
+#: Contexts are counted in a sample of one in so many hashes.
+SAMPLED = 64
+#: Weights are whole numbers, of one in so many, and take a byte each.
+SCALE = 24
 FREQUENT_WORDS = 1 << 18
+#: Turns that each weight counts as seen and expected beforehand, and the share of a difference that it takes in a step.
+PRIOR = 1.0
+RATE = 1.6 / (KINDS + 1)
 END = np.uint64(1)
 _BEFORE = np.uint64(2)
-_ROWS = KINDS * SLOTS + 1
-_UPPER = _ROWS * GROUPS
+_MESSAGE = "part int, block long, sender int, data binary"
+
+_level = np.arange(DEPTH)
+#: For each class the tree nodes on its path, and which way it goes there.
+_NODES = (1 << _level) | (np.arange(CLASSES)[:, None] >> (DEPTH - _level))
+_TURNS = (np.arange(CLASSES)[:, None] >> (DEPTH - 1 - _level)) & 1
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,9 +82,13 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class LanguageModel:
-    """Counts of all training words, and the weights of the class layers."""
+    """Counts of all training words, and the weights of the class decisions."""
 
-    counts: DataFrame
+    counts: DataFrame | None
+    #: ``(part, weights)``: the parts of the table of weights.
+    weights: DataFrame | None
+    parts: int
+    part_weights: int
     tokens: int
     words: int
     #: The most frequent words, sorted by hash, with count and own class (-1: by ending).
@@ -68,7 +97,8 @@ class LanguageModel:
     frequent_class: np.ndarray
     #: Training tokens plus distinct words plus one, for each class.
     class_size: np.ndarray
-    weights: np.ndarray
+    #: For each tree node the log-odds of its turns without any context.
+    bias: np.ndarray
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -89,23 +119,35 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from the column ``text``; nulls are empty texts, which still have an end."""
-    checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col("text").cast("string").alias("text"), F.pmod(F.xxhash64("text"), F.lit(STEPS)).alias("step"))
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    # Every step ends in a checkpoint; the shuffle files behind it need not pile up until the last one.
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    texts = docs.select(F.col("text").cast("string").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, words, ending, _ in _tokens(batch.column("text")):
+            for _, words, ending, first in _tokens(batch.column("text")):
                 word, at, n = np.unique(words, return_index=True, return_counts=True)
+                contexts = np.concatenate(_contexts(words, first))
+                contexts = np.unique(contexts[contexts % np.uint64(SAMPLED) == 0])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(word.view(np.int64)), pa.array(ending[at].astype(np.int32)), pa.array(n)], names=["word", "ending", "n"]
+                    [
+                        pa.array(np.concatenate([word, contexts]).view(np.int64)),
+                        pa.array(np.concatenate([ending[at], np.full(len(contexts), -1)]).astype(np.int32)),
+                        pa.array(np.concatenate([n, np.zeros(len(contexts), np.int64)])),
+                    ],
+                    names=["word", "ending", "n"],
                 )
 
-    counts = (
+    counted = (
         texts.mapInArrow(count, "word long, ending int, n long")
-        .groupBy("word")
+        .groupBy("word", (F.col("ending") < 0).alias("context"))
         .agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
         .checkpoint()
     )
+    contexts = counted.where("context").count() * SAMPLED
+    counts = counted.where("not context").drop("context")
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
     classes = np.full(len(top), -1)
     classes[:OWN_CLASS] = np.arange(min(OWN_CLASS, len(top)))
@@ -118,53 +160,48 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         size[k] += n + 1
     order = np.argsort(top["word"].to_numpy().view(np.uint64))
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    turns = np.zeros((2, CLASSES))
+    for way in range(2):
+        np.add.at(turns[way], _NODES, size[:, None] * (_TURNS == way))
+    needed = max(CONTEXT_WEIGHTS * contexts, 1 << 16)
+    parts = -(-needed // PART_WEIGHTS)
     model = LanguageModel(
-        counts, tokens, words, top["word"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order], classes[order], size,
-        np.zeros(_UPPER * (1 + GROUPS), np.float32),
+        counts, spark.range(parts).select(F.col("id").cast("int").alias("part"), F.lit(b"").alias("weights")), parts, -(-needed // parts),
+        tokens, words, top["word"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order], classes[order], size,
+        np.log(np.maximum(turns[1], 1) / np.maximum(turns[0], 1)).astype(np.float32),
     )
-    # Begin with the classes' overall shares.
-    upper, lower = _layers(model.weights)
-    shares = size.reshape(GROUPS, GROUPS)
-    upper[-1] = np.log(shares.sum(axis=1) / shares.sum())
-    lower[-GROUPS:] = np.log(shares / shares.sum(axis=1, keepdims=True))
-    for step in range(STEPS):
-        _improve(model, texts.where(F.coalesce("step", F.lit(0)) == step).select("text"))
+    steps = _slices(tokens, STEPS)
+    # Each step's table replaces the one before, which goes at once.
+    folder = job_folder(spark, "language_model", uuid.uuid4().hex)
+    for step in range(steps):
+        _improved(model, _slice(texts, step, steps)).write.parquet(f"{folder}/{step}")
+        model.weights = spark.read.parquet(f"{folder}/{step}")
+        if step:
+            remove_own_folder(spark, f"{folder}/{step - 1}")
+    model.weights = model.weights.checkpoint()
+    remove_own_folder(spark, folder)
     return model
 
 
-def _layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the groups for each feature, and of the classes in a group for each feature and group."""
-    return weights[:_UPPER].reshape(-1, GROUPS), weights[_UPPER:].reshape(-1, GROUPS)
+def _slices(tokens: int, least: int) -> int:
+    return int(min(max(tokens // SLICE_TOKENS, least), MOST_SLICES))
+
+
+def _slice(texts: DataFrame, k: int, slices: int) -> DataFrame:
+    """One of ``slices`` shares of the rows, with an id that no other row has."""
+    return texts.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).withColumn(
+        "row", F.monotonically_increasing_id() * slices + k
+    )
 
 
-def _features(words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """The feature rows of each token, by kind; places before the text count as one special word."""
+def _contexts(words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """The hashed contexts of each token, by kind; places before the text count as one special word."""
     place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
     back = [_BEFORE * np.ones(len(words), np.uint64) for _ in range(3)]
     for k, word in enumerate(back, 1):
         word[k:] = np.where(place[k:] >= k, words[:-k], _BEFORE)
     pair = mix(back[0] * np.uint64(3) + back[1])
-    hashed = [mix(back[0]), pair, mix(back[1] + np.uint64(7)), mix(back[2] + np.uint64(9))]
-    return [(h >> np.uint64(55)).astype(np.int64) + kind * SLOTS for kind, h in enumerate(hashed)]
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
-
-
-def _chances(weights: np.ndarray, rows: list[np.ndarray], group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities of all groups, and of all classes in the token's own group."""
-    upper, lower = _layers(weights)
-    a = upper[rows[0]] + upper[-1]
-    b = lower[rows[0] * GROUPS + group]
-    b += lower[(_ROWS - 1) * GROUPS + group]
-    for row in rows[1:]:
-        a += upper[row]
-        b += lower[row * GROUPS + group]
-    return _softmax(a), _softmax(b)
+    return [mix(back[0]), pair, mix(back[1] + np.uint64(7)), mix(back[2] + np.uint64(9))]
 
 
 def _look_up(model: LanguageModel, words: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,37 +214,155 @@ def _look_up(model: LanguageModel, words: np.ndarray, ending: np.ndarray) -> tup
     return np.where(own >= 0, own, ending), np.where(found, model.frequent_count[at], -1)
 
 
-def _without_counts(model: LanguageModel) -> LanguageModel:
+def _without_tables(model: LanguageModel) -> LanguageModel:
     """What tasks need of the model."""
-    return LanguageModel(**{**model.__dict__, "counts": None})
+    return LanguageModel(**{**model.__dict__, "counts": None, "weights": None})
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of whole rows with about BLOCK_TOKENS tokens: rows, words, endings and row starts."""
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    begin = tokens = rows = 0
+    for _, words, ending, first in _tokens(batch.column("text")):
+        held.append((words, ending, first[:-1] + tokens))
+        tokens += len(words)
+        rows += len(first) - 1
+        if tokens >= BLOCK_TOKENS or begin + rows == batch.num_rows:
+            words, ending, first = (np.concatenate(x) for x in zip(*held, strict=True))
+            yield batch.slice(begin, rows), words, ending, np.append(first, tokens)
+            begin, held, tokens, rows = begin + rows, [], 0, 0
+
+
+def _pack(*arrays: np.ndarray) -> bytes:
+    """Arrays of equal length, of each first all first bytes, then all second ones: this compresses well."""
+    return b"".join(a.view(np.uint8).reshape(len(a), -1).T.tobytes() for a in arrays)
+
+
+def _unpack(data: bytes, *widths: int) -> list[np.ndarray]:
+    """The packed arrays, with so many bytes a row: 8 are bytes, others one or more whole numbers."""
+    n, at, out = len(data) // sum(widths), 0, []
+    for width in widths:
+        rows = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T.copy()
+        out.append(rows if width == DEPTH else rows.view(np.uint32 if width % 4 == 0 else np.uint8))
+        if out[-1].shape[1] == 1:
+            out[-1] = out[-1][:, 0]
+        at += n * width
+    return out
+
+
+def _messages(part: list[int], block: list[int], sender: list[int], data: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part, pa.int32()), pa.array(block, pa.int64()), pa.array(sender, pa.int32()), pa.array(data, pa.binary())],
+        names=["part", "block", "sender", "data"],
+    )
+
 
+def _with_weights(texts: DataFrame, model: LanguageModel, shared, describe) -> DataFrame:
+    """The messages of all blocks: what ``describe`` tells of its rows, its tokens, and the parts' answers.
 
-def _improve(model: LanguageModel, texts: DataFrame) -> None:
-    """One gradient step: move each weight by how observed and expected counts of its feature differ."""
-    shared = texts.sparkSession.sparkContext.broadcast(_without_counts(model))
-    size = len(model.weights)
+    Of the sender -2 are the rows, of -1 the tokens: for each kind which of
+    the block's questions it asked, and its class.
+    """
 
-    def gradient(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(2 * size, np.float32)
-        observed, expected = total[:size], total[size:]
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in batches:
-            for _, words, ending, first in _tokens(batch.column("text")):
-                own, _ = _look_up(shared.value, words, ending)
-                group, member = own // GROUPS, own % GROUPS
-                rows = _features(words, first)
-                a, b = (p.T.copy() for p in _chances(shared.value.weights, rows, group))
-                for row in [*rows, np.full(len(words), _ROWS - 1)]:
-                    cell = row * GROUPS + group
-                    observed[:_UPPER] += np.bincount(cell, minlength=_UPPER)
-                    observed[_UPPER:] += np.bincount(cell * GROUPS + member, minlength=_UPPER * GROUPS)
-                    for k in range(GROUPS):
-                        expected[:_UPPER].reshape(-1, GROUPS)[:, k] += np.bincount(row, a[k], _ROWS)
-                        expected[_UPPER:].reshape(-1, GROUPS)[:, k] += np.bincount(cell, b[k], _UPPER)
-        return total
-
-    observed, expected = sum_over_tasks(texts, 2 * size, np.float32, gradient).reshape(2, -1)
-    # Several features act on each token: each takes its share of the difference.
-    model.weights = model.weights + (np.log((observed + 2) / (expected + 2)) * (1.6 / (KINDS + 1))).astype(np.float32)
+            for rows, words, ending, first in _blocks(batch):
+                own, count = _look_up(model, words, ending)
+                # The upper bits name the part, the next 32 the context in it, the last 8 the class.
+                asked = np.concatenate(_contexts(words, first))
+                part = ((asked >> np.uint64(40)) * np.uint64(model.parts)) >> np.uint64(24)
+                asked = (part << np.uint64(40)) | ((asked & np.uint64(0xFFFFFFFF)) << np.uint64(8)) | np.tile(own, KINDS).astype(np.uint64)
+                asked, which = np.unique(asked, return_inverse=True)
+                cuts = np.searchsorted(asked, np.arange(model.parts + 1, dtype=np.uint64) << np.uint64(40))
+                context, kind = (asked >> np.uint64(8)).astype(np.uint32), asked.astype(np.uint8)
+                to = np.flatnonzero(np.diff(cuts)).tolist()
+                data = [_pack(context[cuts[p] : cuts[p + 1]], kind[cuts[p] : cuts[p + 1]]) for p in to]
+                block = rows.column("row")[0].as_py()
+                data += [describe(rows, words, first, own, count), _pack(which.astype(np.uint32).reshape(KINDS, -1).T.copy(), own.astype(np.uint8))]
+                by = block % model.parts
+                yield _messages([*to, by, by], [block] * len(data), [*to, -2, -1], data)
+
+    def answer(asked: pa.Table, weights: pa.Table) -> pa.Table:
+        table = _part(shared.value, weights)
+        data = []
+        for sender, message in zip(asked.column("sender").to_pylist(), asked.column("data").to_pylist(), strict=True):
+            if sender >= 0:
+                context, kind = _unpack(message, 4, 1)
+                message = _pack(context, kind, table[_place(shared.value, context)[:, None] + _NODES[kind]])
+            data.append(message)
+        return asked.set_column(asked.column_names.index("data"), "data", pa.array(data, pa.binary()))
+
+    asked = texts.mapInArrow(ask, _MESSAGE)
+    return asked.groupBy("part").cogroup(model.weights.groupBy("part")).applyInArrow(answer, _MESSAGE)
+
+
+def _part(model: LanguageModel, weights: pa.Table) -> np.ndarray:
+    """A part's weights; the nodes of the last contexts reach past its end."""
+    size = model.part_weights + CLASSES
+    data = weights.column("weights")[0].as_py() if weights.num_rows else b""
+    return np.frombuffer(pa.decompress(data, size, "zstd"), np.int8) if data else np.zeros(size, np.int8)
+
+
+def _place(model: LanguageModel, context: np.ndarray) -> np.ndarray:
+    """Where in its part the weights of a context begin."""
+    return ((context.astype(np.uint64) * np.uint64(model.part_weights)) >> np.uint64(32)).astype(np.int64)
+
+
+def _decisions(model: LanguageModel, block: pa.Table) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, list[tuple[int, bytes]]]:
+    """A block's rows, its tokens' questions and classes, log-odds on each token's path, and the answers by part."""
+    data = dict(zip(block.column("sender").to_pylist(), block.column("data").to_pylist(), strict=True))
+    rows, tokens = data.pop(-2), data.pop(-1)
+    answers = sorted(data.items())
+    which, own = _unpack(tokens, 4 * KINDS, 1)
+    which = which.T.copy()
+    # The eight weights of a question are fetched as one number.
+    weights = np.concatenate([_unpack(d, 4, 1, DEPTH)[2] for _, d in answers]).view(np.int64)[:, 0]
+    total = np.zeros((len(own), DEPTH), np.int16)
+    for asked in which:
+        total += weights[asked].view(np.int8).reshape(-1, DEPTH)
+    return rows, which, own, model.bias[_NODES[own]] + total * np.float32(1 / SCALE), answers
+
+
+def _improved(model: LanguageModel, texts: DataFrame) -> DataFrame:
+    """The weights after one step: each moves by how observed and expected turns at its node differ."""
+    shared = texts.sparkSession.sparkContext.broadcast(_without_tables(model))
+
+    def differ(block: pa.Table) -> pa.Table:
+        _, which, own, odds, answers = _decisions(shared.value, block)
+        chance = 1 / (1 + np.exp(-odds))
+        which, asked = which.reshape(-1), sum(len(d) for _, d in answers) // (5 + DEPTH)
+        n = np.bincount(which, minlength=asked)
+        mean = np.empty((asked, DEPTH), np.uint8)
+        for k in range(DEPTH):
+            mean[:, k] = np.rint(np.bincount(which, np.tile(chance[:, k], KINDS), asked) / n * 255)
+        data, at = [], 0
+        for _, message in answers:
+            upto = at + len(message) // (5 + DEPTH)
+            data.append(message[: 5 * (upto - at)] + _pack(n[at:upto].astype(np.uint32), mean[at:upto]))
+            at = upto
+        return pa.table({"part": pa.array([p for p, _ in answers], pa.int32()), "data": pa.array(data, pa.binary())})
+
+    def move(found: pa.Table, weights: pa.Table) -> pa.Table:
+        part = (weights if weights.num_rows else found).column("part")[0].as_py()
+        table = _part(shared.value, weights).copy()
+        messages = [_unpack(d, 4, 1, 4, DEPTH) for d in found.column("data").to_pylist()]
+        if messages:
+            context, kind, n, mean = (np.concatenate(x) for x in zip(*messages, strict=True))
+            place = _place(shared.value, context)
+            at, times = (place[:, None] + _NODES[kind]).reshape(-1), np.repeat(n, DEPTH)
+            total = np.bincount(at, times, len(table))
+            observed = np.bincount(at, times * _TURNS[kind].reshape(-1), len(table))
+            expected = np.bincount(at, times * (mean.reshape(-1) / 255), len(table))
+            at = np.flatnonzero(total)
+            total, observed, expected = total[at], observed[at], expected[at]
+            ratio = (observed + PRIOR) / (expected + PRIOR) * (total - expected + PRIOR) / (total - observed + PRIOR)
+            table[at] = np.clip(np.rint(table[at] + SCALE * RATE * np.log(ratio)), -127, 127)
+        data = pa.compress(table.tobytes(), "zstd", asbytes=True)
+        return pa.table({"part": pa.array([part], pa.int32()), "weights": pa.array([data], pa.binary())})
+
+    found = _with_weights(texts, model, shared, lambda *_: b"").groupBy("block").applyInArrow(differ, "part int, data binary")
+    return found.groupBy("part").cogroup(model.weights.groupBy("part")).applyInArrow(move, "part int, weights binary")
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -218,42 +373,48 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     of the text, and one place for all unknown words (here, one per class).
     Repeated rows are scored each; null texts are empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_without_counts(model))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        log_size = np.log10(model.class_size)
-        for batch in batches:
-            for row, words, ending, first in _tokens(batch.column("text")):
-                n = len(first) - 1
-                own, count = _look_up(model, words, ending)
-                group, each = own // GROUPS, np.arange(len(words))
-                a, b = _chances(model.weights, _features(words, first), group)
-                chance = np.log10(np.maximum(a[each, group], 1e-30)) + np.log10(np.maximum(b[each, own % GROUPS], 1e-30))
-                of = np.repeat(np.arange(n), np.diff(first))
-                rare = np.flatnonzero(count < 0)
-                known = np.maximum(count, 0)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(batch.column(c).slice(row, n) for c in ("row", "doc_id", "held_out")),
-                        pa.array(np.diff(first)),
-                        pa.array(np.bincount(of, count >= 0, n).astype(np.int64)),
-                        pa.array(np.bincount(of, np.log10(known + 1.0), n)),
-                        pa.array(np.bincount(of, chance - log_size[own], n)),
-                        pa.ListArray.from_arrays(
-                            pa.array(np.searchsorted(of[rare], np.arange(n + 1)), pa.int32()), pa.array(words[rare].view(np.int64))
-                        ),
-                    ],
-                    names=["row", "doc_id", "held_out", "n_tokens", "n_frequent", "frequent", "context", "rare"],
-                )
+    shared = docs.sparkSession.sparkContext.broadcast(_without_tables(model))
+
+    def describe(rows: pa.RecordBatch, words: np.ndarray, first: np.ndarray, own: np.ndarray, count: np.ndarray) -> bytes:
+        n = rows.num_rows
+        of = np.repeat(np.arange(n), np.diff(first))
+        rare = np.flatnonzero(count < 0)
+        within = np.log10(np.maximum(count, 0) + 1.0)
+        told = pa.RecordBatch.from_arrays(
+            [
+                *(rows.column(c) for c in ("row", "doc_id", "held_out")),
+                pa.array(np.diff(first)),
+                pa.array(np.bincount(of, count >= 0, n).astype(np.int64)),
+                pa.array(np.bincount(of, within, n)),
+                pa.array(np.bincount(of, -np.log10(shared.value.class_size)[own], n)),
+                pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(of[rare], np.arange(n + 1)), pa.int32()), pa.array(words[rare].view(np.int64))
+                ),
+            ],
+            names=["row", "doc_id", "held_out", "n_tokens", "n_frequent", "frequent", "context", "rare"],
+        )
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, told.schema) as stream:
+            stream.write_batch(told)
+        return sink.getvalue().to_pybytes()
+
+    def score(block: pa.Table) -> pa.Table:
+        rows, _, own, odds, _ = _decisions(shared.value, block)
+        told = pa.ipc.open_stream(rows).read_all()
+        chance = -np.log1p(np.exp(np.where(_TURNS[own], -odds, odds))).sum(axis=1, dtype=np.float64) / np.log(10)
+        of = np.repeat(np.arange(told.num_rows), told.column("n_tokens").to_numpy())
+        context = told.column("context").to_numpy() + np.bincount(of, chance, told.num_rows)
+        return told.set_column(told.column_names.index("context"), "context", pa.array(context))
 
     kind = dict(docs.dtypes)["doc_id"]
-    parts = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", F.col("text").cast("string").alias("text")
-    ).mapInArrow(
-        score,
-        f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_frequent long, frequent double, context double, rare array<long>",
-    ).checkpoint()
+    texts = docs.select("doc_id", "held_out", F.col("text").cast("string").alias("text"))
+    slices, parts = _slices(model.tokens, 1), None
+    for k in range(slices):
+        part = _with_weights(_slice(texts, k, slices), model, shared, describe).groupBy("block").applyInArrow(
+            score,
+            f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_frequent long, frequent double, context double, rare array<long>",
+        ).checkpoint()
+        parts = part if parts is None else parts.union(part)
     rare = (
         parts.select("row", F.explode("rare").alias("word"))
         .join(model.counts.select("word", "n"), "word")

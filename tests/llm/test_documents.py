@@ -93,6 +93,17 @@ def test_base_score_is_exact_and_the_model_is_better(spark, texts):
     assert sum(r["score"] for r in got if not r["held_out"]) > sum(r["base_score"] for r in got if not r["held_out"])
 
 
+def test_word_pairs_stay_apart_however_many_there_are(spark):
+    # Only both words together tell which of two words comes next.
+    pairs = [(a, b, (a + b) % 2) for a in range(80) for b in range(80)]
+    rows = [(k, f"left{a} right{b} {('yes', 'no')[way]}") for k, (a, b, way) in enumerate(pairs)]
+    model = fit_language_model(spark.createDataFrame(rows * 4, "doc_id long, text string"))
+    other = [(k, f"left{a} right{b} {('no', 'yes')[way]}") for k, (a, b, way) in enumerate(pairs)]
+    docs = spark.createDataFrame([*((k, t, False) for k, t in rows), *((k, t, True) for k, t in other)], "doc_id long, text string, held_out boolean")
+    seen, unseen = ({r["doc_id"]: r["score"] for r in score_documents(docs, model).collect() if r["held_out"] == h} for h in (False, True))
+    assert np.mean([seen[k] > unseen[k] for k in seen]) > 0.8
+
+
 def test_quality_scores_separate_held_out_documents(spark):
     rows = [(k, prose(40) if k % 2 else edited(prose(40).upper().replace(" ", "!! "), 3), k % 2) for k in range(120)]
     docs = spark.createDataFrame([*rows, (900, None, None)], "doc_id long, text string, quality int")
