@@ -21,8 +21,9 @@ from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
@@ -31,6 +32,11 @@ MARKERS = (PREFIX, SUFFIX, MIDDLE)
 REARRANGED, SUFFIX_FIRST = 90, 20
 SEED = "1"
 PIECE_UNITS = 16384
+PIECES = (
+    "document long, row long, place int, piece string, "
+    "doc_id long, n long, form string, prefix_chars long, middle_chars long"
+)
+RESULT_ROWS = 256
 
 
 class Cut(NamedTuple):
@@ -64,30 +70,50 @@ def middle_texts(docs: DataFrame) -> DataFrame:
 
 def _assembled(docs: DataFrame, finish: Callable[[Iterator[str], str], tuple], columns: str) -> DataFrame:
     """Sort the pieces of all texts by document and place, and let ``finish`` turn those of each document into columns."""
-    spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).rdd
-    tasks = max(rows.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sorted_pieces = rows.mapPartitions(_emit).repartitionAndSortWithinPartitions(tasks, lambda key: key[0])
-
-    def assemble(pieces: Iterator[tuple[tuple, object]]) -> Iterator[tuple]:
-        for _, own in groupby(pieces, key=lambda piece: piece[0][:3]):
-            # The first piece of a document carries its number and cut.
-            doc_id, cut = next(own)[1]
-            yield doc_id, *cut, *finish((text for _, text in own), cut.form)
-
     schema = f"doc_id long, n long, form string, prefix_chars long, middle_chars long, {columns}"
-    return spark.createDataFrame(sorted_pieces.mapPartitions(assemble), schema, verifySchema=False)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
-
-def _emit(rows: Iterator[Row]) -> Iterator[tuple[tuple, object]]:
-    """Pieces keyed by (hash of the row, task, row, place); equal rows are told apart by task and row."""
-    task = TaskContext.get().partitionId()
-    for number, (doc_id, text) in enumerate(rows):
-        cut, pieces = cut_text(text, doc_id)
-        hashed = hashlib.blake2b(f"{doc_id}:{text}".encode(), digest_size=8).digest()
-        document = int.from_bytes(hashed, "big"), task, number
-        for place, value in enumerate(chain([(doc_id, cut)], pieces)):
-            yield (*document, place), value
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns), strict=True) for batch in batches)
+        names = [part.split()[0] for part in schema.split(", ")]
+        done = []
+        for _, own in groupby(pieces, key=lambda piece: piece[:2]):
+            # The first piece of a document carries its number and cut.
+            *_, text, doc_id, n, form, prefix_chars, middle_chars = next(own)
+            texts = chain([text], (piece[3] for piece in own))
+            done.append((doc_id, n, form, prefix_chars, middle_chars, *finish(texts, form)))
+            if len(done) == RESULT_ROWS:
+                yield _batch(done, names)
+                done = []
+        if done:
+            yield _batch(done, names)
+
+    pieces = rows.mapInArrow(_emit, PIECES).repartition("document").sortWithinPartitions("document", "row", "place")
+    return pieces.mapInArrow(assemble, schema)
+
+
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    kinds = {"form": pa.string(), "text": pa.string(), "output_sha256": pa.string(), "restored_sha256": pa.string()}
+    columns = zip(names, zip(*rows, strict=True), strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(column, kinds.get(name, pa.int64())) for name, column in columns], names=names)
+
+
+def _emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of all texts; equal rows share their document, a hash, and are told apart by ``row``."""
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+    names = [part.split()[0] for part in PIECES.split(", ")]
+    row = TaskContext.get().partitionId() << 40
+    for batch in batches:
+        out = []
+        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            cut, pieces = cut_text(text, doc_id)
+            hashed = hashlib.blake2b(f"{doc_id}:{text}".encode(), digest_size=8).digest()
+            document, row = int.from_bytes(hashed, "big", signed=True), row + 1
+            out.append((document, row, 0, pieces[0], doc_id, *cut))
+            out += ((document, row, place, piece, *[None] * 5) for place, piece in enumerate(pieces[1:], 1))
+        if out:
+            columns = zip(zip(*out, strict=True), kinds, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in columns], names=names)
 
 
 def restored_text(text: str, form: str) -> str:
@@ -121,7 +147,7 @@ def cut_text(text: str, doc_id: int | None) -> tuple[Cut, list[str]]:
 
 def _pieces(text: str, bounds: np.ndarray, first: int, last: int) -> list[str]:
     """The units from ``first`` up to ``last`` in pieces."""
-    cuts = [*bounds[first:last:PIECE_UNITS].tolist(), int(bounds[last])]
+    cuts = [*bounds[first : max(last, first + 1) : PIECE_UNITS].tolist(), int(bounds[last])]
     return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
