@@ -31,16 +31,18 @@ BAD_EPOCH = "bad_epoch"
 REJECT_REASONS = (NULL_KEY, NULL_VALUE, MALFORMED_JSON, NULL_INSTANCE, BAD_EPOCH)
 
 
-
 def parse_object(value: Column) -> Column:
-    """The JSON object in ``value`` as the only element of a VARIANT array; null for anything else.
+    """The JSON object in ``value`` as the first element of a VARIANT array; null for anything else.
 
-    Parsing inside brackets rejects text behind the object, which the parser
-    would otherwise leave unread.
+    The parser leaves unread what follows a complete value.  So the text goes
+    into an array that ends in the text's own hash: only if the text is one
+    value and nothing else is that hash the second element.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
-    alone = F.variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(alone & F.schema_of_variant(F.variant_get(parsed, "$[0]", "variant")).startswith("OBJECT"), parsed)
+    text = value.cast("string")
+    mark = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(parsed, "$[1]", "bigint") == mark
+    return F.when(whole & F.schema_of_variant(F.variant_get(parsed, "$[0]", "variant")).startswith("OBJECT"), parsed)
 
 
 def last_field_counts(frame: DataFrame) -> None:

@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 # Last second representable as a calendar instant: 9999-12-31T23:59:59Z.
 MAX_EPOCH_SECONDS = 253402300799
 SECONDS_PER_DAY = 86400
+# Last epoch of a valid heartbeat: later window bounds would not fit a 64-bit number of milliseconds.
+# Nanoseconds sent as seconds lie beyond it.
+LAST_VALID_EPOCH = 9_000_000_000_000_000
+
+
+def valid_epoch(epoch_seconds: Column) -> Column:
+    """Whether a heartbeat's epoch can be placed in a window."""
+    return epoch_seconds.between(0, LAST_VALID_EPOCH)
 
 
 def window_start(epoch: Column, window_seconds: Column) -> Column:

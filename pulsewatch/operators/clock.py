@@ -7,8 +7,9 @@ heartbeat of an application to one task; one busy application then holds a
 large share of all rows in a single sort.  Instead ``seq`` is cut into
 ranges ("buckets") of about ``rows_per_bucket`` rows per application:
 
-1. a small aggregate gives each application's row count and seq range,
-   which sets its bucket width;
+1. a small aggregate gives each application's row count and a quantile
+   sketch of its ``seq``, from which ranges of equal row counts follow, however
+   unevenly ``seq`` is spread;
 2. the running maximum is taken inside each (application, bucket) only;
 3. the maximum of each bucket is prefix-maximised over the (small) bucket
    table, and joined back;
@@ -20,10 +21,41 @@ Buckets are contiguous seq ranges, so the result is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# An application has at most this many buckets; beyond it (half a billion heartbeats) they hold more rows.
+MOST_BUCKETS = 256
+# Size of the quantile sketch; its ranks are right to about 0.1 %.
+SKETCH_SIZE = 4000
+
+
+# Ranks that cut an application's heartbeats into MOST_BUCKETS equal parts; the sketch wants them as one constant.
+RANKS = "array(" + ", ".join(f"{i / MOST_BUCKETS}D" for i in range(1, MOST_BUCKETS)) + ")"
+
+
+def bucket_starts(stats: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """``stats`` with ``_starts``: the first ``seq`` of every bucket but the first, from ``_n`` and ``_sketch``."""
+    buckets = F.least(F.lit(MOST_BUCKETS), F.ceil(F.col("_n") / rows_per_bucket)).cast("int")
+    picked = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.col("_buckets") - 1, F.lit(1))),
+        lambda i: F.get("_quantiles", F.floor(i * MOST_BUCKETS / F.col("_buckets")).cast("int") - 1),
+    )
+    return (
+        stats.withColumns({"_buckets": buckets, "_quantiles": F.expr(f"kll_sketch_get_quantile_bigint(_sketch, {RANKS})")})
+        .withColumn("_starts", F.when(F.col("_buckets") > 1, picked).otherwise(F.array().cast("array<bigint>")))
+        .drop("_buckets", "_quantiles", "_sketch")
+    )
+
+
+def bucket_of(seq: Column, starts: Column) -> Column:
+    """How many of the ascending ``starts`` are at most ``seq``, by binary search."""
+    steps = F.array(*[F.lit(MOST_BUCKETS >> k) for k in range(1, MOST_BUCKETS.bit_length())])
+    found = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(starts, at + step - 1) <= seq, at + step).otherwise(at)
+    )
+    return F.when(F.size(starts) == 0, F.lit(0)).otherwise(found)
 
 
 def with_clock(
@@ -40,8 +72,7 @@ def with_clock(
     """
     stats = rows.groupBy("application_name").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min("seq").alias("_lo"),
-        F.max("seq").alias("_hi"),
+        F.kll_sketch_agg_bigint("seq", SKETCH_SIZE).alias("_sketch"),
         F.max("heartbeat_epoch").alias("_top"),
     )
     if seed is not None:
@@ -49,15 +80,10 @@ def with_clock(
         stats = stats.join(seed, "application_name", "left")
     else:
         stats = stats.withColumn("_seed", F.lit(None).cast("bigint"))
-    stats = stats.withColumn(
-        "_width",
-        F.greatest(
-            F.lit(1).cast("bigint"),
-            F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(rows_per_bucket))),
-        ),
-    )
-    bucketed = rows.join(stats.select("application_name", "_lo", "_width", "_seed"), "application_name").withColumn(
-        "_bucket", F.expr("(seq - _lo) div _width")
+    bucketed = (
+        rows.join(bucket_starts(stats, rows_per_bucket).select("application_name", "_starts", "_seed"), "application_name")
+        .withColumn("_bucket", bucket_of(F.col("seq"), F.col("_starts")))
+        .drop("_starts")
     )
     in_bucket = (
         Window.partitionBy("application_name", "_bucket")
@@ -79,7 +105,7 @@ def with_clock(
     clocked = (
         windowed.join(prefix, ["application_name", "_bucket"])
         .withColumn("clock", F.greatest("_run", "_before", "_seed"))
-        .drop("_lo", "_width", "_seed", "_bucket", "_run", "_before")
+        .drop("_seed", "_bucket", "_run", "_before")
     )
     final = stats.select("application_name", F.greatest("_top", "_seed").alias("final_clock"))
     if seed is not None:

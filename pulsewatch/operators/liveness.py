@@ -3,7 +3,7 @@
 For each configured application (window W, grace G, both seconds):
 
 * a heartbeat is *valid* if its name matches exactly, its instance name is
-  not null and its epoch is >= 0;
+  not null and its epoch is >= 0 (and within 64 bits as milliseconds);
 * it lies in the window ``[e - e mod W, that + W)``;
 * it is *accepted* iff ``window end + G > clock`` (the application's clock
   at the heartbeat, see :mod:`pulsewatch.operators.clock`);
@@ -13,11 +13,11 @@ For each configured application (window W, grace G, both seconds):
   previous closed window but not in this one; the first report is empty.
 
 Instead of one array per window, live sets are kept as rows
-``(application, window, instance)`` ("presence").  Dead instances are the
-presence rows of each closed window moved to the next closed window and
-anti-joined with that window's presence, so no set has to fit in one value
-and all heavy joins are on (application, window, instance), which spreads a
-busy application over many tasks.  Only the final report lists are arrays.
+``(application, window, instance)`` ("presence"), and each application's
+closed windows are numbered.  An instance whose numbers have a gap died in the
+first window of the gap, and arrived in the first one after it.  So no set has
+to fit in one value, and one shuffle on (application, instance) finds all
+deaths and arrivals.  Only the final report lists are arrays.
 
 Extra *scenario* columns on the settings (a profile name, an alternative
 grace, ...) turn one pass into many independent runs: every key below is
@@ -25,12 +25,13 @@ grace, ...) turn one pass into many independent runs: every key below is
 it is computed once per application before scenarios fan out.
 
 A :class:`LivenessState` carries clocks, open windows and the last reported
-live set between runs, which makes the same chain serve incremental batch
+window with its number and live set between runs, which makes the same chain serve incremental batch
 runs and micro-batches of a stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -38,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsewatch.functions.timecols import window_start
+from pulsewatch.functions.timecols import valid_epoch, window_start
 from pulsewatch.operators.clock import DEFAULT_ROWS_PER_BUCKET, with_clock
 from pulsewatch.operators.settings import bounded_broadcast, fits_broadcast
 from pulsewatch.session import checkpoint_root
@@ -61,20 +62,20 @@ class LivenessState:
     """State carried from one run to the next.
 
     clocks:        ``(application_name, clock)``
-    open_presence: ``(application_name, ws, we, instance_name)`` of windows not yet closed
-    last_presence: same columns, the live set of each application's last reported window
+    presence:      ``(application_name, ws, we, instance_name)`` of open windows and of each last reported one
+    last_windows:  ``(application_name, ws, number)`` of each application's last reported window
     """
 
     clocks: DataFrame
-    open_presence: DataFrame
-    last_presence: DataFrame
+    presence: DataFrame
+    last_windows: DataFrame
 
     @staticmethod
     def empty(spark: SparkSession) -> "LivenessState":
         return LivenessState(
             clocks=spark.createDataFrame([], CLOCK_SCHEMA),
-            open_presence=spark.createDataFrame([], PRESENCE_SCHEMA),
-            last_presence=spark.createDataFrame([], PRESENCE_SCHEMA),
+            presence=spark.createDataFrame([], PRESENCE_SCHEMA),
+            last_windows=spark.createDataFrame([], f"{APP} string, ws long, number long"),
         )
 
 
@@ -82,7 +83,7 @@ def valid_heartbeats(heartbeats: DataFrame, settings: DataFrame) -> DataFrame:
     """Heartbeats of configured applications with an instance name and a non-negative epoch."""
     apps = bounded_broadcast(settings.select(APP).distinct())
     return heartbeats.where(
-        F.col("instance_name").isNotNull() & (F.col("heartbeat_epoch") >= 0)
+        F.col("instance_name").isNotNull() & valid_epoch(F.col("heartbeat_epoch"))
     ).join(apps, APP, "left_semi")
 
 
@@ -99,7 +100,7 @@ class LivenessRun:
         materialize: bool = True,
         stage_shared: bool = False,
         small_settings: bool | None = None,
-        stage_dir: str | None = None,
+        stage: Callable[[DataFrame, str], DataFrame] | None = None,
     ):
         if state is not None and scenario:
             raise ValueError("carried state is supported for plain (single-scenario) runs only")
@@ -110,7 +111,7 @@ class LivenessRun:
         self.rows_per_bucket = rows_per_bucket
         self.materialize = materialize
         self.stage_shared = stage_shared
-        self.stage_dir = stage_dir
+        self.stage = stage
         settings = settings.select(*self.keys, "window_seconds", "grace_seconds", "sink_topic")
         # Callers that already checked the size pass small_settings and skip the count.
         self.small_settings = fits_broadcast(settings) if small_settings is None else small_settings
@@ -124,16 +125,13 @@ class LivenessRun:
         Everything downstream of the clock reads the staged presence and
         window tables, so the heartbeat-level plan runs once instead of once
         per use, and adaptive execution sizes later joins from real sizes.
-        With ``stage_dir`` the tables are written there (a caller-owned
-        folder, replaced on re-runs); otherwise they are checkpointed under
-        ``spark.checkpoint.dir``.
+        The caller's ``stage`` writes a table and reads it back; without one,
+        tables are checkpointed under ``spark.checkpoint.dir``.
         """
         if not self.materialize:
             return df
-        if self.stage_dir:
-            path = f"{self.stage_dir}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            return df.sparkSession.read.schema(df.schema).parquet(path)
+        if self.stage is not None:
+            return self.stage(df, name)
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
 
@@ -141,7 +139,7 @@ class LivenessRun:
     @cached_property
     def valid(self) -> DataFrame:
         return self.heartbeats.where(
-            F.col("instance_name").isNotNull() & (F.col("heartbeat_epoch") >= 0)
+            F.col("instance_name").isNotNull() & valid_epoch(F.col("heartbeat_epoch"))
         ).join(self._hint(self.settings.select(APP).distinct()), APP, "left_semi")
 
     def _hint(self, df: DataFrame) -> DataFrame:
@@ -155,7 +153,8 @@ class LivenessRun:
     @cached_property
     def final_clocks(self) -> DataFrame:
         """``(application_name, final_clock)``: largest valid epoch (or carried clock)."""
-        return self._stage(self._clocked[1], "final_clocks")
+        # With a caller's own staging, the clocks are kept once, with the windows.
+        return self._clocked[1] if self.stage is not None else self._stage(self._clocked[1], "final_clocks")
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -177,84 +176,86 @@ class LivenessRun:
     # -- window level ----------------------------------------------------
     @cached_property
     def presence(self) -> DataFrame:
-        """Distinct ``(*keys, ws, we, instance_name)`` of accepted heartbeats (and carried open windows)."""
+        """Distinct ``(*keys, ws, we, instance_name)`` of accepted heartbeats and of carried windows."""
         fresh = self.accepted.select(*self.keys, "ws", "we", "instance_name")
         if self.state is not None:
-            fresh = fresh.unionByName(self.state.open_presence)
+            fresh = fresh.unionByName(self.state.presence)
         return self._stage(fresh.distinct(), "presence")
 
     @cached_property
     def windows(self) -> DataFrame:
-        """Every window with an accepted heartbeat: live_count, grace, sink, final clock and ``closed``."""
-        return (
+        """Every window with an accepted heartbeat: live_count, grace, sink, final clock, ``closed``, ``number``.
+
+        Closed windows are numbered from 1 per application, over all runs.
+        ``carried`` marks the last window of an earlier run, which is only a
+        predecessor and is not reported again.
+        """
+        windows = (
             self.presence.groupBy(*self.keys, "ws", "we").agg(F.count(F.lit(1)).alias("live_count"))
             .join(self.settings.drop("window_seconds"), self.keys)
             .join(self.final_clocks, APP)
-            .withColumn("closed", F.col("we") + F.col("grace_seconds") <= F.col("final_clock"))
         )
+        if self.state is not None:
+            windows = windows.join(self.state.last_windows.withColumnRenamed("number", "_last"), [*self.keys, "ws"], "left")
+        else:
+            windows = windows.withColumn("_last", F.lit(None).cast("long"))
+        order = Window.partitionBy(*self.keys).orderBy("ws")
+        closed = F.col("carried") | (F.col("we") + F.col("grace_seconds") <= F.col("final_clock"))
+        numbered = (
+            windows.withColumn("carried", F.col("_last").isNotNull())
+            .withColumn("closed", closed)
+            .withColumn("number", F.when(F.col("closed"), (
+                F.count(F.when(F.col("closed") & ~F.col("carried"), 1)).over(order)
+                + F.coalesce(F.max("_last").over(Window.partitionBy(*self.keys)), F.lit(0))
+            )))
+            .drop("_last")
+        )
+        return self._stage(numbered, "windows")
 
     @cached_property
     def closed_presence(self) -> DataFrame:
-        """Presence rows of closed windows, plus the carried last reported window."""
-        closed = self.windows.where("closed").select(*self.keys, "ws")
-        rows = self.presence.join(closed, [*self.keys, "ws"], "left_semi")
-        if self.state is not None:
-            rows = rows.unionByName(self.state.last_presence)
-        return rows
+        """Presence rows of closed windows, the carried last reported one included."""
+        return self.presence.join(self.windows.where("closed").select(*self.keys, "ws"), [*self.keys, "ws"], "left_semi")
 
     @cached_property
     def sequence(self) -> DataFrame:
-        """Closed windows in order with their neighbours: ``prev_ws``, ``prev_count``, ``next_ws``, ``next_we``.
-
-        ``carried`` marks the last window of an earlier run, which is only a
-        predecessor and is not reported again.
-        """
-        closed = self.windows.where("closed").select(
-            *self.keys, "ws", "we", "live_count", "sink_topic", F.lit(False).alias("carried")
-        )
-        if self.state is not None:
-            last = (
-                self.state.last_presence.groupBy(APP, "ws", "we")
-                .agg(F.count(F.lit(1)).alias("live_count"))
-                .join(self.settings.select(APP, "sink_topic"), APP)
-                .withColumn("carried", F.lit(True))
-            )
-            closed = closed.unionByName(last)
+        """Closed windows in order with their neighbours: ``prev_ws``, ``prev_count``, ``next_ws``, ``next_we``."""
         order = Window.partitionBy(*self.keys).orderBy("ws")
-        return self._stage(
-            closed.withColumn("prev_ws", F.lag("ws").over(order))
+        return (
+            self.windows.where("closed")
+            .select(*self.keys, "ws", "we", "live_count", "sink_topic", "carried", "number")
+            .withColumn("prev_ws", F.lag("ws").over(order))
             .withColumn("prev_count", F.lag("live_count").over(order))
             .withColumn("next_ws", F.lead("ws").over(order))
-            .withColumn("next_we", F.lead("we").over(order)),
-            "sequence",
+            .withColumn("next_we", F.lead("we").over(order))
         )
 
     @cached_property
-    def dead(self) -> DataFrame:
-        """``(*keys, ws, we, instance_name)``: live in the previous closed window, absent from window ws."""
-        moved = (
-            self.closed_presence.join(
-                self.sequence.where(F.col("next_ws").isNotNull()).select(*self.keys, "ws", "next_ws", "next_we"),
-                [*self.keys, "ws"],
+    def _appearances(self) -> DataFrame:
+        """Closed presence with the numbers of the windows in which the instance was seen before and after."""
+        seen = Window.partitionBy(*self.keys, "instance_name").orderBy("number")
+        return (
+            self.presence.join(
+                self.sequence.select(*self.keys, "ws", "number", "prev_ws", "next_ws", "next_we", "carried"), [*self.keys, "ws"]
             )
-            .select(*self.keys, F.col("next_ws").alias("ws"), F.col("next_we").alias("we"), "instance_name")
+            .withColumn("before", F.lag("number").over(seen))
+            .withColumn("after", F.lead("number").over(seen))
         )
-        dead = moved.join(
-            self.closed_presence.select(*self.keys, "ws", "instance_name"),
-            [*self.keys, "ws", "instance_name"],
-            "left_anti",
+
+    @cached_property
+    def dead(self) -> DataFrame:
+        """``(*keys, ws, we, instance_name)``: live in the previous closed window, absent from window ws."""
+        gone = F.col("after").isNull() | (F.col("after") > F.col("number") + 1)
+        dead = self._appearances.where(F.col("next_ws").isNotNull() & gone).select(
+            *self.keys, F.col("next_ws").alias("ws"), F.col("next_we").alias("we"), "instance_name"
         )
         return self._stage(dead, "dead") if self.stage_shared else dead
 
     @cached_property
     def arrivals(self) -> DataFrame:
         """``(*keys, ws, instance_name)``: live in closed window ws, absent from the previous closed window."""
-        current = self.closed_presence.join(
-            self.sequence.where(F.col("prev_ws").isNotNull() & ~F.col("carried")).select(*self.keys, "ws", "prev_ws"),
-            [*self.keys, "ws"],
-        )
-        before = self.closed_presence.select(*self.keys, F.col("ws").alias("prev_ws"), "instance_name")
-        return current.join(before, [*self.keys, "prev_ws", "instance_name"], "left_anti").select(
+        new = F.col("before").isNull() | (F.col("before") < F.col("number") - 1)
+        return self._appearances.where(F.col("prev_ws").isNotNull() & ~F.col("carried") & new).select(
             *self.keys, "ws", "instance_name"
         )
 
@@ -284,13 +285,22 @@ class LivenessRun:
     # -- carried state ---------------------------------------------------
     def next_state(self) -> LivenessState:
         """State for the next run (lazy; write it out to cut lineage)."""
-        closed = self.windows.where("closed").select(APP, "ws")
-        last_ws = self.sequence.groupBy(APP).agg(F.max("ws").alias("ws"))
-        return LivenessState(
-            clocks=self.final_clocks.select(APP, F.col("final_clock").alias("clock")),
-            open_presence=self.presence.join(closed, [APP, "ws"], "left_anti"),
-            last_presence=self.closed_presence.join(last_ws, [APP, "ws"], "left_semi"),
-        )
+        return state_after(self.presence, self.windows)
+
+
+def state_after(presence: DataFrame, windows: DataFrame) -> LivenessState:
+    """The state that a run leaves in its ``presence`` and ``windows``.
+
+    Every application has an open window, that of its latest heartbeat, so
+    the windows hold all clocks.
+    """
+    last = windows.where("closed").groupBy(APP).agg(F.max_by("ws", "number").alias("ws"), F.max("number").alias("number"))
+    kept = windows.where("not closed").select(APP, "ws").union(last.select(APP, "ws"))
+    return LivenessState(
+        clocks=windows.groupBy(APP).agg(F.max("final_clock").alias("clock")),
+        presence=presence.join(kept, [APP, "ws"], "left_semi").select(PRESENCE_SCHEMA.fieldNames()),
+        last_windows=last,
+    )
 
 
 def live_sets(presence: DataFrame, keys: list[str]) -> DataFrame:

@@ -206,11 +206,14 @@ def unconfigured_applications(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Event time of every heartbeat with a non-negative epoch, from its payload epoch."""
+    """Event time of every heartbeat with a non-negative epoch, from its payload epoch.
+
+    Milliseconds that do not fit 64 bits are null.
+    """
     hb = read_heartbeats(spark, base_dir).where(F.col("heartbeat_epoch") >= 0)
     return hb.select(
         APP, "seq",
-        (F.col("heartbeat_epoch") * 1000).alias("event_ms"),
+        F.try_multiply("heartbeat_epoch", F.lit(1000)).alias("event_ms"),
         event_timestamp(F.col("heartbeat_epoch")).alias("event_time"),
     )
 

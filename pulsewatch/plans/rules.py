@@ -100,7 +100,7 @@ def last_seen_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each application's clock and the live set of its last reported window at the end of input."""
     run = archive_run(spark, base_dir)
     state = run.next_state()
-    last = live_sets(state.last_presence, [APP]).select(
+    last = live_sets(state.presence.join(state.last_windows, [APP, "ws"], "left_semi"), [APP]).select(
         APP, (F.col("ws") * 1000).alias("last_start_ms"), F.col("live_instances").alias("last_live_instances")
     )
     return state.clocks.join(last, APP, "left").select(APP, "clock", "last_start_ms", "last_live_instances")

@@ -91,7 +91,7 @@ def test_state_carried_across_random_cuts_equals_record_model(spark):
         nxt = run.next_state()
         state = LivenessState(
             clocks=nxt.clocks.checkpoint(),
-            open_presence=nxt.open_presence.checkpoint(),
-            last_presence=nxt.last_presence.checkpoint(),
+            presence=nxt.presence.checkpoint(),
+            last_windows=nxt.last_windows.checkpoint(),
         )
     assert got == expected(streams)

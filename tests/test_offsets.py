@@ -33,6 +33,10 @@ def test_json_objects_and_integers(spark):
         '{"instanceName":"a","heartbeatEpoch":5} x': "malformed_json",
         '{"instanceName":"a"},{"instanceName":"a"}': "malformed_json",
         '[{"instanceName":"a"}]': "malformed_json",
+        '{"instanceName":"a","heartbeatEpoch":5}] x': "malformed_json",
+        '{"instanceName":"a","heartbeatEpoch":5}],[': "malformed_json",
+        '{"instanceName":"a","heartbeatEpoch":5},7] x': "malformed_json",
+        '{"instanceName":"a","heartbeatEpoch":5} ]': "malformed_json",
         '{"instanceName":"a","heartbeatEpoch":5.0}': "bad_epoch",
         '{"instanceName":"a","heartbeatEpoch":1e3}': "bad_epoch",
         '{"instanceName":"a","heartbeatEpoch":"5\\n"}': "bad_epoch",

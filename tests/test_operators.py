@@ -238,3 +238,28 @@ def test_encoded_reports_read_back_unchanged(spark, data_root):
     back = current_reports(parsed_report_records(published))
     want = original.select("application_name", "start_ms", "end_ms", "dead_instances", F.col("sink_topic").alias("topic"))
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_clock_buckets_stay_even_when_one_position_is_far_off(spark):
+    from pulsewatch.operators.clock import SKETCH_SIZE, bucket_of, bucket_starts
+
+    rows = spark.range(20_000).select(
+        F.lit("a").alias("application_name"), F.when(F.col("id") == 77, F.lit(10**15)).otherwise(F.col("id")).alias("seq")
+    )
+    stats = rows.groupBy("application_name").agg(
+        F.count("*").alias("_n"), F.kll_sketch_agg_bigint("seq", SKETCH_SIZE).alias("_sketch")
+    )
+    dealt = rows.join(bucket_starts(stats, 1000), "application_name").groupBy(bucket_of(F.col("seq"), F.col("_starts")).alias("b"))
+    counts = {r["b"]: r["count"] for r in dealt.count().collect()}
+    assert set(counts) == set(range(20))
+    assert all(900 <= n <= 1100 for n in counts.values())
+
+
+def test_nanosecond_epochs_leave_other_reports_unchanged(spark):
+    from helpers import heartbeats_df, reports_of, settings_df
+    from pulsewatch.operators.liveness import LivenessRun
+
+    rows = [("app", "a", 1), ("app", "b", 2), ("app", "a", 11), ("app", "a", 20)]
+    wrong = [("nano", "a", 1_772_409_601 * 10**9), ("nano", "a", 1_772_409_701 * 10**9), ("app", "c", 10**18)]
+    settings = settings_df(spark, [("app", 10, 0, "x"), ("nano", 10, 0, "x")])
+    assert reports_of(LivenessRun(heartbeats_df(spark, wrong + rows), settings).reports) == {("app", 0): [], ("app", 10): ["b"]}
