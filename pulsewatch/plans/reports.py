@@ -47,9 +47,9 @@ def encode_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def audit_counts(reports: DataFrame) -> DataFrame:
-    """Per application: reports, empty reports, dead-instance entries, first and last window start."""
-    return reports.groupBy(APP).agg(
+def audit_counts(reports: DataFrame, *by: str) -> DataFrame:
+    """Per application (and ``by``): reports, empty reports, dead-instance entries, first and last window start."""
+    return reports.groupBy(*by, APP).agg(
         F.count(F.lit(1)).alias("reports"),
         F.count(F.when(F.size("dead_instances") == 0, 1)).alias("empty_reports"),
         F.sum(F.size("dead_instances")).cast("bigint").alias("dead_rows"),
@@ -180,3 +180,27 @@ SELECT application_name, count(*) AS heartbeats,
        count(*) FILTER (WHERE we + g <= clock) AS dropped_late,
        count(*) FILTER (WHERE we + g > clock AND we <= clock) AS saved_by_grace
 FROM c GROUP BY application_name"""
+
+REPORT_PUBLISH_STREAM_SQL = _topic_core_sql() + f"""
+SELECT sink_topic AS topic, {_KEY_JSON} AS key, {_VALUE_JSON} AS value FROM reports"""
+
+INSTANCE_FLAP_RATE_STREAM_SQL = _topic_core_sql() + """, n AS (
+  SELECT *, row_number() OVER (PARTITION BY application_name ORDER BY start_ms) AS number FROM reports
+), deaths AS (
+  SELECT application_name, start_ms, number, unnest(dead_instances) AS instance_name FROM n
+)
+SELECT application_name, start_ms, instance_name,
+       count(*) OVER (PARTITION BY application_name, instance_name ORDER BY number
+                      RANGE BETWEEN 11 PRECEDING AND CURRENT ROW) AS deaths
+FROM deaths"""
+
+APPLICATION_OUTAGES_STREAM_SQL = _DECODE_CTE.rstrip() + """, beats AS (
+  SELECT DISTINCT a.application_name, r.timestamp AS silent_from,
+         (s.window_seconds + s.grace_seconds) * INTERVAL 1 SECOND AS lasting
+  FROM accepted a JOIN heartbeat_records r ON r."offset" = a.seq AND decode(r.key) = a.application_name
+  JOIN liveness_settings s ON s.application_name = a.application_name
+), gaps AS (
+  SELECT *, lead(silent_from) OVER (PARTITION BY application_name ORDER BY silent_from) AS resumed_at FROM beats
+)
+SELECT application_name, silent_from, resumed_at FROM gaps
+WHERE coalesce(resumed_at, (SELECT max(timestamp) FROM heartbeat_records)) >= silent_from + lasting"""

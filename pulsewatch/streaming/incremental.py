@@ -1,24 +1,17 @@
 """Slice-by-slice runs of the liveness rules with durable carried state.
 
-Layout under the job folder (every table partitioned by ``run``)::
-
-    state/run=N/{clocks,open,last}   carried state after run N
-    reports/run=N                    reports closed by run N
-    routed/run=N/topic=T             the same, encoded, by destination
-    fleet/run=N                      fleet size rows of those reports
-    late/run=N                       late-data counts of run N's heartbeats
-    late_rows/run=N                  the heartbeats run N dropped as late
-    heartbeats/run=N, quarantine/run=N   decoded input of run N
-    audit/run=N                      per-application report counts of run N
-    work/run=N                       run N's staged tables, removed when it commits
-    offsets/run=N                    last offset read per topic partition
-    commits/run=N                    written last: run N is complete
-
-A run reads the state of the latest committed run before it, so re-running
-run N (after a failure halfway, or on purpose) recomputes the same outputs
-and overwrites its own folders: the tables never change and no report is
-written twice.  Runs must be fed in arrival order: every application's
-``seq`` values in run N+1 follow those of run N.
+Every run takes the next records of the heartbeat topic and writes five tables
+(see :mod:`pulsewatch.streaming.run_tables` for how they become visible)::
+
+    records      decoded records, rejected ones with their raw bytes and reason
+    heartbeats   valid heartbeats with their clock and window; late ones are not accepted
+    presence     live sets of open windows and of each last reported one: the carried state
+    windows      all windows of the run, numbered, with the application's clock: the carried state
+    reports      reports of the windows that the run closed, in the wire format, with fleet sizes
+
+All else - quarantine, late data, fleet sizes, audit counts - is read from these.
+Runs must be fed in arrival order: every application's ``seq`` values in a run
+follow those of earlier runs.  Feeding a slice again changes nothing.
 """
 
 from __future__ import annotations
@@ -27,206 +20,138 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pulsewatch import schemas
-from pulsewatch.operators.liveness import APP, CLOCK_SCHEMA, PRESENCE_SCHEMA, LivenessRun, LivenessState
+from pulsewatch.operators.liveness import APP, LivenessRun, LivenessState, state_after
 from pulsewatch.operators.settings import fits_broadcast, validate_settings
-from pulsewatch.plans.ingest import accepted_heartbeats, decode_records
-from pulsewatch.plans.reports import ROUTED_SCHEMA, audit_counts, encode_reports, route_reports
+from pulsewatch.plans.ingest import decode_records
+from pulsewatch.plans.reports import audit_counts, encode_reports
 from pulsewatch.plans.rules import late_counts
-from pulsewatch.session import path_exists, remove_own_folder
-
-COMMIT_SCHEMA = T.StructType([T.StructField("run", T.LongType()), T.StructField("committed_at", T.TimestampType())])
+from pulsewatch.streaming.run_tables import PLACE, RunTables
+
+TABLES = {
+    "records": (
+        f"topic string, partition int, offset long, key binary, value binary, {APP} string, instance_name string, "
+        "heartbeat_epoch long, seq long, reject_reason string"
+    ),
+    "heartbeats": (
+        f"{APP} string, instance_name string, heartbeat_epoch long, seq long, clock long, grace_seconds long, "
+        "ws long, we long, accepted boolean"
+    ),
+    "presence": f"{APP} string, ws long, we long, instance_name string",
+    "windows": (
+        f"{APP} string, ws long, we long, live_count long, grace_seconds long, sink_topic string, final_clock long, "
+        "carried boolean, closed boolean, number long"
+    ),
+    "reports": (
+        f"{APP} string, start_ms long, end_ms long, dead_instances array<string>, sink_topic string, number long, "
+        "live_count long, previous_count long, key string, value string"
+    ),
+}
+STATE = ("presence", "windows")
 
 
 class IncrementalReports:
     """The report job over consecutive slices of the heartbeat topic.
 
-    ``deliver`` gets the encoded reports (``key``, ``value``, ``topic``) of each run.
+    ``on_run`` gets each run's number and counts as it ends: records, reports
+    and dead_rows.
     """
 
+    tables_of_runs = TABLES
+    state_tables = STATE
+
     def __init__(
-        self, spark: SparkSession, root: str, settings: DataFrame, deliver: Callable[[DataFrame], None] | None = None
+        self, spark: SparkSession, root: str, settings: DataFrame, on_run: Callable[[int, dict[str, int]], None] | None = None
     ):
         self.spark = spark
-        self.deliver = deliver
-        self.root = root.rstrip("/")
+        self.on_run = on_run
         # Validated and size-checked once; every run then broadcasts it without counting again.
         self.settings = validate_settings(settings)
         self.small_settings = fits_broadcast(self.settings)
-        self.last_metrics: dict = {}
-
-    # -- bookkeeping -----------------------------------------------------
-    def _path(self, table: str, run: int | None = None) -> str:
-        return f"{self.root}/{table}" + (f"/run={run}" if run is not None else "")
-
-    def committed_runs(self) -> list[int]:
-        if not path_exists(self.spark, self._path("commits")):
-            return []
-        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._path("commits")).select("run").collect()
-        return sorted({r["run"] for r in rows})
-
-    def state_before(self, run: int) -> LivenessState:
-        # Runs are sequential, so the previous run is normally the one to read; the
-        # listing of all commits is only a fallback when run ids have gaps.
-        if path_exists(self.spark, f"{self._path('commits', run - 1)}/_SUCCESS"):
-            last = run - 1
-        else:
-            earlier = [r for r in self.committed_runs() if r < run]
-            if not earlier:
-                return LivenessState.empty(self.spark)
-            last = earlier[-1]
-        folder = self._path("state", last)
-        return LivenessState(
-            clocks=self.spark.read.schema(CLOCK_SCHEMA).parquet(f"{folder}/clocks"),
-            open_presence=self.spark.read.schema(PRESENCE_SCHEMA).parquet(f"{folder}/open"),
-            last_presence=self.spark.read.schema(PRESENCE_SCHEMA).parquet(f"{folder}/last"),
-        )
+        self.tables = RunTables(spark, root, self.tables_of_runs, self.state_tables)
 
-    def _write(self, df: DataFrame, table: str, run: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(table, run))
+    def run(self, records: DataFrame) -> DataFrame | None:
+        """Process the records that no earlier run has taken, and return the reports of the windows they closed.
 
-    # -- one slice -------------------------------------------------------
-    def run(self, records: DataFrame, run: int) -> None:
-        """Process one slice of raw heartbeat records as run number ``run``.
-
-        An empty slice (such as a stream's no-data batch that only moves the
-        watermark) is skipped and leaves no run behind.
+        Without such records no run is made, and the result is None.
         """
-        decoded = decode_records(unseen_records(records, self._path("offsets"), run)).persist()
-        try:
-            if decoded.isEmpty():
-                return
-            self._run(decoded, run)
-        finally:
-            decoded.unpersist()
-
-    def _run(self, decoded: DataFrame, run: int) -> None:
-        state = self.state_before(run)
-        self._write(accepted_heartbeats(decoded), "heartbeats", run)
-        self._write(
-            decoded.where(F.col("reject_reason").isNotNull()).select(
-                "topic", "partition", "offset", "key", "value", "reject_reason"
-            ),
-            "quarantine", run,
-        )
-        heartbeats = self.spark.read.schema(schemas.HEARTBEATS).parquet(self._path("heartbeats", run))
-        scratch = self._path("work", run)
+        attempt, counted, closed = self.tables.new_attempt(), Observation(), Observation()
+        decoded = decode_records(self.tables.unseen(records)).observe(counted, F.count(F.lit(1)).alias("records"))
+        decoded = self.tables.write(decoded, "records", attempt)
+        if not counted.get.get("records"):
+            return None
         liveness = LivenessRun(
-            heartbeats, self.settings, state=state, stage_shared=True,
-            small_settings=self.small_settings, stage_dir=scratch,
+            decoded.where("reject_reason is null"), self.settings, state=self.state(), stage_shared=True,
+            small_settings=self.small_settings, stage=lambda rows, name: self._stage(rows, name, attempt),
         )
-
-        observed = Observation(f"reports_run_{run}")
-        reports = liveness.reports.observe(
-            observed,
-            F.count(F.lit(1)).alias("reports"),
-            F.coalesce(F.sum(F.size("dead_instances")), F.lit(0)).alias("dead_rows"),
+        reports = self.tables.write(
+            closed_reports(liveness).observe(
+                closed,
+                F.count(F.lit(1)).alias("reports"),
+                F.coalesce(F.sum(F.size("dead_instances")), F.lit(0)).alias("dead_rows"),
+            ),
+            "reports", attempt,
         )
-        self._write(reports, "reports", run)
-        self.last_metrics = observed.get
-        written = self.spark.read.parquet(self._path("reports", run))
-        route_reports(written, self._path("routed", run))
-        if self.deliver is not None:
-            self.deliver(encode_reports(written).select("key", "value", F.col("sink_topic").alias("topic")))
-        self._write(audit_counts(written), "audit", run)
-        self._write(fleet_rows(liveness), "fleet", run)
-        self._write(late_counts(liveness.rows), "late", run)
-        self._write(liveness.rows.where(~F.col("accepted")).select(
-            APP, "instance_name", "heartbeat_epoch", "seq", "clock"
-        ), "late_rows", run)
-
-        nxt = liveness.next_state()
-        folder = self._path("state", run)
-        nxt.clocks.write.mode("overwrite").parquet(f"{folder}/clocks")
-        nxt.open_presence.write.mode("overwrite").parquet(f"{folder}/open")
-        nxt.last_presence.write.mode("overwrite").parquet(f"{folder}/last")
-        self._write(decoded.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset")), "offsets", run)
-        self.spark.createDataFrame([(run,)], "run long").withColumn(
-            "committed_at", F.current_timestamp()
-        ).write.mode("overwrite").parquet(self._path("commits", run))
-        # The staged tables of this run are no longer needed once it is committed.
-        remove_own_folder(self.spark, scratch)
+        self.follow_up(reports, attempt)
+        offsets = decoded.groupBy(*PLACE).agg(F.max("offset").alias("last_offset"))
+        run = self.tables.commit(attempt, offsets)
+        if self.on_run is not None:
+            self.on_run(run, {"reports": 0, "dead_rows": 0} | counted.get | closed.get)
+        return reports
+
+    def _stage(self, rows: DataFrame, name: str, attempt: str) -> DataFrame:
+        name = {"rows": "heartbeats"}.get(name, name)
+        return self.tables.write(rows, name, attempt) if name in TABLES else rows
+
+    def follow_up(self, reports: DataFrame, attempt: str) -> None:
+        """Tables that a subclass derives from the run's reports, before the run commits."""
+
+    def state(self) -> LivenessState:
+        last = self.tables.last_attempt
+        if last is None:
+            return LivenessState.empty(self.spark)
+        return state_after(self.tables.part("presence", last), self.tables.part("windows", last))
 
     # -- results ---------------------------------------------------------
-    def _committed(self, table: str) -> DataFrame:
-        return of_committed_runs(self.spark.read.parquet(self._path(table)), self._path("commits"))
-
     def reports(self) -> DataFrame:
-        """The report table: one row per reported window over all committed runs (latest run wins)."""
-        return _latest(self._committed("reports"), [APP, "start_ms"]).select(
-            APP, "start_ms", "end_ms", "dead_instances", "sink_topic"
-        )
+        """The report table: one row per reported window over all committed runs."""
+        return self.tables.read("reports").select(APP, "start_ms", "end_ms", "dead_instances", "sink_topic")
 
-    def routed(self) -> DataFrame:
-        """Encoded reports as each destination (``topic``) holds them, with the run that closed them."""
-        schema = T.StructType([*ROUTED_SCHEMA.fields, T.StructField("run", T.LongType())])
-        routed = self.spark.read.schema(schema).parquet(self._path("routed"))
-        return of_committed_runs(routed, self._path("commits"))
+    def fleet(self) -> DataFrame:
+        """Fleet size, arrivals and departures of each reported window."""
+        departures = F.size("dead_instances").cast("long")
+        return self.tables.read("reports").select(
+            APP, "start_ms", "live_count", "previous_count",
+            (F.col("live_count") - F.coalesce("previous_count", F.lit(0)) + departures).alias("arrivals"),
+            departures.alias("departures"),
+        )
 
     def run_counts(self) -> DataFrame:
         """Report counts of each committed run (a stream's micro-batch) and application."""
-        return self._committed("audit")
-
-    def fleet(self) -> DataFrame:
-        return _latest(self._committed("fleet"), [APP, "start_ms"]).drop("run")
-
-    def late_totals(self) -> DataFrame:
-        return self._committed("late").groupBy(APP).agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in ("heartbeats", "dropped_late", "saved_by_grace")]
-        )
+        return audit_counts(self.tables.read("reports"), "run")
 
     def audit_totals(self) -> DataFrame:
-        return audit_counts(self.reports())
-
-    def decoded(self) -> DataFrame:
-        return self._committed("heartbeats").drop("run")
+        return audit_counts(self.tables.read("reports"))
 
+    def late_totals(self) -> DataFrame:
+        return late_counts(self.tables.read("heartbeats"))
 
-def of_committed_runs(rows: DataFrame, commits: str) -> DataFrame:
-    """Rows of runs that have an entry in the table at ``commits``."""
-    done = rows.sparkSession.read.schema(COMMIT_SCHEMA).parquet(commits).select("run")
-    return rows.join(done, "run", "left_semi").select(rows.columns)
+    def late_heartbeats(self) -> DataFrame:
+        """The late-data table: valid heartbeats that came after their window had closed."""
+        return self.tables.read("heartbeats").where("not accepted").select(
+            APP, "instance_name", "heartbeat_epoch", "seq", "clock", "run"
+        )
 
+    def quarantine(self) -> DataFrame:
+        """Rejected records with their raw bytes and reason."""
+        return self.tables.read("records").where("reject_reason is not null").select(*PLACE, "offset", "key", "value", "reject_reason")
 
-def unseen_records(records: DataFrame, offsets: str, run: int) -> DataFrame:
-    """Records behind the last offset that the runs before ``run`` took from their topic partition.
 
-    Offsets only rise within a partition, so this drops exactly what was
-    delivered again, however late, and keeps every record that is new.
-    """
-    spark = records.sparkSession
-    if not path_exists(spark, offsets):
-        return records
-    taken = (
-        spark.read.parquet(offsets).where(F.col("run") < run).groupBy("topic", "partition").agg(F.max("last_offset").alias("_taken"))
-    )
-    fresh = F.col("_taken").isNull() | (F.col("offset") > F.col("_taken"))
-    return records.join(taken, ["topic", "partition"], "left").where(fresh).select(records.columns)
-
-
-def _latest(df: DataFrame, key: list[str]) -> DataFrame:
-    """Keep, per key, the row of the greatest run (the upsert of later runs over earlier ones)."""
-    newest = df.groupBy(*key).agg(F.max("run").alias("run"))
-    return df.join(newest, [*key, "run"], "left_semi")
-
-
-def fleet_rows(run: LivenessRun) -> DataFrame:
-    """Fleet size, arrivals and departures of each window reported by ``run``."""
-    arrived = run.arrivals.groupBy(APP, "ws").agg(F.count(F.lit(1)).alias("_arrived"))
-    departed = run.dead.groupBy(APP, "ws").agg(F.count(F.lit(1)).alias("_departed"))
-    return (
-        run.sequence.where(~F.col("carried"))
-        .join(arrived, [APP, "ws"], "left")
-        .join(departed, [APP, "ws"], "left")
-        .select(
-            APP,
-            (F.col("ws") * 1000).alias("start_ms"),
-            "live_count",
-            F.col("prev_count").alias("previous_count"),
-            F.when(F.col("prev_ws").isNull(), F.col("live_count"))
-            .otherwise(F.coalesce("_arrived", F.lit(0))).cast("bigint").alias("arrivals"),
-            F.coalesce("_departed", F.lit(0)).cast("bigint").alias("departures"),
+def closed_reports(run: LivenessRun) -> DataFrame:
+    """The run's reports in the wire format, with the numbers and fleet sizes of their windows."""
+    return encode_reports(
+        run.report_windows.select(
+            APP, (F.col("ws") * 1000).alias("start_ms"), (F.col("we") * 1000).alias("end_ms"), "dead_instances",
+            "sink_topic", "number", "live_count", F.col("prev_count").alias("previous_count"),
         )
     )

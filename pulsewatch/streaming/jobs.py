@@ -2,17 +2,18 @@
 
 * :func:`start_report_stream` - the whole report job as a stream: each
   micro-batch is one run of :class:`IncrementalReports` inside
-  ``foreachBatch``, keyed by the batch id, so a restarted query replays an
-  unfinished batch onto the same folders and nothing is lost or doubled.
+  ``foreachBatch``, and its reports go to their destinations.
 * :func:`start_decode_stream` - continuous decode into a typed table and a
   quarantine.
-* :func:`run_incremental` - the same job as repeated batch runs over
+* :func:`start_outage_stream` - alerts when a whole application falls silent.
+* :func:`run_incremental` - the report job as repeated batch runs over
   consecutive offset ranges.
 
 Records the topic delivers twice (same topic, partition and offset) count
 once: copies within a micro-batch are dropped there, and records up to the
 last offset taken from their partition by earlier batches are skipped.  No
-record is dropped for being old.
+record is dropped for being old.  So a batch that a restarted query repeats
+adds nothing if it had been committed, and everything if not.
 
 Every heartbeat of one application must reach the job in ``seq`` order
 across micro-batches; Kafka guarantees it when an application's key always
@@ -31,94 +32,101 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsewatch import schemas
-from pulsewatch.plans.ingest import decode_records
+from pulsewatch.plans.ingest import QUARANTINE_SCHEMA, decode_records
 from pulsewatch.session import input_tag, job_folder
 from pulsewatch.sources import read_heartbeat_records, read_settings
-from pulsewatch.streaming.incremental import IncrementalReports, of_committed_runs, unseen_records
+from pulsewatch.streaming.flapping import FlapRates
+from pulsewatch.streaming.incremental import IncrementalReports
+from pulsewatch.streaming.outages import OutageAlerts
+from pulsewatch.streaming.publishing import ReportPublisher
+from pulsewatch.streaming.run_tables import PLACE, RunTables
 
 REPLAY_SLICES = 3
 
 
+def _start(records_stream: DataFrame, process: Callable[[DataFrame], None], name: str, root: str, trigger: dict | None) -> StreamingQuery:
+    """Call ``process`` with every micro-batch; offsets are kept under ``root``."""
+    writer = (
+        records_stream.writeStream.foreachBatch(lambda batch, _: process(batch))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
+    )
+    return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+
+
 def start_report_stream(
     records_stream: DataFrame,
     settings: DataFrame,
     root: str,
     trigger: dict | None = None,
     deliver: Callable[[DataFrame], None] | None = None,
+    on_run: Callable[[int, dict[str, int]], None] | None = None,
+    job: type[IncrementalReports] = IncrementalReports,
 ) -> StreamingQuery:
     """Start the report job on a stream of raw heartbeat records; outputs and checkpoint live under ``root``.
 
-    ``deliver`` is called with the encoded reports (``key``, ``value``,
-    ``topic``) of each micro-batch, for example to write them to Kafka.  A
-    batch that fails afterwards is delivered again when it is repeated.
+    Each report is appended to ``<root>/destinations/topic=<sink_topic>`` once,
+    an application's oldest window first.  ``deliver`` is called with the same
+    records (``topic``, ``key``, ``value``), for example to write them to Kafka;
+    after a crash it may get some again.  ``on_run`` gets the number and the
+    counts of each micro-batch as it ends.
     """
-    engine = IncrementalReports(records_stream.sparkSession, f"{root}/tables", settings, deliver=deliver)
+    spark = records_stream.sparkSession
+    engine = job(spark, f"{root}/tables", settings, on_run=on_run)
+    publisher = ReportPublisher(spark, f"{root}/destinations", deliver)
+    # What the last query had closed, but not published when it stopped.
+    publisher.catch_up(engine.tables.read("reports"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        engine.run(batch, batch_id)
+    def process(batch: DataFrame) -> None:
+        reports = engine.run(batch)
+        if reports is not None:
+            publisher.publish(reports)
 
-    writer = (
-        records_stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .queryName(f"liveness_reports_{uuid.uuid4().hex[:8]}")
-    )
-    return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+    return _start(records_stream, process, "liveness_reports", root, trigger)
+
+
+def start_outage_stream(
+    records_stream: DataFrame,
+    settings: DataFrame,
+    root: str,
+    trigger: dict | None = None,
+    alert: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Start watching for silent applications; ``alert`` gets the outages that each micro-batch changed."""
+    watch = OutageAlerts(records_stream.sparkSession, f"{root}/tables", settings, alert)
+    return _start(records_stream, watch.run, "application_outages", root, trigger)
 
 
 class DecodedTable:
-    """Typed heartbeats and quarantine written by :func:`start_decode_stream`, one folder per batch."""
+    """Typed heartbeats and quarantine written by :func:`start_decode_stream`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+        self.tables = RunTables(spark, root, {"heartbeats": schemas.DECODED_HEARTBEATS, "quarantine": QUARANTINE_SCHEMA})
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(unseen_records(batch, f"{self.root}/offsets", batch_id)).persist()
+    def write_batch(self, batch: DataFrame) -> None:
+        decoded, attempt = decode_records(self.tables.unseen(batch)).persist(), self.tables.new_attempt()
         try:
             if decoded.isEmpty():
                 return
-            decoded.where(F.col("reject_reason").isNull()).select(
-                *schemas.DECODED_HEARTBEATS.fieldNames()
-            ).write.mode("overwrite").parquet(f"{self.root}/heartbeats/run={batch_id}")
-            decoded.where(F.col("reject_reason").isNotNull()).select(
-                "topic", "partition", "offset", "key", "value", "reject_reason"
-            ).write.mode("overwrite").parquet(f"{self.root}/quarantine/run={batch_id}")
-            decoded.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset")).write.mode(
-                "overwrite"
-            ).parquet(f"{self.root}/offsets/run={batch_id}")
-            self.spark.createDataFrame([(batch_id,)], "run long").withColumn(
-                "committed_at", F.current_timestamp()
-            ).write.mode("overwrite").parquet(f"{self.root}/commits/run={batch_id}")
+            self.tables.write(decoded.where("reject_reason is null"), "heartbeats", attempt)
+            self.tables.write(decoded.where("reject_reason is not null"), "quarantine", attempt)
+            self.tables.commit(attempt, decoded.groupBy(*PLACE).agg(F.max("offset").alias("last_offset")))
         finally:
             decoded.unpersist()
 
     def decoded(self) -> DataFrame:
         """Accepted and rejected rows (``heartbeat_decode`` columns) of all committed batches."""
-        accepted, rejected = (
-            of_committed_runs(self.spark.read.parquet(f"{self.root}/{table}"), f"{self.root}/commits")
-            for table in ("heartbeats", "quarantine")
+        rejected = self.tables.read("quarantine").select(
+            "partition", "offset", F.col("key").cast("string").alias("application_name"), F.col("offset").alias("seq"), "reject_reason"
         )
-        rejected_rows = rejected.select(
-            "partition", "offset",
-            F.col("key").cast("string").alias("application_name"),
-            F.lit(None).cast("string").alias("instance_name"),
-            F.lit(None).cast("bigint").alias("heartbeat_epoch"),
-            F.col("offset").alias("seq"),
-            "reject_reason",
-        )
-        return accepted.select(*schemas.DECODED_HEARTBEATS.fieldNames()).unionByName(rejected_rows)
+        accepted = self.tables.read("heartbeats").drop("run")
+        return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def start_decode_stream(
-    records_stream: DataFrame, root: str, trigger: dict | None = None
-) -> StreamingQuery:
+def start_decode_stream(records_stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the continuous decode: typed heartbeats and quarantine under ``root``."""
     table = DecodedTable(records_stream.sparkSession, f"{root}/tables")
-    writer = (
-        records_stream.writeStream.foreachBatch(table.write_batch)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .queryName(f"heartbeat_decode_{uuid.uuid4().hex[:8]}")
-    )
-    return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+    return _start(records_stream, table.write_batch, "heartbeat_decode", root, trigger)
 
 
 # -- replaying a static dump -------------------------------------------------
@@ -129,6 +137,7 @@ def offset_slices(records: DataFrame, slices: int) -> list[DataFrame]:
     """
     probs = [i / slices for i in range(1, slices)]
     cuts = records.agg(F.percentile_approx("offset", probs, 10_000).alias("q")).first()["q"] if probs else []
+    cuts = cuts or []  # no records at all
     bounds = [None, *sorted(set(cuts)), None]
     parts = []
     for lo, hi in zip(bounds, bounds[1:]):
@@ -159,36 +168,66 @@ def replay(spark: SparkSession, records: DataFrame, root: str, start, slices: in
             raise query.exception()
 
 
-def report_stream_replay(spark: SparkSession, base_dir: str, slices: int = REPLAY_SLICES) -> IncrementalReports:
-    """Run the streaming report job over the heartbeat dump ; return its tables."""
+def report_stream_replay(
+    spark: SparkSession, base_dir: str, slices: int = REPLAY_SLICES, job: type[IncrementalReports] = IncrementalReports
+) -> str:
+    """Run the streaming report job over the heartbeat dump; return its folder."""
     settings = read_settings(spark, base_dir)
     root = job_folder(spark, "report_stream", input_tag(base_dir), uuid.uuid4().hex)
 
     def start(stream: DataFrame, folder: str) -> StreamingQuery:
-        return start_report_stream(stream, settings, folder, trigger={"availableNow": True})
+        return start_report_stream(stream, settings, folder, trigger={"availableNow": True}, job=job)
 
     replay(spark, read_heartbeat_records(spark, base_dir), root, start, slices)
-    return IncrementalReports(spark, f"{root}/tables", settings)
+    return root
+
+
+def _replayed(spark: SparkSession, base_dir: str, job: type[IncrementalReports] = IncrementalReports) -> IncrementalReports:
+    root = report_stream_replay(spark, base_dir, job=job)
+    return job(spark, f"{root}/tables", read_settings(spark, base_dir))
 
 
 def dead_instance_reports_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reports of the streaming job after the whole topic has been processed."""
-    return report_stream_replay(spark, base_dir).reports()
+    return _replayed(spark, base_dir).reports()
+
+
+def report_publish_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wire-format records that all destinations hold after the whole topic has been processed."""
+    root = report_stream_replay(spark, base_dir)
+    return ReportPublisher(spark, f"{root}/destinations").published().select("topic", "key", "value")
+
+
+def instance_flap_rate_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each reported death, how many of the application's last 12 reports list the instance as dead."""
+    return _replayed(spark, base_dir, FlapRates).flaps()
+
+
+def application_outages_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each application fell silent as a whole, and when it came back."""
+    settings = read_settings(spark, base_dir)
+    root = job_folder(spark, "outages", input_tag(base_dir), uuid.uuid4().hex)
+
+    def start(stream: DataFrame, folder: str) -> StreamingQuery:
+        return start_outage_stream(stream, settings, folder, trigger={"availableNow": True})
+
+    replay(spark, read_heartbeat_records(spark, base_dir), root, start)
+    return OutageAlerts(spark, f"{root}/tables", settings).outages()
 
 
 def fleet_size_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fleet size rows the streaming job emitted as windows closed."""
-    return report_stream_replay(spark, base_dir).fleet()
+    return _replayed(spark, base_dir).fleet()
 
 
 def late_heartbeats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late-data counts per application accumulated over the stream's micro-batches."""
-    return report_stream_replay(spark, base_dir).late_totals()
+    return _replayed(spark, base_dir).late_totals()
 
 
 def report_audit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running audit totals of the streaming job's reports."""
-    return report_stream_replay(spark, base_dir).audit_totals()
+    return _replayed(spark, base_dir).audit_totals()
 
 
 def heartbeat_decode_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,8 +246,8 @@ def run_incremental(
 ) -> IncrementalReports:
     """Run the report job as ``slices`` batch runs over consecutive offset ranges."""
     engine = IncrementalReports(spark, root, settings)
-    for run, part in enumerate(offset_slices(records, slices)):
-        engine.run(part, run)
+    for part in offset_slices(records, slices):
+        engine.run(part)
     return engine
 
 
