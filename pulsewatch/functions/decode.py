@@ -31,18 +31,27 @@ BAD_EPOCH = "bad_epoch"
 REJECT_REASONS = (NULL_KEY, NULL_VALUE, MALFORMED_JSON, NULL_INSTANCE, BAD_EPOCH)
 
 
-def parse_object(value: Column) -> Column:
-    """The JSON object in ``value`` as the first element of a VARIANT array; null for anything else.
+def enclosed(value: Column) -> Column:
+    """``value`` parsed as the first element of a VARIANT array that ends in the hash of the text.
 
-    The parser leaves unread what follows a complete value.  So the text goes
-    into an array that ends in the text's own hash: only if the text is one
-    value and nothing else is that hash the second element.
+    The parser leaves unread what follows a complete value.  Only if the text
+    is one value and nothing else is its hash the second element.
     """
     text = value.cast("string")
-    mark = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = F.try_variant_get(parsed, "$[1]", "bigint") == mark
-    return F.when(whole & F.schema_of_variant(F.variant_get(parsed, "$[0]", "variant")).startswith("OBJECT"), parsed)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_object(value: Column, parsed: Column) -> Column:
+    """Whether ``value``, parsed by :func:`enclosed`, is one JSON object."""
+    text = value.cast("string")
+    whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.coalesce(whole, F.lit(False)) & text.rlike(r"^[ \t\r\n]*\{")
+
+
+def parse_object(value: Column) -> Column:
+    """The JSON object in ``value`` as the first element of a VARIANT array; null for anything else."""
+    parsed = enclosed(value)
+    return F.when(is_object(value, parsed), parsed)
 
 
 def last_field_counts(frame: DataFrame) -> None:
@@ -50,11 +59,6 @@ def last_field_counts(frame: DataFrame) -> None:
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _field_type(payload: Column, path: str) -> Column:
-    """Variant type name of a JSON field: 'STRING', 'BIGINT', 'VOID' (JSON null)... or null if absent."""
-    return F.schema_of_variant(F.variant_get(payload, path, "variant"))
-
-
 def decode_heartbeats(records: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Add ``application_name, instance_name, heartbeat_epoch, reject_reason`` decoded from raw columns.
 
@@ -64,26 +68,32 @@ def decode_heartbeats(records: DataFrame, key: str = "key", value: str = "value"
     ``application_name`` is the key text (null for a null key).
     """
     last_field_counts(records)
-    parsed = records.withColumn("_payload", parse_object(F.col(value)))
-    payload = F.col("_payload")
-    typed = parsed.withColumns({
-        "_instance_type": _field_type(payload, "$[0].instanceName"),
-        "_instance": F.try_variant_get(payload, "$[0].instanceName", "string"),
-        "_epoch_type": _field_type(payload, "$[0].heartbeatEpoch"),
-        "_epoch_text": F.try_variant_get(payload, "$[0].heartbeatEpoch", "string"),
-        "_epoch_long": F.try_variant_get(payload, "$[0].heartbeatEpoch", "bigint"),
-    })
+    # One column for each step: an expression that used the parsed value several times would parse it as often.
+    typed = (
+        records.withColumn("_payload", enclosed(F.col(value)))
+        .withColumns({
+            "_object": is_object(F.col(value), F.col("_payload")),
+            "_instance": F.variant_get("_payload", "$[0].instanceName", "variant"),
+            "_sent": F.variant_get("_payload", "$[0].heartbeatEpoch", "variant"),
+        })
+        .withColumns({
+            "_instance_type": F.schema_of_variant("_instance"),
+            "_instance": F.try_variant_get("_instance", "$", "string"),
+            "_epoch_type": F.schema_of_variant("_sent"),
+            "_epoch_text": F.try_variant_get("_sent", "$", "string"),
+        })
+    )
     epoch_type, epoch_text = F.col("_epoch_type"), F.col("_epoch_text")
     epoch = (
         F.when(epoch_type.isNull() | (epoch_type == "VOID"), F.lit(0).cast("bigint"))
-        .when(epoch_type == "BIGINT", F.col("_epoch_long"))
+        .when(epoch_type == "BIGINT", epoch_text.try_cast("bigint"))
         .when((epoch_type == "STRING") & epoch_text.rlike(r"^-?[0-9]+\z"), epoch_text.try_cast("bigint"))
     )
     with_epoch = typed.withColumn("_epoch", epoch)
     reason = (
         F.when(F.col(key).isNull(), F.lit(NULL_KEY))
         .when(F.col(value).isNull(), F.lit(NULL_VALUE))
-        .when(payload.isNull(), F.lit(MALFORMED_JSON))
+        .when(~F.col("_object"), F.lit(MALFORMED_JSON))
         .when(F.col("_instance_type").isNull() | (F.col("_instance_type") != "STRING"), F.lit(NULL_INSTANCE))
         .when(F.col("_epoch").isNull() | (F.col("_epoch") < 0), F.lit(BAD_EPOCH))
     )
@@ -93,5 +103,4 @@ def decode_heartbeats(records: DataFrame, key: str = "key", value: str = "value"
         "application_name": F.col(key).cast("string"),
         "instance_name": F.when(accepted, F.col("_instance")),
         "heartbeat_epoch": F.when(accepted, F.col("_epoch")),
-    }).drop("_payload", "_instance_type", "_instance", "_epoch_type", "_epoch_text",
-            "_epoch_long", "_epoch")
+    }).drop("_payload", "_object", "_sent", "_instance_type", "_instance", "_epoch_type", "_epoch_text", "_epoch")

@@ -20,8 +20,8 @@ def test_old_records_stay_and_redelivered_ones_count_once(spark, tmp_path):
         # Partition 1 lags ten hours behind; offset 2 of partition 0 comes again.
         [record(1, 1, 2), record(0, 2, 12), record(0, 3, 13)],
     ]
-    for number, rows in enumerate(batches):
-        table.write_batch(spark.createDataFrame(rows, schemas.HEARTBEAT_RECORDS), number)
+    for rows in batches:
+        table.write_batch(spark.createDataFrame(rows, schemas.HEARTBEAT_RECORDS))
     got = sorted((r["partition"], r["offset"]) for r in table.decoded().collect())
     assert got == [(0, 1), (0, 2), (0, 3), (1, 1)]
 
