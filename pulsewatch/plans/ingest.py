@@ -46,10 +46,10 @@ def decode_records(records: DataFrame) -> DataFrame:
     ``key`` and ``value`` keep the raw bytes of rejected records only.
     """
     # Parsed where the records are read, so that only narrow typed columns are shuffled to drop copies.
-    decoded = decode_heartbeats(records.select("topic", "partition", "offset", "key", "value"))
+    decoded = decode_heartbeats(records.select("topic", "partition", "offset", "timestamp", "key", "value"))
     rejected = F.col("reject_reason").isNotNull()
     typed = decoded.select(
-        "topic", "partition", "offset",
+        "topic", "partition", "offset", "timestamp",
         F.when(rejected, F.col("key")).alias("key"),
         F.when(rejected, F.col("value")).alias("value"),
         APP, "instance_name", "heartbeat_epoch",

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewatch.operators.liveness import APP, LivenessRun, LivenessState, state_after
@@ -30,7 +30,7 @@ from pulsewatch.streaming.run_tables import PLACE, RunTables
 
 TABLES = {
     "records": (
-        f"topic string, partition int, offset long, key binary, value binary, {APP} string, instance_name string, "
+        f"topic string, partition int, offset long, timestamp timestamp, key binary, value binary, {APP} string, instance_name string, "
         "heartbeat_epoch long, seq long, reject_reason string"
     ),
     "heartbeats": (
@@ -81,11 +81,11 @@ class IncrementalReports:
         if not counted.get.get("records"):
             return None
         liveness = LivenessRun(
-            decoded.where("reject_reason is null"), self.settings, state=self.state(), stage_shared=True,
+            self.heartbeats(decoded.where("reject_reason is null")), self.settings, state=self.state(), stage_shared=True,
             small_settings=self.small_settings, stage=lambda rows, name: self._stage(rows, name, attempt),
         )
         reports = self.tables.write(
-            closed_reports(liveness).observe(
+            closed_reports(liveness, self.application).observe(
                 closed,
                 F.count(F.lit(1)).alias("reports"),
                 F.coalesce(F.sum(F.size("dead_instances")), F.lit(0)).alias("dead_rows"),
@@ -103,6 +103,15 @@ class IncrementalReports:
         name = {"rows": "heartbeats"}.get(name, name)
         return self.tables.write(rows, name, attempt) if name in TABLES else rows
 
+    @property
+    def application(self) -> Column:
+        """The name to report for a run's ``application_name``."""
+        return F.col(APP)
+
+    def heartbeats(self, accepted: DataFrame) -> DataFrame:
+        """Accepted heartbeats as the liveness rules get them."""
+        return accepted
+
     def follow_up(self, reports: DataFrame, attempt: str) -> None:
         """Tables that a subclass derives from the run's reports, before the run commits."""
 
@@ -147,11 +156,11 @@ class IncrementalReports:
         return self.tables.read("records").where("reject_reason is not null").select(*PLACE, "offset", "key", "value", "reject_reason")
 
 
-def closed_reports(run: LivenessRun) -> DataFrame:
+def closed_reports(run: LivenessRun, application: Column) -> DataFrame:
     """The run's reports in the wire format, with the numbers and fleet sizes of their windows."""
     return encode_reports(
         run.report_windows.select(
-            APP, (F.col("ws") * 1000).alias("start_ms"), (F.col("we") * 1000).alias("end_ms"), "dead_instances",
+            application.alias(APP), (F.col("ws") * 1000).alias("start_ms"), (F.col("we") * 1000).alias("end_ms"), "dead_instances",
             "sink_topic", "number", "live_count", F.col("prev_count").alias("previous_count"),
         )
     )

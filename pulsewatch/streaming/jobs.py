@@ -69,7 +69,9 @@ def start_report_stream(
     an application's oldest window first.  ``deliver`` is called with the same
     records (``topic``, ``key``, ``value``), for example to write them to Kafka;
     after a crash it may get some again.  ``on_run`` gets the number and the
-    counts of each micro-batch as it ends.
+    counts of each micro-batch as it ends.  ``job`` may be a variant of the
+    report job, such as :class:`ScheduledReports` for settings that change
+    while the stream runs.
     """
     spark = records_stream.sparkSession
     engine = job(spark, f"{root}/tables", settings, on_run=on_run)

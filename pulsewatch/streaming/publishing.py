@@ -1,8 +1,8 @@
 """Publishing closed windows' reports where their readers expect them.
 
 A destination is a folder ``topic=<sink_topic>`` of wire-format records, and
-it is its own delivery log: every record keeps its application and number, so
-what is missing after a crash is found by comparison, and published once.
+it is its own delivery log: what is missing after a crash is found by
+comparing keys, and published once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pulsewatch.operators.liveness import APP
 from pulsewatch.session import path_exists
 
-PUBLISHED = f"{APP} string, number long, key string, value string, topic string"
+PUBLISHED = f"{APP} string, start_ms long, key string, value string, topic string"
 
 
 class ReportPublisher:
@@ -36,7 +36,7 @@ class ReportPublisher:
 
     def catch_up(self, reports: DataFrame) -> None:
         """Publish those of ``reports`` that no destination holds yet."""
-        missing = reports.join(self.published().select(APP, "number"), [APP, "number"], "left_anti").checkpoint()
+        missing = reports.join(self.published().select("key"), "key", "left_anti").checkpoint()
         if not missing.isEmpty():
             self.publish(missing)
 
@@ -44,9 +44,9 @@ class ReportPublisher:
         """Publish reports that are new; one task writes those of an application, oldest window first."""
         records = (
             reports.withColumnRenamed("sink_topic", "topic")
-            .select(APP, "number", "key", "value", "topic")
+            .select(APP, "start_ms", "key", "value", "topic")
             .repartition(APP)
-            .sortWithinPartitions("topic", APP, "number")
+            .sortWithinPartitions("topic", APP, "start_ms")
         )
         if self.deliver is not None:
             self.deliver(records.select("topic", "key", "value"))

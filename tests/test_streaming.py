@@ -151,9 +151,7 @@ def test_stream_reproduces_the_two_application_scenario(spark, tmp_path):
     # Each destination holds exactly its own application's reports, once, across restarts.
     publisher = ReportPublisher(spark, f"{root}/destinations")
     published = publisher.published().collect()
-    assert sorted((r.topic, r.number) for r in published) == [
-        ("application1.deadInstances", 1), ("application1.deadInstances", 2), ("application2.deadInstances", 1)
-    ]
+    assert sorted((r.topic, r.start_ms) for r in published) == sorted((topic, start) for _, start, _, topic in got)
     assert all(r.topic == f"{r.application_name}.deadInstances" for r in published)
     assert sorted((r.topic, r.key, r.value) for r in published) == sorted(delivered)
     assert [run for run, _ in counts] == [0, 1, 2]
@@ -165,7 +163,7 @@ def test_reports_missing_from_their_destination_are_published_once_and_in_order(
     reports = spark.createDataFrame(
         [("app", number, f"k{number}", "v", topic) for number, topic in [(3, "x"), (1, "x"), (2, "x"), (4, "x")]]
         + [("other", 1, "o1", "v", "x"), ("far", 1, "f1", "v", "y")],
-        "application_name string, number long, key string, value string, sink_topic string",
+        "application_name string, start_ms long, key string, value string, sink_topic string",
     )
     sent = []
     publisher = ReportPublisher(spark, str(tmp_path / "out"), lambda batch: sent.extend(r.key for r in batch.collect()))
@@ -235,3 +233,31 @@ def test_outages_are_raised_while_they_last_and_corrected(spark, tmp_path):
     whole.run(batches[3].union(batches[2]).union(batches[1]).union(batches[0]))
     cut = OutageAlerts(spark, str(tmp_path / "cut"), settings)
     assert as_bag(cut.outages().collect()) == as_bag(whole.outages().collect())
+
+
+def test_changed_settings_start_one_application_afresh(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from pulsewatch import schemas
+    from pulsewatch.streaming.schedule import ScheduledReports
+
+    base = datetime(2026, 3, 2)
+    beats = [(0, "a"), (1, "b"), (12, "a"), (23, "a"), (31, "a"), (33, "b"), (41, "a"), (45, "a"), (61, "a"), (82, "a")]
+    rows = [
+        (app.encode(), f'{{"instanceName":"{name}","heartbeatEpoch":{at}}}'.encode(), "t", 0, 2 * at + k, base + timedelta(seconds=at), 1)
+        for at, name in beats
+        for k, app in enumerate(["same", "new"])
+    ]
+    always = [(app, 10, 0, "x", None) for app in ("same", "new")]
+    later = [("same", 10, 0, "x", base + timedelta(seconds=30)), ("new", 20, 0, "x", base + timedelta(seconds=30))]
+    settings = spark.createDataFrame(
+        always + later, "application_name string, window_seconds long, grace_seconds long, sink_topic string, valid_from timestamp"
+    )
+    engine = ScheduledReports(spark, str(tmp_path), settings)
+    for part in offset_slices(spark.createDataFrame(rows, schemas.HEARTBEAT_RECORDS), 3):
+        engine.run(part)
+    got = {(r.application_name, r.start_ms // 1000, r.end_ms // 1000): list(r.dead_instances) for r in engine.reports().collect()}
+    same = {(0, 10): [], (10, 20): ["b"], (20, 30): [], (30, 40): [], (40, 50): ["b"], (60, 70): []}
+    # Its window from 20 to 30 was still open; the window from 20 to 40 is its first new one.
+    new = {(0, 10): [], (10, 20): ["b"], (20, 40): [], (40, 60): ["b"], (60, 80): []}
+    assert got == {("same", *k): v for k, v in same.items()} | {("new", *k): v for k, v in new.items()}
