@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch.llm.bpe_states import BpeAutomaton
 from pulsewatch.llm.words import text_chunks
+from pulsewatch.llm.workers import kept_by_worker
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's texts are split; each match is encoded by itself.
@@ -82,7 +82,7 @@ def _ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _tokens_by_id(content: bytes) -> pa.Array:
     """The bytes of each token; none for ids that the vocabulary skips."""
     by_id = {rank: token for token, rank in _ranks(content).items()}
@@ -96,7 +96,7 @@ class _Vocabulary(BpeAutomaton):
         self.ids = np.array(list(ranks.values()), np.int32)
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _automaton(content: bytes) -> _Vocabulary:
     """The compiled vocabulary, kept by each Python worker."""
     return _Vocabulary(content)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch.llm.sums import sum_over_tasks
 from pulsewatch.llm.words import hash_spans, text_chunks, word_spans
+from pulsewatch.llm.workers import release_kept
 from pulsewatch.session import checkpoint_root
 
 FEATURES = 256
@@ -118,6 +119,7 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality(column: pa.Array) -> pa.Array:
+            release_kept()
             return pa.array(np.interp(self.raw(text_statistics(column)), self.levels, self.chances))
 
         return quality(F.col(text).cast("string"))
@@ -132,6 +134,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     @F.arrow_udf("array<double>")
     def statistics(column: pa.Array) -> pa.Array:
+        release_kept()
         values = text_statistics(column)
         return pa.ListArray.from_arrays(np.arange(0, values.size + 1, STATISTICS, dtype=np.int32), values.ravel())
 

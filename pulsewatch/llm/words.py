@@ -91,7 +91,7 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     for _, words, first in word_hashes(column):
         grams = np.zeros(len(words), np.uint64)
         for k in range(SHINGLE_WORDS):
-            grams[: len(words) - k] += words[k:] * _PLACE[k]
+            grams[: max(len(words) - k, 0)] += words[k:] * _PLACE[k]
         grams = mix(grams)
         for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
             if b - a >= SHINGLE_WORDS:
