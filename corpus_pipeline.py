@@ -22,6 +22,9 @@ from pulsewatch.llm.quality import ACCEPTED, fit_quality, training_labels
 from pulsewatch.session import job_folder
 
 
+BATCH_BYTES = 4 << 20
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; null texts are judged as empty ones."""
     labels = training_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -48,7 +51,13 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ids; ``text`` is what these decode to."""
+    """Documents with their token ids; ``text`` is what these decode to.
+
+    Null texts become empty ones; columns named ``token_ids`` and ``n_tokens``
+    are replaced.
+    """
+    # A task holds the texts, ids and decoded texts of a batch at once, so batches are bounded by size, too.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
     ids = docs.withColumn("token_ids", encoded("text", ranks))
     return ids.withColumns({"text": decoded("token_ids", ranks).cast("string"), "n_tokens": F.size("token_ids")})
