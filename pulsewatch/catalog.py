@@ -23,7 +23,8 @@ _NAMES = [
     "dead_instance_reports", "report_routing", "report_audit", "report_encode",
     # incremental and streaming
     "dead_instance_reports_incremental", "dead_instance_reports_stream", "heartbeat_decode_stream",
-    "fleet_size_stream", "late_heartbeats_stream", "report_audit_stream",
+    "fleet_size_stream", "late_heartbeats_stream", "report_audit_stream", "report_publish_stream",
+    "instance_flap_rate_stream", "application_outages_stream",
     # report topics
     "report_readback", "report_conflicts", "report_topic_mismatch", "instance_death_counts",
     "report_publish_lag",
