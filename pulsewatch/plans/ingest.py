@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,14 +142,16 @@ def write_archive(decoded: DataFrame, path: str) -> None:
     replaced (dynamic partition overwrite), so re-running a load leaves no
     duplicates.  Rows are range-partitioned on (application, date, seq)
     first: a busy application-day is split over as many tasks and files as
-    its size needs, while small ones share a task.
+    its size needs, while small ones share a task.  The name stays in the
+    rows, too, as a folder cannot tell an empty one from none.
     """
     (
         archive_rows(decoded)
+        .withColumn("application", F.col(APP))
         .repartitionByRange(F.col(APP), F.col("event_date"), F.col("seq"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(APP, "event_date")
+        .partitionBy("application", "event_date")
         .parquet(path)
     )
 
@@ -158,7 +162,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def heartbeat_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land accepted heartbeats as a partitioned Parquet archive and read it back."""
-    path = job_folder(spark, "heartbeat_archive", input_tag(base_dir))
+    # A folder for each run, so that nothing of an earlier input stays.
+    path = job_folder(spark, "heartbeat_archive", input_tag(base_dir), uuid.uuid4().hex)
     write_archive(decoded_topic(spark, base_dir), path)
     return read_archive(spark, path)
 

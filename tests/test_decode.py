@@ -111,3 +111,13 @@ def test_random_json_renderings_decode_to_the_same_heartbeat(spark):
         expected[offset] = (name, epoch)
     got = {r["offset"]: (r["instance_name"], r["heartbeat_epoch"]) for r in decode_records(records(spark, cases)).collect()}
     assert got == expected
+
+
+def test_archive_keeps_empty_names_and_replaces_its_partitions(spark, tmp_path):
+    from pulsewatch.plans.ingest import read_archive, write_archive
+
+    heartbeat = b'{"instanceName":"a","heartbeatEpoch":5}'
+    decoded = decode_records(records(spark, [(b"", heartbeat), (b"app", heartbeat), (b" app ", heartbeat)]))
+    for _ in range(2):
+        write_archive(decoded, str(tmp_path))
+    assert sorted(r["application_name"] for r in read_archive(spark, str(tmp_path)).collect()) == ["", " app ", "app"]
