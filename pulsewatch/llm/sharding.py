@@ -46,14 +46,16 @@ def shard_rows(rows: DataFrame, key: str, shards: int, slack: float = 0.0) -> Da
     """
     checkpoint_root(rows.sparkSession)
     number = F.monotonically_increasing_id()
-    placed = rows.drop("shard", "slot").withColumns(
+    # The caller's columns travel as one, so that their names meet no others.
+    own = F.struct(*[f"`{c}`" for c in rows.columns if c not in ("shard", "slot")])
+    placed = rows.select(own.alias("given"), F.coalesce(key, F.lit(0)).alias("_key")).withColumns(
         {
-            "_cell": F.shiftrightunsigned(F.coalesce(key, F.lit(0)), 64 - CELL_BITS).cast("int"),
+            "_cell": F.shiftrightunsigned("_key", 64 - CELL_BITS).cast("int"),
             # Runs of at most 2**16 rows as read: however many rows share a cell, they are numbered in parts.
             "_chunk": F.shiftright(number, CHUNK_BITS),
             "_row": number,
         }
-    ).checkpoint()
+    ).drop("_key").checkpoint()
     counts = placed.groupBy("_cell", "_chunk").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("_cell").orderBy("_chunk")) - F.col("n")
     counts = counts.withColumn("_before", before).checkpoint()
@@ -69,7 +71,7 @@ def shard_rows(rows: DataFrame, key: str, shards: int, slack: float = 0.0) -> Da
     return (
         ranked.join(F.broadcast(spans), inside)
         .withColumn("slot", F.col("_rank") - F.col("low") + F.col("first"))
-        .select(*[c for c in rows.columns if c not in ("shard", "slot")], "shard", "slot")
+        .select("given.*", "shard", "slot")
     )
 
 
