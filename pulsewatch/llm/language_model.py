@@ -2,49 +2,53 @@
 
 The probability of a word given the words before it is factored: first its
 class, by eight two-way decisions down a tree of all classes, then the word
-within its class.  Each decision is a maximum-entropy model over four
-contexts: the word before, the two words before as a pair, and the words two
-and three places back (skips).  Frequent words are classes of their own;
-others share a class with words of the same ending.  Words within a class
-follow their counts.
+within its class, by eight more down a tree of that class.  Each decision is
+a maximum-entropy model over four contexts: the word before, the two words
+before as a pair, and the words two and three places back (skips).  Frequent
+words are classes of their own; others share a class with words of the same
+ending.  The few words that end up in one leaf follow their counts.
 
 There are as many weights as the corpus has contexts to tell apart: their
 number is estimated in training and sets the size of the table.  The table is
 cut into parts of fixed size, and no task holds more than one.  Documents are
-worked on in blocks.  A block asks each part, once for each distinct context
-and class, for the weights it needs; the answers meet its tokens again in one
-task.
-
-In training, each slice of the corpus makes one step: its blocks send back
-how observed and expected decisions differ, and each part moves its weights.
-So each training document counts in one step.  Word counts are exact.  The
-most frequent words travel with the model, in a table of bounded size; all
-others are looked up by a join.
+worked on in blocks.
+
+Training starts with all weights at zero, where the expected turns follow from
+word counts alone.  So blocks need not ask for weights: they send each part
+how often each decision was made in each context, added up per block, and
+each part moves its weights by the gradient, observed against expected turns.
+Every training document counts in this update.  In scoring, a block asks each
+part, once for each distinct context and decision, for the weights it needs;
+the answers meet its tokens again in one task.
+
+Word counts are exact.  The most frequent words travel with the model, in a
+table of bounded size; all others are looked up by a join.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewatch.llm.words import hash_spans, mix, text_chunks, word_spans
-from pulsewatch.session import checkpoint_root, job_folder, remove_own_folder
+from pulsewatch.session import checkpoint_root
 
 DEPTH = 8
 CLASSES = 1 << DEPTH
 OWN_CLASS = 160
 KINDS = 4
-STEPS = 3
-#: A corpus is worked on in slices, more for a large one, so that what is staged at a time stays small beside it.
-SLICE_TOKENS = 3 << 20
-MOST_SLICES = 12
-BLOCK_TOKENS = 1 << 20
+#: Trees of decisions: one for the class, and one for the words of each shared class.
+TREES = 1 + CLASSES - OWN_CLASS
+#: Texts are scored in slices, so that what is staged at a time stays small beside a large corpus.
+SLICE_TOKENS = 4 << 20
+MOST_SLICES = 8
+BLOCK_TOKENS = 1 << 19
 #: Weights for each distinct context, and in each part of their table.
 CONTEXT_WEIGHTS = 8
 PART_WEIGHTS = 1 << 22
@@ -53,9 +57,13 @@ SAMPLED = 64
 #: Weights are whole numbers, of one in so many, and take a byte each.
 SCALE = 24
 FREQUENT_WORDS = 1 << 18
-#: Turns that each weight counts as seen and expected beforehand, and the share of a difference that it takes in a step.
+#: Turns that each weight counts as seen and expected beforehand, and the share of a difference that it takes.
 PRIOR = 1.0
-RATE = 1.6 / (KINDS + 1)
+RATE = 0.4
+#: Questions whose turns a part adds up at a time.
+ADDED = 1 << 19
+#: Words lie in the tree of their class by the eight bits of their hash above these.
+CODE_BITS = 30
 END = np.uint64(1)
 _BEFORE = np.uint64(2)
 _MESSAGE = "part int, block long, sender int, data binary"
@@ -95,9 +103,9 @@ class LanguageModel:
     frequent: np.ndarray
     frequent_count: np.ndarray
     frequent_class: np.ndarray
-    #: Training tokens plus distinct words plus one, for each class.
-    class_size: np.ndarray
-    #: For each tree node the log-odds of its turns without any context.
+    #: Training tokens plus distinct words plus one, for each leaf of each tree.
+    size: np.ndarray
+    #: For each node of each tree the log-odds of its turns without any context.
     bias: np.ndarray
 
 
@@ -148,43 +156,50 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     )
     contexts = counted.where("context").count() * SAMPLED
     counts = counted.where("not context").drop("context")
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    top = _most_frequent(counts)
     classes = np.full(len(top), -1)
     classes[:OWN_CLASS] = np.arange(min(OWN_CLASS, len(top)))
-    # A class has as many tokens and words as its endings, but for the words with classes of their own.
-    size = np.ones(CLASSES)
-    for ending, n, words in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        size[ending] += n + words
-    for k, (ending, n) in enumerate(zip(top["ending"][:OWN_CLASS], top["n"][:OWN_CLASS], strict=True)):
-        size[ending] -= n + 1
-        size[k] += n + 1
-    order = np.argsort(top["word"].to_numpy().view(np.uint64))
-    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    turns = np.zeros((2, CLASSES))
+    # A leaf has as many tokens and words as its endings, but for the words with classes of their own.
+    size = np.ones((TREES, CLASSES))
+    leaf = F.shiftrightunsigned("word", CODE_BITS).bitwiseAND(CLASSES - 1)
+    for ending, code, n, words_there in counts.groupBy("ending", leaf).agg(F.sum("n"), F.count("*")).collect():
+        size[ending - OWN_CLASS + 1, code] += n + words_there
+    own = top.iloc[:OWN_CLASS]
+    np.subtract.at(size, (own["ending"] - OWN_CLASS + 1, _codes(own["word"].to_numpy().view(np.uint64))), own["n"] + 1)
+    size[0, OWN_CLASS:] = size[1:].sum(axis=1)
+    size[0, : len(own)] += own["n"] + 1
+    turns = np.zeros((2, TREES, CLASSES))
     for way in range(2):
-        np.add.at(turns[way], _NODES, size[:, None] * (_TURNS == way))
+        for tree in range(TREES):
+            np.add.at(turns[way, tree], _NODES, size[tree][:, None] * (_TURNS == way))
+    order = np.argsort(top["word"].to_numpy().view(np.uint64))
     needed = max(CONTEXT_WEIGHTS * contexts, 1 << 16)
     parts = -(-needed // PART_WEIGHTS)
     model = LanguageModel(
-        counts, spark.range(parts).select(F.col("id").cast("int").alias("part"), F.lit(b"").alias("weights")), parts, -(-needed // parts),
+        counts, None, parts, -(-needed // parts),
         tokens, words, top["word"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order], classes[order], size,
         np.log(np.maximum(turns[1], 1) / np.maximum(turns[0], 1)).astype(np.float32),
     )
-    steps = _slices(tokens, STEPS)
-    # Each step's table replaces the one before, which goes at once.
-    folder = job_folder(spark, "language_model", uuid.uuid4().hex)
-    for step in range(steps):
-        _improved(model, _slice(texts, step, steps)).write.parquet(f"{folder}/{step}")
-        model.weights = spark.read.parquet(f"{folder}/{step}")
-        if step:
-            remove_own_folder(spark, f"{folder}/{step - 1}")
-    model.weights = model.weights.checkpoint()
-    remove_own_folder(spark, folder)
+    model.weights = _learned(model, texts).checkpoint()
     return model
 
 
-def _slices(tokens: int, least: int) -> int:
-    return int(min(max(tokens // SLICE_TOKENS, least), MOST_SLICES))
+def _most_frequent(counts: DataFrame) -> pd.DataFrame:
+    """At most FREQUENT_WORDS words, most frequent first: all that are counted more often than some bound.
+
+    The bound comes from a histogram of the counts, so only these words travel.
+    """
+    bucket = F.floor(F.log2("n") * 16)
+    histogram = sorted(counts.groupBy(bucket).count().collect(), reverse=True)
+    within = np.cumsum([n for _, n in histogram]) <= FREQUENT_WORDS
+    least = min((b for (b, _), fits in zip(histogram, within, strict=True) if fits), default=0)
+    return counts.where(bucket >= least).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
+def _codes(words: np.ndarray) -> np.ndarray:
+    """Where the tree of its class has each word."""
+    return ((words >> np.uint64(CODE_BITS)) & np.uint64(CLASSES - 1)).astype(np.int64)
 
 
 def _slice(texts: DataFrame, k: int, slices: int) -> DataFrame:
@@ -257,11 +272,39 @@ def _messages(part: list[int], block: list[int], sender: list[int], data: list[b
     )
 
 
+def _questions(model: LanguageModel, words: np.ndarray, first: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """What each token needs weights for, each as one number.
+
+    First come the choices of a class, one for each kind of context and
+    token, then those within the class, for each kind and token of a shared
+    class.  The upper bits of the number name the part, the next 25 the
+    context in it, then 7 the tree, and the last 8 the leaf.
+    """
+    context = np.stack(_contexts(words, first))
+    inner = np.flatnonzero(own >= OWN_CLASS)
+    tree = (own[inner] - OWN_CLASS + 1).astype(np.uint64)
+    within = mix(context[:, inner] ^ (tree * np.uint64(0x9E3779B97F4A7C15)))
+    out = []
+    for asked, of, leaf in ((context, np.uint64(0), own), (within, tree, _codes(words[inner]))):
+        part = ((asked >> np.uint64(40)) * np.uint64(model.parts)) >> np.uint64(24)
+        out.append((part << np.uint64(40)) | (((asked & np.uint64(0xFFFFFF80)) | of) << np.uint64(8)) | leaf.astype(np.uint64))
+    return np.concatenate([asked.reshape(-1) for asked in out])
+
+
+def _by_part(model: LanguageModel, asked: np.ndarray, *more: np.ndarray) -> tuple[list[int], list[bytes]]:
+    """Sorted questions, with what belongs to them, as one message for each part."""
+    cuts = np.searchsorted(asked, np.arange(model.parts + 1, dtype=np.uint64) << np.uint64(40))
+    columns = ((asked >> np.uint64(8)).astype(np.uint32), asked.astype(np.uint8), *more)
+    to = np.flatnonzero(np.diff(cuts)).tolist()
+    return to, [_pack(*(c[cuts[p] : cuts[p + 1]] for c in columns)) for p in to]
+
+
 def _with_weights(texts: DataFrame, model: LanguageModel, shared, describe) -> DataFrame:
     """The messages of all blocks: what ``describe`` tells of its rows, its tokens, and the parts' answers.
 
-    Of the sender -2 are the rows, of -1 the tokens: for each kind which of
-    the block's questions it asked, and its class.
+    Of the sender -3 are the rows; of -2 and -1 the tokens' choices of a
+    class and within it: for each kind which of the block's questions it
+    asked, and the leaf.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,27 +312,23 @@ def _with_weights(texts: DataFrame, model: LanguageModel, shared, describe) -> D
         for batch in batches:
             for rows, words, ending, first in _blocks(batch):
                 own, count = _look_up(model, words, ending)
-                # The upper bits name the part, the next 32 the context in it, the last 8 the class.
-                asked = np.concatenate(_contexts(words, first))
-                part = ((asked >> np.uint64(40)) * np.uint64(model.parts)) >> np.uint64(24)
-                asked = (part << np.uint64(40)) | ((asked & np.uint64(0xFFFFFFFF)) << np.uint64(8)) | np.tile(own, KINDS).astype(np.uint64)
-                asked, which = np.unique(asked, return_inverse=True)
-                cuts = np.searchsorted(asked, np.arange(model.parts + 1, dtype=np.uint64) << np.uint64(40))
-                context, kind = (asked >> np.uint64(8)).astype(np.uint32), asked.astype(np.uint8)
-                to = np.flatnonzero(np.diff(cuts)).tolist()
-                data = [_pack(context[cuts[p] : cuts[p + 1]], kind[cuts[p] : cuts[p + 1]]) for p in to]
+                asked, which = np.unique(_questions(model, words, first, own), return_inverse=True)
+                to, data = _by_part(model, asked)
                 block = rows.column("row")[0].as_py()
-                data += [describe(rows, words, first, own, count), _pack(which.astype(np.uint32).reshape(KINDS, -1).T.copy(), own.astype(np.uint8))]
+                data.append(describe(rows, words, first, own, count))
+                which, tokens = which.astype(np.uint32), KINDS * len(own)
+                for asked, leaf in ((which[:tokens], own), (which[tokens:], _codes(words[own >= OWN_CLASS]))):
+                    data.append(_pack(asked.reshape(KINDS, -1).T.copy(), leaf.astype(np.uint8)))
                 by = block % model.parts
-                yield _messages([*to, by, by], [block] * len(data), [*to, -2, -1], data)
+                yield _messages([*to, by, by, by], [block] * len(data), [*to, -3, -2, -1], data)
 
     def answer(asked: pa.Table, weights: pa.Table) -> pa.Table:
         table = _part(shared.value, weights)
         data = []
         for sender, message in zip(asked.column("sender").to_pylist(), asked.column("data").to_pylist(), strict=True):
             if sender >= 0:
-                context, kind = _unpack(message, 4, 1)
-                message = _pack(context, kind, table[_place(shared.value, context)[:, None] + _NODES[kind]])
+                context, leaf = _unpack(message, 4, 1)
+                message = table[_place(shared.value, context)[:, None] + _NODES[leaf]].tobytes()
             data.append(message)
         return asked.set_column(asked.column_names.index("data"), "data", pa.array(data, pa.binary()))
 
@@ -309,60 +348,53 @@ def _place(model: LanguageModel, context: np.ndarray) -> np.ndarray:
     return ((context.astype(np.uint64) * np.uint64(model.part_weights)) >> np.uint64(32)).astype(np.int64)
 
 
-def _decisions(model: LanguageModel, block: pa.Table) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, list[tuple[int, bytes]]]:
-    """A block's rows, its tokens' questions and classes, log-odds on each token's path, and the answers by part."""
-    data = dict(zip(block.column("sender").to_pylist(), block.column("data").to_pylist(), strict=True))
-    rows, tokens = data.pop(-2), data.pop(-1)
-    answers = sorted(data.items())
-    which, own = _unpack(tokens, 4 * KINDS, 1)
-    which = which.T.copy()
-    # The eight weights of a question are fetched as one number.
-    weights = np.concatenate([_unpack(d, 4, 1, DEPTH)[2] for _, d in answers]).view(np.int64)[:, 0]
-    total = np.zeros((len(own), DEPTH), np.int16)
-    for asked in which:
-        total += weights[asked].view(np.int8).reshape(-1, DEPTH)
-    return rows, which, own, model.bias[_NODES[own]] + total * np.float32(1 / SCALE), answers
-
-
-def _improved(model: LanguageModel, texts: DataFrame) -> DataFrame:
-    """The weights after one step: each moves by how observed and expected turns at its node differ."""
+def _learned(model: LanguageModel, texts: DataFrame) -> DataFrame:
+    """``(part, weights)`` after the update from zero: each moves by how observed and expected turns at its node differ."""
     shared = texts.sparkSession.sparkContext.broadcast(_without_tables(model))
 
-    def differ(block: pa.Table) -> pa.Table:
-        _, which, own, odds, answers = _decisions(shared.value, block)
-        chance = 1 / (1 + np.exp(-odds))
-        which, asked = which.reshape(-1), sum(len(d) for _, d in answers) // (5 + DEPTH)
-        n = np.bincount(which, minlength=asked)
-        mean = np.empty((asked, DEPTH), np.uint8)
-        for k in range(DEPTH):
-            mean[:, k] = np.rint(np.bincount(which, np.tile(chance[:, k], KINDS), asked) / n * 255)
-        data, at = [], 0
-        for _, message in answers:
-            upto = at + len(message) // (5 + DEPTH)
-            data.append(message[: 5 * (upto - at)] + _pack(n[at:upto].astype(np.uint32), mean[at:upto]))
-            at = upto
-        return pa.table({"part": pa.array([p for p, _ in answers], pa.int32()), "data": pa.array(data, pa.binary())})
-
-    def move(found: pa.Table, weights: pa.Table) -> pa.Table:
-        part = (weights if weights.num_rows else found).column("part")[0].as_py()
-        table = _part(shared.value, weights).copy()
-        messages = [_unpack(d, 4, 1, 4, DEPTH) for d in found.column("data").to_pylist()]
-        if messages:
-            context, kind, n, mean = (np.concatenate(x) for x in zip(*messages, strict=True))
-            place = _place(shared.value, context)
-            at, times = (place[:, None] + _NODES[kind]).reshape(-1), np.repeat(n, DEPTH)
-            total = np.bincount(at, times, len(table))
-            observed = np.bincount(at, times * _TURNS[kind].reshape(-1), len(table))
-            expected = np.bincount(at, times * (mean.reshape(-1) / 255), len(table))
-            at = np.flatnonzero(total)
-            total, observed, expected = total[at], observed[at], expected[at]
-            ratio = (observed + PRIOR) / (expected + PRIOR) * (total - expected + PRIOR) / (total - observed + PRIOR)
-            table[at] = np.clip(np.rint(table[at] + SCALE * RATE * np.log(ratio)), -127, 127)
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            for _, words, ending, first in _blocks(batch):
+                own, _ = _look_up(model, words, ending)
+                asked, n = np.unique(_questions(model, words, first, own), return_counts=True)
+                to, data = _by_part(model, asked, n.astype(np.uint32))
+                yield pa.RecordBatch.from_arrays([pa.array(to, pa.int32()), pa.array(data, pa.binary())], names=["part", "data"])
+
+    def move(found: pa.Table) -> pa.Table:
+        model = shared.value
+        chance = 1 / (1 + np.exp(-model.bias))
+        total, observed, expected = np.zeros((3, model.part_weights + CLASSES))
+        held, size = [], 0
+        messages = found.column("data")
+        for k, message in enumerate(messages, 1):
+            held.append(_unpack(message.as_py(), 4, 1, 4))
+            size += len(held[-1][0])
+            if size >= ADDED or k == len(messages):
+                context, leaf, n = (np.concatenate(x) for x in zip(*held, strict=True))
+                nodes, times = _NODES[leaf], np.repeat(n.astype(np.float64), DEPTH)
+                at = (_place(model, context)[:, None] + nodes).reshape(-1)
+                total += np.bincount(at, times, len(total))
+                observed += np.bincount(at, times * _TURNS[leaf].reshape(-1), len(total))
+                expected += np.bincount(at, times * chance[(context & 127)[:, None], nodes].reshape(-1), len(total))
+                held, size = [], 0
+        ratio = (observed + PRIOR) / (expected + PRIOR) * (total - expected + PRIOR) / (total - observed + PRIOR)
+        table = np.clip(np.rint(SCALE * RATE * np.log(ratio)), -127, 127).astype(np.int8)
         data = pa.compress(table.tobytes(), "zstd", asbytes=True)
-        return pa.table({"part": pa.array([part], pa.int32()), "weights": pa.array([data], pa.binary())})
+        return pa.table({"part": found.column("part")[:1], "weights": pa.array([data], pa.binary())})
 
-    found = _with_weights(texts, model, shared, lambda *_: b"").groupBy("block").applyInArrow(differ, "part int, data binary")
-    return found.groupBy("part").cogroup(model.weights.groupBy("part")).applyInArrow(move, "part int, weights binary")
+    return texts.mapInArrow(decide, "part int, data binary").groupBy("part").applyInArrow(move, "part int, weights binary")
+
+
+def _log_chances(bias: np.ndarray, weights: np.ndarray, tokens: bytes, tree: np.ndarray) -> np.ndarray:
+    """The log10 probability of each token's way down its tree."""
+    which, leaf = _unpack(tokens, 4 * KINDS, 1)
+    total = np.zeros((len(leaf), DEPTH), np.int16)
+    for asked in which.reshape(-1, KINDS).T:
+        total += weights[asked].view(np.int8).reshape(-1, DEPTH)
+    odds = bias[tree[:, None], _NODES[leaf]] + total * np.float32(1 / SCALE)
+    against = np.exp(np.where(_TURNS[leaf], -odds, odds))
+    return -np.log10((1 + against).prod(axis=1, dtype=np.float64))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -370,7 +402,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``base_score`` is that of a word-count model with one added to each
     count; ``score`` that of the maximum-entropy model.  Both include the end
-    of the text, and one place for all unknown words (here, one per class).
+    of the text, and one place for all unknown words (here, one per leaf).
     Repeated rows are scored each; null texts are empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_without_tables(model))
@@ -380,13 +412,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         of = np.repeat(np.arange(n), np.diff(first))
         rare = np.flatnonzero(count < 0)
         within = np.log10(np.maximum(count, 0) + 1.0)
+        shares = own >= OWN_CLASS
+        size = shared.value.size[np.where(shares, own - OWN_CLASS + 1, 0), np.where(shares, _codes(words), own)]
         told = pa.RecordBatch.from_arrays(
             [
                 *(rows.column(c) for c in ("row", "doc_id", "held_out")),
                 pa.array(np.diff(first)),
                 pa.array(np.bincount(of, count >= 0, n).astype(np.int64)),
                 pa.array(np.bincount(of, within, n)),
-                pa.array(np.bincount(of, -np.log10(shared.value.class_size)[own], n)),
+                pa.array(np.bincount(of, -np.log10(size), n)),
                 pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(of[rare], np.arange(n + 1)), pa.int32()), pa.array(words[rare].view(np.int64))
                 ),
@@ -399,16 +433,21 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return sink.getvalue().to_pybytes()
 
     def score(block: pa.Table) -> pa.Table:
-        rows, _, own, odds, _ = _decisions(shared.value, block)
-        told = pa.ipc.open_stream(rows).read_all()
-        chance = -np.log1p(np.exp(np.where(_TURNS[own], -odds, odds))).sum(axis=1, dtype=np.float64) / np.log(10)
+        data = dict(zip(block.column("sender").to_pylist(), block.column("data").to_pylist(), strict=True))
+        told, outer, inner = pa.ipc.open_stream(data.pop(-3)).read_all(), data.pop(-2), data.pop(-1)
+        # The eight weights of a question are fetched as one number.
+        weights = np.frombuffer(b"".join(data[part] for part in sorted(data)), np.int64)
+        own = np.frombuffer(outer, np.uint8)[4 * KINDS * (len(outer) // (4 * KINDS + 1)) :].astype(np.int64)
+        chance = _log_chances(shared.value.bias, weights, outer, np.zeros(len(own), np.int64))
+        shares = np.flatnonzero(own >= OWN_CLASS)
+        chance[shares] += _log_chances(shared.value.bias, weights, inner, own[shares] - OWN_CLASS + 1)
         of = np.repeat(np.arange(told.num_rows), told.column("n_tokens").to_numpy())
         context = told.column("context").to_numpy() + np.bincount(of, chance, told.num_rows)
         return told.set_column(told.column_names.index("context"), "context", pa.array(context))
 
     kind = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", "held_out", F.col("text").cast("string").alias("text"))
-    slices, parts = _slices(model.tokens, 1), None
+    slices, parts = min(max(model.tokens // SLICE_TOKENS, 1), MOST_SLICES), None
     for k in range(slices):
         part = _with_weights(_slice(texts, k, slices), model, shared, describe).groupBy("block").applyInArrow(
             score,
