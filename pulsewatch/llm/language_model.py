@@ -3,10 +3,11 @@
 The probability of a word given the words before it is factored: first its
 class, by eight two-way decisions down a tree of all classes, then the word
 within its class, by eight more down a tree of that class.  Each decision is
-a maximum-entropy model over four contexts: the word before, the two words
-before as a pair, and the words two and three places back (skips).  Frequent
-words are classes of their own; others share a class with words of the same
-ending.  The few words that end up in one leaf follow their counts.
+a maximum-entropy model.  For the class it has four contexts: the word
+before, the two words before as a pair, and the words two and three places
+back (skips); within a class it has the word before.  Frequent words are
+classes of their own; others share a class with words of the same ending.
+The few words that end up in one leaf follow their counts.
 
 There are as many weights as the corpus has contexts to tell apart: their
 number is estimated in training and sets the size of the table.  The table is
@@ -46,20 +47,22 @@ KINDS = 4
 #: Trees of decisions: one for the class, and one for the words of each shared class.
 TREES = 1 + CLASSES - OWN_CLASS
 #: Texts are scored in slices, so that what is staged at a time stays small beside a large corpus.
-SLICE_TOKENS = 4 << 20
+SLICE_TOKENS = 1 << 20
 MOST_SLICES = 8
 BLOCK_TOKENS = 1 << 19
 #: Weights for each distinct context, and in each part of their table.
 CONTEXT_WEIGHTS = 8
-PART_WEIGHTS = 1 << 22
+PART_WEIGHTS = 1 << 20
 #: Contexts are counted in a sample of one in so many hashes.
 SAMPLED = 64
 #: Weights are whole numbers, of one in so many, and take a byte each.
-SCALE = 24
+SCALE = 10
 FREQUENT_WORDS = 1 << 18
-#: Turns that each weight counts as seen and expected beforehand, and the share of a difference that it takes.
+#: Turns that each weight counts as seen and expected beforehand.
 PRIOR = 1.0
-RATE = 0.4
+#: How far one context's weight moves the choice of a class, beside three others, and the choice within it, alone.
+CLASS_RATE = 0.4
+WORD_RATE = 0.6
 #: Questions whose turns a part adds up at a time.
 ADDED = 1 << 19
 #: Words lie in the tree of their class by the eight bits of their hash above these.
@@ -254,11 +257,11 @@ def _pack(*arrays: np.ndarray) -> bytes:
 
 
 def _unpack(data: bytes, *widths: int) -> list[np.ndarray]:
-    """The packed arrays, with so many bytes a row: 8 are bytes, others one or more whole numbers."""
+    """The packed arrays, with so many bytes a row: one byte, or one or more whole numbers of four."""
     n, at, out = len(data) // sum(widths), 0, []
     for width in widths:
         rows = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T.copy()
-        out.append(rows if width == DEPTH else rows.view(np.uint32 if width % 4 == 0 else np.uint8))
+        out.append(rows.view(np.uint32 if width % 4 == 0 else np.uint8))
         if out[-1].shape[1] == 1:
             out[-1] = out[-1][:, 0]
         at += n * width
@@ -276,14 +279,13 @@ def _questions(model: LanguageModel, words: np.ndarray, first: np.ndarray, own:
     """What each token needs weights for, each as one number.
 
     First come the choices of a class, one for each kind of context and
-    token, then those within the class, for each kind and token of a shared
-    class.  The upper bits of the number name the part, the next 25 the
+    token, then those within the class, for each token of a shared class.  The upper bits of the number name the part, the next 25 the
     context in it, then 7 the tree, and the last 8 the leaf.
     """
     context = np.stack(_contexts(words, first))
     inner = np.flatnonzero(own >= OWN_CLASS)
     tree = (own[inner] - OWN_CLASS + 1).astype(np.uint64)
-    within = mix(context[:, inner] ^ (tree * np.uint64(0x9E3779B97F4A7C15)))
+    within = mix(context[0, inner] ^ (tree * np.uint64(0x9E3779B97F4A7C15)))
     out = []
     for asked, of, leaf in ((context, np.uint64(0), own), (within, tree, _codes(words[inner]))):
         part = ((asked >> np.uint64(40)) * np.uint64(model.parts)) >> np.uint64(24)
@@ -303,7 +305,7 @@ def _with_weights(texts: DataFrame, model: LanguageModel, shared, describe) -> D
     """The messages of all blocks: what ``describe`` tells of its rows, its tokens, and the parts' answers.
 
     Of the sender -3 are the rows; of -2 and -1 the tokens' choices of a
-    class and within it: for each kind which of the block's questions it
+    class and within it: for each context which of the block's questions it
     asked, and the leaf.
     """
 
@@ -317,8 +319,8 @@ def _with_weights(texts: DataFrame, model: LanguageModel, shared, describe) -> D
                 block = rows.column("row")[0].as_py()
                 data.append(describe(rows, words, first, own, count))
                 which, tokens = which.astype(np.uint32), KINDS * len(own)
-                for asked, leaf in ((which[:tokens], own), (which[tokens:], _codes(words[own >= OWN_CLASS]))):
-                    data.append(_pack(asked.reshape(KINDS, -1).T.copy(), leaf.astype(np.uint8)))
+                data.append(_pack(which[:tokens].reshape(KINDS, -1).T.copy(), own.astype(np.uint8)))
+                data.append(_pack(which[tokens:], _codes(words[own >= OWN_CLASS]).astype(np.uint8)))
                 by = block % model.parts
                 yield _messages([*to, by, by, by], [block] * len(data), [*to, -3, -2, -1], data)
 
@@ -359,18 +361,24 @@ def _learned(model: LanguageModel, texts: DataFrame) -> DataFrame:
                 own, _ = _look_up(model, words, ending)
                 asked, n = np.unique(_questions(model, words, first, own), return_counts=True)
                 to, data = _by_part(model, asked, n.astype(np.uint32))
-                yield pa.RecordBatch.from_arrays([pa.array(to, pa.int32()), pa.array(data, pa.binary())], names=["part", "data"])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(to, pa.int32()),
+                        pa.array([len(d) for d in data], pa.int32()),
+                        pa.array([pa.compress(d, "zstd", asbytes=True) for d in data], pa.binary()),
+                    ],
+                    names=["part", "size", "data"],
+                )
 
     def move(found: pa.Table) -> pa.Table:
         model = shared.value
         chance = 1 / (1 + np.exp(-model.bias))
         total, observed, expected = np.zeros((3, model.part_weights + CLASSES))
         held, size = [], 0
-        messages = found.column("data")
-        for k, message in enumerate(messages, 1):
-            held.append(_unpack(message.as_py(), 4, 1, 4))
+        for k, (length, message) in enumerate(zip(found.column("size"), found.column("data"), strict=True), 1):
+            held.append(_unpack(pa.decompress(message.as_py(), length.as_py(), "zstd"), 4, 1, 4))
             size += len(held[-1][0])
-            if size >= ADDED or k == len(messages):
+            if size >= ADDED or k == found.num_rows:
                 context, leaf, n = (np.concatenate(x) for x in zip(*held, strict=True))
                 nodes, times = _NODES[leaf], np.repeat(n.astype(np.float64), DEPTH)
                 at = (_place(model, context)[:, None] + nodes).reshape(-1)
@@ -379,20 +387,20 @@ def _learned(model: LanguageModel, texts: DataFrame) -> DataFrame:
                 expected += np.bincount(at, times * chance[(context & 127)[:, None], nodes].reshape(-1), len(total))
                 held, size = [], 0
         ratio = (observed + PRIOR) / (expected + PRIOR) * (total - expected + PRIOR) / (total - observed + PRIOR)
-        table = np.clip(np.rint(SCALE * RATE * np.log(ratio)), -127, 127).astype(np.int8)
+        table = np.clip(np.rint(SCALE * np.log(ratio)), -127, 127).astype(np.int8)
         data = pa.compress(table.tobytes(), "zstd", asbytes=True)
         return pa.table({"part": found.column("part")[:1], "weights": pa.array([data], pa.binary())})
 
-    return texts.mapInArrow(decide, "part int, data binary").groupBy("part").applyInArrow(move, "part int, weights binary")
+    return texts.mapInArrow(decide, "part int, size int, data binary").groupBy("part").applyInArrow(move, "part int, weights binary")
 
 
-def _log_chances(bias: np.ndarray, weights: np.ndarray, tokens: bytes, tree: np.ndarray) -> np.ndarray:
+def _log_chances(bias: np.ndarray, weights: np.ndarray, tokens: bytes, contexts: int, rate: float, tree: np.ndarray) -> np.ndarray:
     """The log10 probability of each token's way down its tree."""
-    which, leaf = _unpack(tokens, 4 * KINDS, 1)
+    which, leaf = _unpack(tokens, 4 * contexts, 1)
     total = np.zeros((len(leaf), DEPTH), np.int16)
-    for asked in which.reshape(-1, KINDS).T:
+    for asked in which.reshape(-1, contexts).T:
         total += weights[asked].view(np.int8).reshape(-1, DEPTH)
-    odds = bias[tree[:, None], _NODES[leaf]] + total * np.float32(1 / SCALE)
+    odds = bias[tree[:, None], _NODES[leaf]] + total * np.float32(rate / SCALE)
     against = np.exp(np.where(_TURNS[leaf], -odds, odds))
     return -np.log10((1 + against).prod(axis=1, dtype=np.float64))
 
@@ -438,9 +446,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         # The eight weights of a question are fetched as one number.
         weights = np.frombuffer(b"".join(data[part] for part in sorted(data)), np.int64)
         own = np.frombuffer(outer, np.uint8)[4 * KINDS * (len(outer) // (4 * KINDS + 1)) :].astype(np.int64)
-        chance = _log_chances(shared.value.bias, weights, outer, np.zeros(len(own), np.int64))
+        chance = _log_chances(shared.value.bias, weights, outer, KINDS, CLASS_RATE, np.zeros(len(own), np.int64))
         shares = np.flatnonzero(own >= OWN_CLASS)
-        chance[shares] += _log_chances(shared.value.bias, weights, inner, own[shares] - OWN_CLASS + 1)
+        chance[shares] += _log_chances(shared.value.bias, weights, inner, 1, WORD_RATE, own[shares] - OWN_CLASS + 1)
         of = np.repeat(np.arange(told.num_rows), told.column("n_tokens").to_numpy())
         context = told.column("context").to_numpy() + np.bincount(of, chance, told.num_rows)
         return told.set_column(told.column_names.index("context"), "context", pa.array(context))
