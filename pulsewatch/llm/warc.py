@@ -231,10 +231,15 @@ class _Lines:
         return line.rstrip(b"\r")
 
     def take(self, size: int) -> bytes:
-        while len(self.buffer) - self.at < size and self._fill():
-            pass
         data = self.buffer[self.at : self.at + size]
         self.at += len(data)
+        if len(data) < size:
+            # Compressed files may give less than asked for.
+            parts, missing = [data], size - len(data)
+            while missing and (more := self.file.read(missing)):
+                parts.append(more)
+                missing -= len(more)
+            data = b"".join(parts)
         self.place += len(data)
         return data
 
