@@ -44,16 +44,18 @@ def first_point_at_or_after(
     tagged = pr.withColumn("_is_point", F.lit(False)).unionByName(
         pt.select(*keys, "_v", "_b", F.lit(True).alias("_is_point")), allowMissingColumns=True
     )
+    # From the greatest value down: such a running minimum takes one step for
+    # each row, while a frame that ends at the last row is read anew for each.
     ahead = (
-        Window.partitionBy(*keys, "_b").orderBy("_v", F.desc("_is_point"))
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        Window.partitionBy(*keys, "_b").orderBy(F.desc("_v"), F.desc("_is_point"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     in_bucket = tagged.withColumn("_next", F.min(F.when(F.col("_is_point"), F.col("_v"))).over(ahead)).where(
         ~F.col("_is_point")
     )
     # Otherwise the first point of the nearest later bucket that holds one
     # (computed over the small table of buckets).
-    later = Window.partitionBy(*keys).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     buckets = pr.select(*keys, "_b").distinct().join(
         pt.groupBy(*keys, "_b").agg(F.min("_v").alias("_first")), [*keys, "_b"], "full"
     ).withColumn("_later_first", F.min("_first").over(later)).select(*keys, "_b", "_later_first")

@@ -63,6 +63,14 @@ def test_first_point_at_or_after_equals_brute_force(spark):
         assert got.get(i) == (min(later) if later else None)
 
 
+def test_first_point_lookup_takes_one_step_for_each_row(spark, capsys):
+    values = spark.range(10).select(F.lit("a").alias("k"), F.col("id").alias("v"))
+    first_point_at_or_after(values.withColumnRenamed("v", "due"), "due", values, "v", ["k"]).explain()
+    plan = capsys.readouterr().out.lower()
+    # A frame that reaches to the last row is read to its end for every row.
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_report_wire_format_round_trips(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     encoded = reports.encode_reports(rules.dead_instances_history(spark, base))
