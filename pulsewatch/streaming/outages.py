@@ -55,14 +55,15 @@ class OutageAlerts:
     def _new_spans(self, records: DataFrame) -> DataFrame:
         """Spans of the batch's accepted heartbeats, pre-aggregated where they are read, and its latest time."""
         time = F.unix_micros("timestamp")
-        beats = decode_heartbeats(records.select("key", "value", "timestamp")).select(
-            F.when(F.col("reject_reason").isNull(), F.col(APP)).alias(APP), time.alias("time")
-        )
+        configured = records.select("key", "value", time.alias("time"), F.col("key").cast("string").alias(APP)).join(self.limits, APP)
+        beats = decode_heartbeats(configured.drop(APP))
         # Heartbeats within the same stretch of the limit's length are closer to each other than the limit.
         stretch = F.floor(F.col("time") / F.col("limit"))
-        spans = beats.join(self.limits, APP).groupBy(APP, stretch.alias("stretch")).agg(
-            F.min("time").alias("began"), F.max("time").alias("ended")
-        )
+        # Rejected records drop out behind the aggregate: a filter before it would parse every record again.
+        accepted = F.when(F.col("reject_reason").isNull(), F.col("time"))
+        spans = beats.groupBy(APP, stretch.alias("stretch")).agg(
+            F.min(accepted).alias("began"), F.max(accepted).alias("ended")
+        ).where("began is not null")
         latest = records.agg(F.max(time).alias("began")).where("began is not null")
         return spans.drop("stretch").unionByName(latest.select(F.lit(None).cast("string").alias(APP), "began", F.col("began").alias("ended")))
 

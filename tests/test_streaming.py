@@ -192,6 +192,12 @@ def test_flap_rates_look_back_over_the_last_reports_across_runs(spark, tmp_path)
     assert got == want
 
 
+def test_outage_watch_parses_each_record_once(spark, small, tmp_path):
+    watch = OutageAlerts(spark, str(tmp_path), read_settings(spark, small))
+    plan = watch._new_spans(read_heartbeat_records(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1
+
+
 def test_outages_are_raised_while_they_last_and_corrected(spark, tmp_path):
     from datetime import datetime, timedelta
 
