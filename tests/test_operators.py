@@ -189,6 +189,14 @@ def test_co_failure_groups_are_the_same_from_either_side(spark):
     assert got == want
 
 
+def test_instances_that_share_reports_get_one_link_each(spark):
+    from pulsewatch.plans.fleet import co_failure_links
+
+    rows = [("wide", i, ws) for ws in (0, 10, 20) for i in range(12)]
+    links = co_failure_links(spark.createDataFrame(rows, "application_name string, id long, ws long"))
+    assert sorted(tuple(r) for r in links.collect()) == [(i, 0) for i in range(1, 12)]
+
+
 def test_bucketed_sequence_helpers_equal_plain_windows(spark):
     from pulsewatch.operators.sequence import last_marked_at_or_before, with_previous
 
