@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -40,6 +41,18 @@ def test_bucketed_clock_equals_running_max(spark):
     }
 
 
+def test_heartbeats_of_an_application_never_meet_in_one_task(spark):
+    df = heartbeats_df(spark, [("a", "x", 5), ("a", "x", 3), ("b", "y", 4)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to every task
+    try:
+        plan = _plan(with_clock(df, few_applications=True)[0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joined_by = re.findall(r"SortMergeJoin \[([^\]]*)\]", plan)
+    assert joined_by and all("_bucket" in keys for keys in joined_by)
+
+
 def test_clock_seeded_from_earlier_run(spark):
     df = heartbeats_df(spark, [("a", "x", 5), ("a", "x", 3)])
     seed = spark.createDataFrame([("a", 10), ("b", 7)], "application_name string, clock long")
