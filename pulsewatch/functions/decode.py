@@ -59,20 +59,41 @@ def last_field_counts(frame: DataFrame) -> None:
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def wire_fields(value: Column) -> tuple[Column, Column]:
+    """``(name, epoch)`` cut out of a value written as ``{"instanceName":"<name>","heartbeatEpoch":<epoch>}``."""
+    text = value.cast("string")
+    name = F.substring_index(F.substring_index(text, '"', 4), '"', -1)
+    return name, F.substring_index(F.substring_index(text, ":", -1), "}", 1).try_cast("bigint")
+
+
+def is_wire_format(value: Column, name: Column, epoch: Column) -> Column:
+    """Whether ``value`` is exactly what senders write for these fields, the name without escapes.
+
+    A name with control characters or broken UTF-8 needs the parser, too.
+    """
+    written = F.concat(F.lit('{"instanceName":"'), name, F.lit('","heartbeatEpoch":'), epoch.cast("string"), F.lit("}"))
+    same = F.coalesce(value.cast("string") == written, F.lit(False))
+    return F.when(same, ~name.rlike(r"[\x00-\x1F\\\uFFFD]")).otherwise(F.lit(False))
+
+
 def decode_heartbeats(records: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Add ``application_name, instance_name, heartbeat_epoch, reject_reason`` decoded from raw columns.
 
-    The payload is parsed once into a VARIANT column and every check reads
-    that column, so each record's JSON is parsed exactly once.
+    Values in plain wire format are cut apart; any other is parsed, once, into
+    a VARIANT column that every check reads.  Both ways give the same columns.
     ``instance_name`` and ``heartbeat_epoch`` are null for rejected records;
     ``application_name`` is the key text (null for a null key).
     """
     last_field_counts(records)
     # One column for each step: an expression that used the parsed value several times would parse it as often.
+    name, number = wire_fields(F.col(value))
     typed = (
-        records.withColumn("_payload", enclosed(F.col(value)))
+        records.withColumns({"_name": name, "_number": number})
+        .withColumn("_plain", is_wire_format(F.col(value), F.col("_name"), F.col("_number")))
+        .withColumn("_json", F.when(~F.col("_plain"), F.col(value)))
+        .withColumn("_payload", enclosed(F.col("_json")))
         .withColumns({
-            "_object": is_object(F.col(value), F.col("_payload")),
+            "_object": F.col("_plain") | is_object(F.col("_json"), F.col("_payload")),
             "_instance": F.variant_get("_payload", "$[0].instanceName", "variant"),
             "_sent": F.variant_get("_payload", "$[0].heartbeatEpoch", "variant"),
         })
@@ -85,7 +106,8 @@ def decode_heartbeats(records: DataFrame, key: str = "key", value: str = "value"
     )
     epoch_type, epoch_text = F.col("_epoch_type"), F.col("_epoch_text")
     epoch = (
-        F.when(epoch_type.isNull() | (epoch_type == "VOID"), F.lit(0).cast("bigint"))
+        F.when(F.col("_plain"), F.col("_number"))
+        .when(epoch_type.isNull() | (epoch_type == "VOID"), F.lit(0).cast("bigint"))
         .when(epoch_type == "BIGINT", epoch_text.try_cast("bigint"))
         .when((epoch_type == "STRING") & epoch_text.rlike(r"^-?[0-9]+\z"), epoch_text.try_cast("bigint"))
     )
@@ -94,13 +116,13 @@ def decode_heartbeats(records: DataFrame, key: str = "key", value: str = "value"
         F.when(F.col(key).isNull(), F.lit(NULL_KEY))
         .when(F.col(value).isNull(), F.lit(NULL_VALUE))
         .when(~F.col("_object"), F.lit(MALFORMED_JSON))
-        .when(F.col("_instance_type").isNull() | (F.col("_instance_type") != "STRING"), F.lit(NULL_INSTANCE))
+        .when(~F.col("_plain") & ~F.coalesce(F.col("_instance_type") == "STRING", F.lit(False)), F.lit(NULL_INSTANCE))
         .when(F.col("_epoch").isNull() | (F.col("_epoch") < 0), F.lit(BAD_EPOCH))
     )
     with_reason = with_epoch.withColumn("reject_reason", reason)
     accepted = F.col("reject_reason").isNull()
     return with_reason.withColumns({
         "application_name": F.col(key).cast("string"),
-        "instance_name": F.when(accepted, F.col("_instance")),
+        "instance_name": F.when(accepted, F.when(F.col("_plain"), F.col("_name")).otherwise(F.col("_instance"))),
         "heartbeat_epoch": F.when(accepted, F.col("_epoch")),
-    }).drop("_payload", "_object", "_sent", "_instance_type", "_instance", "_epoch_type", "_epoch_text", "_epoch")
+    }).drop("_name", "_number", "_plain", "_json", "_payload", "_object", "_sent", "_instance_type", "_instance", "_epoch_type", "_epoch_text", "_epoch")

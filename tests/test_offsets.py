@@ -47,3 +47,19 @@ def test_json_objects_and_integers(spark):
     )
     got = {r["text"]: (r["reject_reason"], r["instance_name"]) for r in decode_heartbeats(rows).collect()}
     assert got == {text: (reason, None if reason else "a") for text, reason in cases.items()}
+
+
+def test_values_in_wire_format_and_close_to_it(spark):
+    # Made-up values: in wire format, with an escape or a control character, broken UTF-8, or numbers written otherwise.
+    cases = {
+        b'{"instanceName":"a:}","heartbeatEpoch":5}': ("a:}", 5, None),
+        b'{"instanceName":"","heartbeatEpoch":-3}': (None, None, "bad_epoch"),
+        b'{"instanceName":"\\u0041","heartbeatEpoch":5}': ("A", 5, None),
+        b'{"instanceName":"a\tb","heartbeatEpoch":5}': (None, None, "malformed_json"),
+        b'{"instanceName":"\xff","heartbeatEpoch":5}': ("�", 5, None),
+        b'{"instanceName":"a","heartbeatEpoch":05}': (None, None, "malformed_json"),
+        b'{"instanceName":"a","heartbeatEpoch":5}}': (None, None, "malformed_json"),
+    }
+    rows = spark.createDataFrame([(b"app", value) for value in cases], "key binary, value binary")
+    got = {bytes(r["value"]): (r["instance_name"], r["heartbeat_epoch"], r["reject_reason"]) for r in decode_heartbeats(rows).collect()}
+    assert got == cases
