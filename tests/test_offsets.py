@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch import schemas
 from pulsewatch.functions.decode import decode_heartbeats
+from pulsewatch.plans.ingest import decode_records
 from pulsewatch.streaming.jobs import DecodedTable
 
 
@@ -63,3 +64,10 @@ def test_values_in_wire_format_and_close_to_it(spark):
     rows = spark.createDataFrame([(b"app", value) for value in cases], "key binary, value binary")
     got = {bytes(r["value"]): (r["instance_name"], r["heartbeat_epoch"], r["reject_reason"]) for r in decode_heartbeats(rows).collect()}
     assert got == cases
+
+
+def test_records_are_parsed_behind_the_shuffle(spark):
+    records = spark.createDataFrame([], schemas.HEARTBEAT_RECORDS).coalesce(1)
+    plan = decode_records(records)._jdf.queryExecution().executedPlan().toString().lower()
+    # The plan lists the last step first.
+    assert 0 < plan.rindex("parsejson") < plan.index("exchange")
