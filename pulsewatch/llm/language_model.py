@@ -53,7 +53,7 @@ BLOCK_TOKENS = 1 << 19
 #: Weights for each distinct context, and in each part of their table.
 CONTEXT_WEIGHTS = 8
 PART_WEIGHTS = 1 << 20
-#: Contexts are counted in a sample of one in so many hashes.
+#: Contexts are counted in a sample of one in so many hashes, a power of two.
 SAMPLED = 64
 #: Weights are whole numbers, of one in so many, and take a byte each.
 SCALE = 10
@@ -63,8 +63,9 @@ PRIOR = 1.0
 #: How far one context's weight moves the choice of a class, beside three others, and the choice within it, alone.
 CLASS_RATE = 0.4
 WORD_RATE = 0.6
-#: Questions whose turns a part adds up at a time.
-ADDED = 1 << 19
+#: Questions that a part merges at a time, and paths of eight decisions that stay in a core's cache.
+ADDED = 1 << 21
+CACHED = 1 << 13
 #: Words lie in the tree of their class by the eight bits of their hash above these.
 CODE_BITS = 30
 END = np.uint64(1)
@@ -75,6 +76,7 @@ _level = np.arange(DEPTH)
 #: For each class the tree nodes on its path, and which way it goes there.
 _NODES = (1 << _level) | (np.arange(CLASSES)[:, None] >> (DEPTH - _level))
 _TURNS = (np.arange(CLASSES)[:, None] >> (DEPTH - 1 - _level)) & 1
+_SIGNS = (1 - 2 * _TURNS).astype(np.float32)
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,10 +140,13 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, words, ending, first in _tokens(batch.column("text")):
-                word, at, n = np.unique(words, return_index=True, return_counts=True)
-                contexts = np.concatenate(_contexts(words, first))
-                contexts = np.unique(contexts[contexts % np.uint64(SAMPLED) == 0])
+            for _, words, ending, first in _blocks(batch):
+                order = np.argsort(words)
+                word = words[order]
+                at = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+                word, n, at = word[at], np.diff(np.append(at, len(words))), order[at]
+                contexts = [c[c & np.uint64(SAMPLED - 1) == 0] for c in _contexts(words, first)]
+                contexts = np.unique(np.concatenate(contexts))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.concatenate([word, contexts]).view(np.int64)),
@@ -226,12 +231,30 @@ def _look_up(model: LanguageModel, words: np.ndarray, ending: np.ndarray) -> tup
     """Class of each word, and its count if it is a frequent one (else -1)."""
     if not len(model.frequent):
         return ending, np.full(len(words), -1)
-    at = np.minimum(np.searchsorted(model.frequent, words), len(model.frequent) - 1)
+    at = _first_not_below(model.frequent, words)
     found = model.frequent[at] == words
     own = np.where(found, model.frequent_class[at], -1)
     return np.where(own >= 0, own, ending), np.where(found, model.frequent_count[at], -1)
 
 
+def _first_not_below(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where sorted ``hashes`` reach each word; the last place for words above all.
+
+    Hashes are spread evenly, so their upper bits lead to the place, or a few before it.
+    """
+    bits = max(len(hashes).bit_length(), 1)
+    upper = np.uint64(64 - bits)
+    below = np.zeros((1 << bits) + 1, np.int64)
+    np.cumsum(np.bincount((hashes >> upper).astype(np.int64), minlength=1 << bits), out=below[1:])
+    at = np.minimum(below, len(hashes) - 1)[(words >> upper).astype(np.int64)]
+    behind = np.flatnonzero(hashes[at] < words)
+    while len(behind):
+        behind = behind[at[behind] < len(hashes) - 1]
+        at[behind] += 1
+        behind = behind[hashes[at[behind]] < words[behind]]
+    return at
+
+
 def _without_tables(model: LanguageModel) -> LanguageModel:
     """What tasks need of the model."""
     return LanguageModel(**{**model.__dict__, "counts": None, "weights": None})
@@ -253,17 +276,21 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray,
 
 def _pack(*arrays: np.ndarray) -> bytes:
     """Arrays of equal length, of each first all first bytes, then all second ones: this compresses well."""
-    return b"".join(a.view(np.uint8).reshape(len(a), -1).T.tobytes() for a in arrays)
+    return b"".join((a >> 8 * k).astype(np.uint8).tobytes() for a in arrays for k in range(a.itemsize))
 
 
 def _unpack(data: bytes, *widths: int) -> list[np.ndarray]:
     """The packed arrays, with so many bytes a row: one byte, or one or more whole numbers of four."""
     n, at, out = len(data) // sum(widths), 0, []
     for width in widths:
-        rows = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T.copy()
-        out.append(rows.view(np.uint32 if width % 4 == 0 else np.uint8))
-        if out[-1].shape[1] == 1:
-            out[-1] = out[-1][:, 0]
+        rows = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n)
+        if width % 4 == 0:
+            planes = rows.reshape(-1, 4, n)
+            rows = planes[:, 3].astype(np.uint32)
+            for k in (2, 1, 0):
+                rows <<= 8
+                rows |= planes[:, k]
+        out.append(rows[0] if len(rows) == 1 else rows)
         at += n * width
     return out
 
@@ -282,15 +309,52 @@ def _questions(model: LanguageModel, words: np.ndarray, first: np.ndarray, own:
     token, then those within the class, for each token of a shared class.  The upper bits of the number name the part, the next 25 the
     context in it, then 7 the tree, and the last 8 the leaf.
     """
-    context = np.stack(_contexts(words, first))
+    contexts = _contexts(words, first)
     inner = np.flatnonzero(own >= OWN_CLASS)
     tree = (own[inner] - OWN_CLASS + 1).astype(np.uint64)
-    within = mix(context[0, inner] ^ (tree * np.uint64(0x9E3779B97F4A7C15)))
-    out = []
-    for asked, of, leaf in ((context, np.uint64(0), own), (within, tree, _codes(words[inner]))):
-        part = ((asked >> np.uint64(40)) * np.uint64(model.parts)) >> np.uint64(24)
-        out.append((part << np.uint64(40)) | (((asked & np.uint64(0xFFFFFF80)) | of) << np.uint64(8)) | leaf.astype(np.uint64))
-    return np.concatenate([asked.reshape(-1) for asked in out])
+    within = mix(contexts[0][inner] ^ (tree * np.uint64(0x9E3779B97F4A7C15)))
+    outer = own.astype(np.uint64)
+    out = np.empty(KINDS * len(own) + len(inner), np.uint64)
+    at = 0
+    for asked, below in (*((c, outer) for c in contexts), (within, (tree << np.uint64(8)) | _codes(words[inner]).astype(np.uint64))):
+        number = out[at : at + len(asked)]
+        np.right_shift(asked, np.uint64(40), out=number)
+        number *= np.uint64(model.parts)
+        number >>= np.uint64(24)
+        number <<= np.uint64(40)
+        asked &= np.uint64(0xFFFFFF80)
+        asked <<= np.uint64(8)
+        number |= asked
+        number |= below
+        at += len(asked)
+    return out
+
+
+def _distinct(asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Questions in the order of their parts, without repeats, and for each one asked its place among them.
+
+    Each is sorted as one number with its place.  Where both do not fit,
+    the lowest bits of the context give way; a question may then, rarely, stay twice.
+    """
+    if not len(asked):
+        return asked, np.zeros(0, np.uint32)
+    places = np.uint64(len(asked).bit_length())
+    # A context within a class belongs to one tree, so that leaf and tree can share their bits.
+    spare = 64 - int(places) - 8
+    dropped = np.uint64(15 + max(int(asked.max()).bit_length() - 15 - spare, 0))
+    order = asked >> dropped
+    order <<= np.uint64(8)
+    order |= (asked ^ (asked >> np.uint64(8))) & np.uint64(255)
+    order <<= places
+    order |= np.arange(len(asked), dtype=np.uint64)
+    order.sort()
+    order &= (np.uint64(1) << places) - np.uint64(1)
+    order = order.view(np.int64)
+    found = asked.take(order)
+    new = np.append(True, found[1:] != found[:-1])
+    which = np.empty(len(asked), np.uint32)
+    which[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    return found[new], which
 
 
 def _by_part(model: LanguageModel, asked: np.ndarray, *more: np.ndarray) -> tuple[list[int], list[bytes]]:
@@ -314,12 +378,12 @@ def _with_weights(texts: DataFrame, model: LanguageModel, shared, describe) -> D
         for batch in batches:
             for rows, words, ending, first in _blocks(batch):
                 own, count = _look_up(model, words, ending)
-                asked, which = np.unique(_questions(model, words, first, own), return_inverse=True)
+                asked, which = _distinct(_questions(model, words, first, own))
                 to, data = _by_part(model, asked)
                 block = rows.column("row")[0].as_py()
                 data.append(describe(rows, words, first, own, count))
-                which, tokens = which.astype(np.uint32), KINDS * len(own)
-                data.append(_pack(which[:tokens].reshape(KINDS, -1).T.copy(), own.astype(np.uint8)))
+                tokens = KINDS * len(own)
+                data.append(_pack(*which[:tokens].reshape(KINDS, -1), own.astype(np.uint8)))
                 data.append(_pack(which[tokens:], _codes(words[own >= OWN_CLASS]).astype(np.uint8)))
                 by = block % model.parts
                 yield _messages([*to, by, by, by], [block] * len(data), [*to, -3, -2, -1], data)
@@ -330,7 +394,10 @@ def _with_weights(texts: DataFrame, model: LanguageModel, shared, describe) -> D
         for sender, message in zip(asked.column("sender").to_pylist(), asked.column("data").to_pylist(), strict=True):
             if sender >= 0:
                 context, leaf = _unpack(message, 4, 1)
-                message = table[_place(shared.value, context)[:, None] + _NODES[leaf]].tobytes()
+                found, place = np.empty((len(leaf), DEPTH), np.int8), _place(shared.value, context)
+                for k in range(0, len(leaf), CACHED):
+                    found[k : k + CACHED] = table.take(place[k : k + CACHED, None] + _NODES.take(leaf[k : k + CACHED], 0))
+                message = found.tobytes()
             data.append(message)
         return asked.set_column(asked.column_names.index("data"), "data", pa.array(data, pa.binary()))
 
@@ -373,19 +440,41 @@ def _learned(model: LanguageModel, texts: DataFrame) -> DataFrame:
     def move(found: pa.Table) -> pa.Table:
         model = shared.value
         chance = 1 / (1 + np.exp(-model.bias))
-        total, observed, expected = np.zeros((3, model.part_weights + CLASSES))
+        # By level, for each leaf of each tree: the chances on its path; nodes with turns, which have two numbers each.
+        chance = np.ascontiguousarray(chance[:, _NODES].reshape(-1, DEPTH).T, np.float64)
+        nodes, turned = _NODES.T.copy(), (2 * _NODES + _TURNS).T.copy()
+        turns, expected = np.zeros((model.part_weights + CLASSES, 2)), np.zeros(model.part_weights + CLASSES)
+
+        def add(context: np.ndarray, leaf: np.ndarray, n: np.ndarray) -> None:
+            """Add questions asked ``n`` times, equal ones as one, in the order of their places in the table."""
+            asked = (context.astype(np.uint64) << np.uint64(32)) | (leaf.astype(np.uint64) << np.uint64(24))
+            asked |= np.arange(len(asked), dtype=np.uint64)
+            asked.sort()
+            n = n.take((asked & np.uint64((1 << 24) - 1)).view(np.int64)).astype(np.float64)
+            asked >>= np.uint64(24)
+            at = np.flatnonzero(np.append(True, asked[1:] != asked[:-1]))
+            asked, n = asked[at], np.add.reduceat(n, at)
+            place = _place(model, asked >> np.uint64(8))
+            path = (asked & np.uint64((128 << DEPTH) - 1)).view(np.int64)
+            for k in range(0, len(asked), CACHED):
+                here, way, times = (x[k : k + CACHED] for x in (place, path, n))
+                begin, end = here[0], here[-1] + CLASSES
+                here, leaf = here - begin, way & (CLASSES - 1)
+                to = (turned.take(leaf, 1) + 2 * here).reshape(-1)
+                turns[begin:end] += np.bincount(to, np.tile(times, DEPTH), 2 * (end - begin)).reshape(-1, 2)
+                to = (nodes.take(leaf, 1) + here).reshape(-1)
+                expected[begin:end] += np.bincount(to, (chance.take(way, 1) * times).reshape(-1), end - begin)
+
         held, size = [], 0
         for k, (length, message) in enumerate(zip(found.column("size"), found.column("data"), strict=True), 1):
             held.append(_unpack(pa.decompress(message.as_py(), length.as_py(), "zstd"), 4, 1, 4))
             size += len(held[-1][0])
             if size >= ADDED or k == found.num_rows:
-                context, leaf, n = (np.concatenate(x) for x in zip(*held, strict=True))
-                nodes, times = _NODES[leaf], np.repeat(n.astype(np.float64), DEPTH)
-                at = (_place(model, context)[:, None] + nodes).reshape(-1)
-                total += np.bincount(at, times, len(total))
-                observed += np.bincount(at, times * _TURNS[leaf].reshape(-1), len(total))
-                expected += np.bincount(at, times * chance[(context & 127)[:, None], nodes].reshape(-1), len(total))
+                merged = [np.concatenate(x) for x in zip(*held, strict=True)]
+                for k in range(0, size, ADDED):
+                    add(*(x[k : k + ADDED] for x in merged))
                 held, size = [], 0
+        total, observed = turns.sum(axis=1), turns[:, 1]
         ratio = (observed + PRIOR) / (expected + PRIOR) * (total - expected + PRIOR) / (total - observed + PRIOR)
         table = np.clip(np.rint(SCALE * np.log(ratio)), -127, 127).astype(np.int8)
         data = pa.compress(table.tobytes(), "zstd", asbytes=True)
@@ -397,12 +486,16 @@ def _learned(model: LanguageModel, texts: DataFrame) -> DataFrame:
 def _log_chances(bias: np.ndarray, weights: np.ndarray, tokens: bytes, contexts: int, rate: float, tree: np.ndarray) -> np.ndarray:
     """The log10 probability of each token's way down its tree."""
     which, leaf = _unpack(tokens, 4 * contexts, 1)
-    total = np.zeros((len(leaf), DEPTH), np.int16)
-    for asked in which.reshape(-1, contexts).T:
-        total += weights[asked].view(np.int8).reshape(-1, DEPTH)
-    odds = bias[tree[:, None], _NODES[leaf]] + total * np.float32(rate / SCALE)
-    against = np.exp(np.where(_TURNS[leaf], -odds, odds))
-    return -np.log10((1 + against).prod(axis=1, dtype=np.float64))
+    which, path, bias = which.reshape(contexts, -1), tree * CLASSES + leaf, bias[:, _NODES].reshape(-1, DEPTH)
+    chance = np.empty(len(leaf))
+    for k in range(0, len(leaf), CACHED):
+        here = slice(k, k + CACHED)
+        total = np.zeros((len(leaf[here]), DEPTH), np.int16)
+        for asked in which[:, here]:
+            total += weights.take(asked).view(np.int8).reshape(-1, DEPTH)
+        against = np.exp((bias.take(path[here], 0) + total * np.float32(rate / SCALE)) * _SIGNS.take(leaf[here], 0))
+        chance[here] = (1 + against).prod(axis=1, dtype=np.float64)
+    return -np.log10(chance)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:

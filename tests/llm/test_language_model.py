@@ -102,3 +102,25 @@ def test_nothing_to_learn_from_and_repeated_rows(spark):
     got = sorted((r["doc_id"], r["n_tokens"], r["n_known"], r["base_score"]) for r in lm.score_documents(rows, model).collect())
     assert got == [(1, 3, 0, 0.0), (1, 3, 0, 0.0), (2, 1, 0, 0.0)]
     assert lm.score_documents(rows.limit(0), model).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 51, 1 << 14])
+def test_distinct_questions_lead_back_to_all_that_were_asked(parts):
+    rng = np.random.default_rng(parts)
+    asked = (rng.integers(0, parts, 5000, np.uint64) << np.uint64(40)) | rng.integers(0, 1 << 40, 5000, np.uint64)
+    asked = rng.choice(asked, 20_000)
+    distinct, which = lm._distinct(asked)
+    assert (distinct[which] == asked).all()
+    assert len(distinct) == len(np.unique(asked))
+    assert (np.diff((distinct >> np.uint64(40)).astype(np.int64)) >= 0).all()
+
+
+@pytest.mark.parametrize("size", [1, 2, 1000])
+def test_words_are_found_among_sorted_hashes(size):
+    rng = np.random.default_rng(size)
+    hashes = np.unique(rng.integers(0, 1 << 64, size, np.uint64))
+    # Many that differ in their lowest bits only, and words below, between and above all.
+    hashes = np.unique(np.concatenate([hashes, hashes[:1] + np.arange(20, dtype=np.uint64)]))
+    words = np.concatenate([hashes, hashes + np.uint64(1), rng.integers(0, 1 << 64, 1000, np.uint64), np.array([0, 2**64 - 1], np.uint64)])
+    expected = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
+    assert (lm._first_not_below(hashes, words) == expected).all()
