@@ -53,6 +53,12 @@ def test_heartbeats_of_an_application_never_meet_in_one_task(spark):
     assert joined_by and all("_bucket" in keys for keys in joined_by)
 
 
+def test_clock_sorts_heartbeats_once(spark):
+    df = heartbeats_df(spark, [("a", "x", 5), ("b", "x", 3)])
+    plan = _plan(with_clock(df, few_applications=True)[0])
+    assert plan.count("Window [max(heartbeat_epoch") == 1
+
+
 def test_clock_seeded_from_earlier_run(spark):
     df = heartbeats_df(spark, [("a", "x", 5), ("a", "x", 3)])
     seed = spark.createDataFrame([("a", 10), ("b", 7)], "application_name string, clock long")
